@@ -155,8 +155,10 @@ def value_predicate(value: Column, op: str, literal: object) -> Column:
 
 
 def compact_value_text(text: Column, key: str) -> Column:
-    """Compact JSON text of the value under ``key``, numbers written as in the
-    image (``1.0`` stays ``1.0``); null when the key is missing."""
+    """Compact JSON text of the value under ``key``: numbers written as in the
+    image (``1.0`` stays ``1.0``), objects with their key order; null when the
+    key is missing."""
     value = value_at(text, key)
-    raw_number = F.get_json_object(text, f"$['{key}']")
-    return F.when(json_kind(value) == "number", raw_number).otherwise(F.to_json(value))
+    raw = F.get_json_object(text, f"$['{key}']")
+    kind = json_kind(value)
+    return F.when(kind.isin("number", "object", "array"), raw).otherwise(F.to_json(value))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ebbflow.operators.changes import ChangePredicate
+from ebbflow.session import ship_with_tasks
 
 DEFAULT_TIMEOUT_MS = 60_000
 DEFAULT_MAX_EVENTS = 50
@@ -278,6 +279,7 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
     per_watcher = (folded.join(live, ["schema_name", "table_name"], "inner")
                    .where((F.col("_mark") == "") | (F.col("k") > F.col("_mark")))
                    .select("watcher_id", "change_seq", "copies", "k"))
+    ship_with_tasks()
     paged = per_watcher.groupBy("watcher_id").applyInPandas(
         _pages_of_one_watcher(int(max_events)), PAGE_SCHEMA)
     return (paged.where(F.col("copies") > 0)

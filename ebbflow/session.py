@@ -71,3 +71,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def ship_with_tasks() -> None:
+    """Pickle this package's functions by value when they are sent to Python
+    workers, so executors run them whether or not the package is installed
+    there."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["ebbflow"])
