@@ -188,3 +188,21 @@ SELECT schema_name, table_name, row_key, new_row AS row_image, change_seq AS las
        commit_timestamp AS last_commit_timestamp, changes
 FROM ranked WHERE rn = 1 AND event_type <> 'DELETE'
 """
+
+
+def suppress_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes without the echoes of this service's own outbox inserts: a
+    ``public.queue`` change of an outbox row committed within three seconds
+    of the row's insert is dropped."""
+    own = read_table(spark, data_dir, "outbox").select(
+        F.lit("public").alias("schema_name"), F.lit("queue").alias("table_name"),
+        F.col("id").alias("row_key"), F.col("inserted_at").alias("written_at"))
+    return ops.suppress_echoes(read_table(spark, data_dir, "row_changes"), own, 3000)
+
+
+CHANGES_WITHOUT_ECHOES_SQL = """
+SELECT r.* FROM row_changes r
+WHERE NOT EXISTS (SELECT 1 FROM outbox o WHERE r.schema_name = 'public' AND r.table_name = 'queue'
+                  AND r.row_key = o.id AND r.commit_timestamp >= o.inserted_at
+                  AND epoch_us(r.commit_timestamp) <= epoch_us(o.inserted_at) + 3000000)
+"""

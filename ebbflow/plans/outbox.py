@@ -259,4 +259,47 @@ SELECT destination, n, delivered, n - delivered AS timeouts, p50, p95, p99,
 FROM g
 """
 
-del F
+
+
+RECONCILE_CAP = 5
+
+
+def drain_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge one drain pass per day of owed outbox rows: the counts the
+    sending machinery produced against those the stand-in sender's rules
+    predict, and the close reason against the number of owed rows; then the
+    share of correct passes and the gate."""
+    from pyspark.sql.window import Window
+
+    from ebbflow.operators.evaluation import drain_reconcile as reconcile
+    from ebbflow.operators.outbox import with_validity
+
+    owed = ops.outbox_pending(_outbox(spark, data_dir), _dead(spark, data_dir)).withColumn(
+        "scenario_id", F.date_format("inserted_at", "yyyy-MM-dd"))
+    w = Window.partitionBy("scenario_id").orderBy("inserted_at", "id")
+    ranked = owed.withColumn("_rn", F.row_number().over(w))
+    batch = ranked.where(F.col("_rn") <= RECONCILE_CAP).drop("_rn")
+    sender = ops.TestSender(DEAD_DESTINATIONS, FLAKY_DESTINATIONS)
+    out = new_work_dir(spark, "drain_reconcile")
+    statuses = ops.deliver_with_retry(batch, sender)
+    ops.settle(statuses, True).join(batch.select("id", "scenario_id"), "id").write.mode(
+        "overwrite").parquet(out)
+    outcomes = spark.read.parquet(out)
+    observed = outcomes.groupBy("scenario_id").agg(
+        F.count_if(F.col("outcome") == "forwarded").alias("forwarded"),
+        F.count_if(F.col("outcome") == "dead_lettered").alias("dead_lettered"),
+        F.count_if(F.col("outcome") == "failed").alias("failed"),
+        F.count(F.lit(1)).alias("taken")).withColumn(
+        "closed_reason", F.when(F.col("taken") == RECONCILE_CAP, F.lit("max_events"))
+        .otherwise(F.lit("timeout")))
+    predicted = with_validity(batch).withColumn(
+        "ok", F.col("_valid") & ~F.col("destination").isin(sorted(DEAD_DESTINATIONS)))
+    available = owed.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("owed"))
+    expected = (predicted.groupBy("scenario_id").agg(
+        F.count_if("ok").alias("forwarded"), F.count_if(~F.col("ok")).alias("dead_lettered"))
+        .withColumn("failed", F.lit(0).cast("bigint"))
+        .join(available, "scenario_id")
+        .withColumn("closed_reason_one_of", F.when(
+            F.col("owed") >= RECONCILE_CAP, F.array(F.lit("max_events")))
+            .otherwise(F.array(F.lit("timeout")))))
+    return reconcile(observed, expected)
