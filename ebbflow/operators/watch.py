@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ebbflow.functions.ordered import items_above
 from ebbflow.operators.changes import ChangePredicate
 from ebbflow.session import ship_with_tasks
 
@@ -68,10 +69,14 @@ class BoundedBatch:
     rows: DataFrame
     summary: DataFrame
 
+    max_events: int = DEFAULT_MAX_EVENTS
+
     def with_reason(self) -> DataFrame:
         """Rows with ``closed_reason`` on each; an empty batch yields one row
-        of nulls carrying the reason, so the reason is never lost."""
-        return attach_reason(self.rows, self.summary)
+        of nulls carrying the reason, so the reason is never lost. The at most
+        N rows are packed into one array and unpacked beside the reason, so
+        the input is read once."""
+        return packed_with_reason(self.rows, self.max_events)
 
 
 def close_summary(rows: DataFrame, max_events: int) -> DataFrame:
@@ -89,6 +94,14 @@ def attach_reason(rows: DataFrame, summary: DataFrame) -> DataFrame:
     return joined.drop("_one")
 
 
+def packed_with_reason(rows: DataFrame, max_events: int) -> DataFrame:
+    packed = rows.agg(F.collect_list(F.struct(*rows.columns)).alias("_r"))
+    reason = (F.when(F.size("_r") == int(max_events), F.lit("max_events"))
+              .otherwise(F.lit("timeout")))
+    out = packed.select(F.explode_outer("_r").alias("_x"), reason.alias("closed_reason"))
+    return out.select(*[F.col(f"_x.{c}").alias(c) for c in rows.columns], "closed_reason")
+
+
 def first_n(candidates: DataFrame, order: list[str], max_events: int) -> DataFrame:
     """The first N rows by ``order``: a top-N that keeps N rows per task and
     merges them, never sorting the whole input."""
@@ -110,7 +123,7 @@ def bounded_watch(changes: DataFrame, schema: str, table: str,
     candidates = changes.where(cond).where(predicate.column_expr())
     rows = first_n(candidates, ["change_seq"], max_events).select(
         "change_seq", "event_type", "row_key", "new_row", "old_row", "received_at")
-    return BoundedBatch(rows, close_summary(rows, max_events))
+    return BoundedBatch(rows, close_summary(rows, max_events), max_events)
 
 
 def skip_replayed(changes: DataFrame, cursors: DataFrame, watcher_id: str) -> DataFrame:
@@ -193,42 +206,51 @@ def table_watch(changes: DataFrame, cursors: DataFrame, watcher_id: str,
         F.col("h.commit_timestamp").alias("last_processed_at"),
         F.col("h.k").alias("idempotency_key"),
         F.lit("committed").alias("status"), "attempts", "updated_at")
-    return BoundedBatch(rows, close_summary(rows, max_events)), advanced
+    return BoundedBatch(rows, close_summary(rows, max_events), max_events), advanced
+
+
+LAG_BUCKET = 100_000
 
 
 def cursor_lag(cursors: DataFrame, changes: DataFrame) -> DataFrame:
     """How far each watcher is behind: distinct changes of its table above its
     mark, the oldest arrival among them and the newest key.
 
-    Marks and distinct keys of one table are merged in key order and scanned
-    once from the top, so each watcher reads a running count instead of
-    joining to every pending change."""
+    Distinct keys are counted per range bucket of ``change_seq`` and each
+    mark reads the buckets above it from running sums (``items_above``), so
+    no mark is joined with every pending change and a busy table is spread
+    over its buckets. Marks are 20-digit keys or empty; any other mark text is
+    compared as a string against its table's keys directly."""
     keys = (changes.groupBy("schema_name", "table_name", "change_seq")
-            .agg(F.min("received_at").alias("received_at"))
-            .select("schema_name", "table_name", change_key().alias("k"), "received_at",
-                    F.lit(None).cast("string").alias("watcher_id")))
-    probes = cursors.select("schema_name", "table_name",
-                            F.col("last_processed_pk").alias("k"),
-                            F.lit(None).cast("timestamp").alias("received_at"), "watcher_id")
-    merged = keys.unionByName(probes)
-    # Keys above a mark come first; a key equal to a mark is not above it.
-    w = (Window.partitionBy("schema_name", "table_name")
-         .orderBy(F.col("k").desc(), F.col("watcher_id").isNull().asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    is_key = F.col("watcher_id").isNull()
-    scanned = merged.select(
-        "watcher_id", "schema_name", "table_name", "k",
-        F.sum(is_key.cast("long")).over(w).alias("lag"),
-        F.min("received_at").over(w).alias("oldest_pending_at"),
-        F.max(F.when(is_key, F.col("k"))).over(w).alias("head_pk"))
-    at_mark = scanned.where(F.col("watcher_id").isNotNull()).select(
-        "watcher_id", "lag", "oldest_pending_at", "head_pk")
-    out = cursors.join(at_mark, "watcher_id", "left")
+            .agg(F.min("received_at").alias("received_at")))
+    heads = keys.groupBy("schema_name", "table_name").agg(
+        F.max("change_seq").alias("head_seq"))
+    mark = F.col("last_processed_pk")
+    numeric = mark.rlike("^[0-9]{20}$")
+    as_long = F.when(mark == "", F.lit(-1).cast("long")).when(
+        numeric, mark.cast("decimal(20,0)").cast("long"))
+    regular = cursors.where((mark == "") | (numeric & as_long.isNotNull()))
+    probes = regular.select("schema_name", "table_name", F.col("watcher_id").alias("pid"),
+                            as_long.alias("v"))
+    items = keys.select("schema_name", "table_name", F.col("change_seq").alias("v"),
+                        F.col("received_at").alias("x"))
+    counted = items_above(items, probes, ["schema_name", "table_name"], LAG_BUCKET, strict=True)
+    counted = counted.select(F.col("pid").alias("watcher_id"), F.col("n").alias("lag"),
+                             F.col("x_min").alias("oldest_pending_at"))
+    odd = cursors.where(~((mark == "") | (numeric & as_long.isNotNull())))
+    odd_counts = (odd.select("watcher_id", "schema_name", "table_name", "last_processed_pk")
+                  .join(keys, ["schema_name", "table_name"], "inner")
+                  .where(change_key() > F.col("last_processed_pk"))
+                  .groupBy("watcher_id").agg(F.count(F.lit(1)).alias("lag"),
+                                             F.min("received_at").alias("oldest_pending_at")))
+    found = counted.unionByName(odd_counts)
+    out = (cursors.join(found, "watcher_id", "left")
+           .join(heads, ["schema_name", "table_name"], "left"))
     lag = F.coalesce(F.col("lag"), F.lit(0)).cast("bigint")
     return out.select(
         "watcher_id", "status", "last_processed_pk", lag.alias("lag"),
         F.when(lag > 0, F.col("oldest_pending_at")).alias("oldest_pending_at"),
-        F.when(lag > 0, F.col("head_pk")).alias("head_pk"))
+        F.when(lag > 0, change_key("head_seq")).alias("head_pk"))
 
 
 PAGE_SCHEMA = "watcher_id string, page bigint, change_seq bigint, copies long, page_cursor string, closed_reason string"
