@@ -15,14 +15,32 @@ from pyspark.sql.window import Window
 
 BUCKETS = 128
 SKETCH_ACCURACY = 10_000
+#: Groups up to this many values are ranked by one sort per group.
+SMALL_GROUP = 50_000
 
 
-def values_at_ranks(values: DataFrame, group_cols: list[str], ranks: DataFrame) -> DataFrame:
+def values_at_ranks(values: DataFrame, group_cols: list[str], ranks: DataFrame,
+                    small_group: int = SMALL_GROUP) -> DataFrame:
     """The value at each wanted 1-based rank of its group, in ascending order.
 
     ``values`` carries the group columns and a double ``v`` (no nulls);
     ``ranks`` the group columns, a ``tag`` naming the rank and the long ``r``.
-    Returns the group columns, ``tag`` and ``value``."""
+    Returns the group columns, ``tag`` and ``value``. Groups of at most
+    ``SMALL_GROUP`` values are sorted whole; larger ones go through range
+    buckets so that only the slices holding the wanted ranks are sorted."""
+    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    sized = values.join(sizes, group_cols, "inner")
+    small = sized.where(F.col("_n") <= small_group).drop("_n")
+    large = sized.where(F.col("_n") > small_group).drop("_n")
+    order = Window.partitionBy(*group_cols).orderBy("v")
+    direct = (small.withColumn("r", F.row_number().over(order))
+              .join(ranks, [*group_cols, "r"], "inner")
+              .select(*group_cols, "tag", F.col("v").alias("value")))
+    return direct.unionByName(_bucketed_values_at_ranks(large, group_cols, ranks))
+
+
+def _bucketed_values_at_ranks(values: DataFrame, group_cols: list[str],
+                              ranks: DataFrame) -> DataFrame:
     probs = [i / BUCKETS for i in range(1, BUCKETS)]
     cuts = values.groupBy(*group_cols).agg(
         F.percentile_approx("v", probs, SKETCH_ACCURACY).alias("cuts"))
@@ -51,7 +69,7 @@ def _pivot_tags(df: DataFrame, base: DataFrame, group_cols: list[str], tags: lis
 
 
 def nearest_rank(values: DataFrame, group_cols: list[str], percents: dict[str, float],
-                 counts: DataFrame | None = None) -> DataFrame:
+                 counts: DataFrame | None = None, small_group: int = SMALL_GROUP) -> DataFrame:
     """Per group: ``n`` and, for each named percent p, the value at rank
     ``ceil(p / 100 * n)`` clamped to 1..n; 0 for a group without values.
 
@@ -65,14 +83,14 @@ def nearest_rank(values: DataFrame, group_cols: list[str], percents: dict[str, f
         r = F.greatest(F.lit(1), F.least(n, F.ceil(F.lit(p / 100.0) * n))).cast("long")
         part = counts.where(n > 0).select(*group_cols, F.lit(tag).alias("tag"), r.alias("r"))
         ranks = part if ranks is None else ranks.unionByName(part)
-    got = values_at_ranks(values, group_cols, ranks)
+    got = values_at_ranks(values, group_cols, ranks, small_group)
     out = _pivot_tags(got, counts, group_cols, list(percents))
     return out.select(*group_cols, "n",
                       *[F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in percents])
 
 
 def interpolated(values: DataFrame, group_cols: list[str], quantiles: dict[str, float],
-                 counts: DataFrame | None = None) -> DataFrame:
+                 counts: DataFrame | None = None, small_group: int = SMALL_GROUP) -> DataFrame:
     """Per group: ``n`` and, for each named q, linear interpolation at
     position ``(n - 1) * q`` between the neighbouring sorted values; null for
     a group without values."""
@@ -90,7 +108,7 @@ def interpolated(values: DataFrame, group_cols: list[str], quantiles: dict[str,
                 F.struct(F.lit(f"{tag}__hi").alias("tag"), hi.alias("r")))).alias("t"))
         part = part.select(*group_cols, "t.tag", "t.r")
         ranks = part if ranks is None else ranks.unionByName(part)
-    got = values_at_ranks(values, group_cols, ranks)
+    got = values_at_ranks(values, group_cols, ranks, small_group)
     tags = [f"{t}__{s}" for t in quantiles for s in ("lo", "hi")]
     out = _pivot_tags(got, counts, group_cols, tags)
     cols: list[Column] = []

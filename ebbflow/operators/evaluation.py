@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from ebbflow.functions import quantiles
 from ebbflow.functions.stats import chosen_label, rate, wilson_high, wilson_low
+from ebbflow.session import work_root
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,9 @@ def threshold_gate(metrics: DataFrame, checks: tuple[Check, ...] = DEFAULT_CHECK
 def run_report(trials: DataFrame, checks: tuple[Check, ...] = DEFAULT_CHECKS) -> DataFrame:
     """Per experiment and arm: trials, p95, rates with their gating bounds,
     the gate verdict and the failing checks in check order."""
-    metrics = outcome_metrics(trials)
+    work_root(trials.sparkSession)
+    # Read twice below (gate and report): computed once.
+    metrics = outcome_metrics(trials).checkpoint()
     gate = threshold_gate(metrics, checks)
     failed = gate.groupBy("experiment_id", "arm").agg(
         F.transform(F.array_sort(F.collect_list(F.when(~F.col("ok"), F.struct("pos", "check_name")))),

@@ -101,7 +101,8 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     out_dir = out_dir or new_work_dir(spark, "run_report")
     trials = _trials(spark, data_dir)
     ops.score_routings(trials).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-    summary = ops.run_report(trials)
+    ops.run_report(trials).write.mode("overwrite").parquet(f"{out_dir}/summary_table")
+    summary = spark.read.parquet(f"{out_dir}/summary_table")
     summary.write.mode("overwrite").json(f"{out_dir}/summary")
     return summary
 

@@ -51,12 +51,13 @@ def test_exact_order_statistics_with_a_hot_group(spark):
     rows += [("hot", 1.0)] * 300 + [(f"g{i}", float(rng.randint(0, 9))) for i in range(400)]
     values = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r for r in quantiles.interpolated(
-        values, ["g"], {"p50": 0.5, "p99": 0.99}).collect()}
+        values, ["g"], {"p50": 0.5, "p99": 0.99}, small_group=100).collect()}
     for g in ["hot", "g1", "g7"]:
         xs = np.array([v for gg, v in rows if gg == g])
         assert got[g]["p50"] == pytest.approx(float(np.quantile(xs, 0.5)))
         assert got[g]["p99"] == pytest.approx(float(np.quantile(xs, 0.99)))
-    nr = {r["g"]: r for r in quantiles.nearest_rank(values, ["g"], {"p95": 95}).collect()}
+    nr = {r["g"]: r for r in quantiles.nearest_rank(values, ["g"], {"p95": 95},
+                                                    small_group=100).collect()}
     xs = sorted(v for gg, v in rows if gg == "hot")
     assert nr["hot"]["p95"] == xs[max(1, min(len(xs), math.ceil(0.95 * len(xs)))) - 1]
 
