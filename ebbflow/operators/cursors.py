@@ -79,8 +79,12 @@ def _replay_one_watcher(frame: pd.DataFrame) -> pd.DataFrame:
             mark, mark_at, idem = row.last_processed_pk, row.last_processed_at, row.idempotency_key
             status = "committed"
         out.append((row.commit_id, row.watcher_id, v, mark, mark_at, idem, status))
-    return pd.DataFrame(out, columns=["commit_id", "watcher_id", "verdict", "mark_after",
-                                      "mark_at", "idem_after", "status_after"])
+    cols = ["commit_id", "watcher_id", "verdict", "mark_after", "mark_at", "idem_after",
+            "status_after"]
+    frame = pd.DataFrame(out, columns=cols)
+    for c in ["watcher_id", "verdict", "mark_after", "idem_after", "status_after"]:
+        frame[c] = frame[c].astype(object)
+    return frame
 
 
 def cursor_commit_replay(cursors: DataFrame, commits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -253,58 +254,149 @@ def cursor_lag(cursors: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(lag > 0, change_key("head_seq")).alias("head_pk"))
 
 
-PAGE_SCHEMA = "watcher_id string, page bigint, change_seq bigint, copies long, page_cursor string, closed_reason string"
+CHUNK_WIDTH = 1_000_000
+STEP_SCHEMA = ("watcher_id string, chunk long, change_seq long, page long, taken long, "
+               "exit_fill long, exit_page long")
+TABLE_SCHEMA = "schema_name string, table_name string, chunk long, fill_out array<long>, closes array<long>"
+ENTRY_SCHEMA = "watcher_id string, chunk long, fill_in long, page_in long"
 
 
-def _pages_of_one_watcher(max_events: int):
+def _simulate(seqs, copies, fill: int, page: int, size: int):
+    """One watcher's paging over keys in order, from a fill and page number:
+    each key takes up to the room left in the page; a page that fills up
+    closes and the key's remaining copies are dropped."""
+    pages, taken = [], []
+    for c in copies:
+        take = min(int(c), size - fill)
+        pages.append(page)
+        taken.append(take)
+        fill += take
+        if fill == size:
+            page, fill = page + 1, 0
+    return pages, taken, fill, page
+
+
+def _chunk_table(size: int):
+    """The paging of one chunk as a function of the fill it starts with: the
+    fill it ends with and the pages it closes, for every starting fill."""
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("change_seq", kind="stable")
-        seqs = frame["change_seq"].to_numpy()
-        copies = frame["copies"].to_numpy()
-        keys = frame["k"].to_numpy()
-        out_page, out_taken = [], []
-        page, fill = 0, 0
-        for c in copies:
-            take = min(int(c), max_events - fill)
-            out_page.append(page)
-            out_taken.append(take)
-            fill += take
-            if fill == max_events:
-                page, fill = page + 1, 0
-        res = pd.DataFrame({"page": out_page, "change_seq": seqs, "copies": out_taken, "k": keys})
-        agg = res.groupby("page").agg(page_cursor=("k", "max"), n=("copies", "sum"))
-        res = res.join(agg, on="page")
-        res["closed_reason"] = (res["n"] == max_events).map({True: "max_events",
-                                                           False: "timeout"})
-        res["watcher_id"] = frame["watcher_id"].iloc[0]
-        return res[["watcher_id", "page", "change_seq", "copies", "page_cursor",
-                    "closed_reason"]]
+        fill = np.arange(size, dtype=np.int64)
+        closes = np.zeros(size, dtype=np.int64)
+        for c in frame["copies"].to_numpy():
+            total = fill + int(c)
+            full = total >= size
+            closes += full
+            fill = np.where(full, 0, total)
+        return pd.DataFrame({"schema_name": pd.Series([frame["schema_name"].iloc[0]], dtype=object),
+                             "table_name": pd.Series([frame["table_name"].iloc[0]], dtype=object),
+                             "chunk": [int(frame["chunk"].iloc[0])],
+                             "fill_out": [fill.tolist()], "closes": [closes.tolist()]})
     return run
 
 
+def _run_steps(size: int):
+    """Page one watcher's keys inside one chunk from the fill and page it
+    enters with; also report the fill and page it leaves with."""
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("change_seq", kind="stable")
+        keyed = frame["change_seq"].notna()
+        keys = frame[keyed]
+        fill0, page0 = int(frame["fill_in"].iloc[0]), int(frame["page_in"].iloc[0])
+        pages, taken, fill, page = _simulate(keys["change_seq"].to_numpy(),
+                                             keys["copies"].to_numpy(), fill0, page0, size)
+        n = len(keys)
+        return pd.DataFrame({
+            "watcher_id": pd.Series([frame["watcher_id"].iloc[0]] * n, dtype=object),
+            "chunk": pd.Series([int(frame["chunk"].iloc[0])] * n, dtype="int64"),
+            "change_seq": pd.Series(keys["change_seq"].to_numpy(), dtype="int64"),
+            "page": pd.Series(pages, dtype="int64"), "taken": pd.Series(taken, dtype="int64"),
+            "exit_fill": pd.Series([fill] * n, dtype="int64"),
+            "exit_page": pd.Series([page] * n, dtype="int64")})
+    return run
+
+
+def _compose(frame: pd.DataFrame) -> pd.DataFrame:
+    """Walk one watcher through the chunk tables after its first chunk: the
+    fill and page number it enters each chunk with."""
+    frame = frame.sort_values("chunk", kind="stable")
+    fill, page = int(frame["fill0"].iloc[0]), int(frame["page0"].iloc[0])
+    chunks, fills, pages = [], [], []
+    for chunk, fill_out, closes in zip(frame["chunk"], frame["fill_out"], frame["closes"]):
+        chunks.append(int(chunk))
+        fills.append(fill)
+        pages.append(page)
+        page += int(closes[fill])
+        fill = int(fill_out[fill])
+    return pd.DataFrame({
+        "watcher_id": pd.Series([frame["watcher_id"].iloc[0]] * len(chunks), dtype=object),
+        "chunk": pd.Series(chunks, dtype="int64"), "fill_in": pd.Series(fills, dtype="int64"),
+        "page_in": pd.Series(pages, dtype="int64")})
+
+
 def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
-                max_events: int = DEFAULT_MAX_EVENTS) -> DataFrame:
+                max_events: int = DEFAULT_MAX_EVENTS, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
     """Each watcher's call-and-resume loop replayed in one pass: pages of N
     changes above its mark, each with its cursor (greatest key) and reason.
 
     A page ends after N rows; the next page starts above its last key, so a
-    copy split by a page end is dropped. Copies are first folded into one
-    ``(change_seq, copies)`` pair, so a watcher's loop reads one small pair per
-    distinct change, then unfolded again."""
+    copy split by a page end is dropped. Copies are folded into one
+    ``(change_seq, copies)`` pair per key, and keys are cut into chunks of
+    ``change_seq``. Each chunk's paging is summarised once per table as a
+    function of the fill it starts with; a watcher walks those small
+    summaries to learn the fill and page it enters each chunk with, and each
+    (watcher, chunk) is then paged in its own group. No task holds a
+    watcher's whole key sequence."""
     check_limits(0, max_events)
+    size = int(max_events)
+    ship_with_tasks()
     folded = (changes.where(ChangePredicate(event).column_expr())
               .groupBy("schema_name", "table_name", "change_seq")
               .agg(F.count(F.lit(1)).alias("copies"))
-              .withColumn("k", change_key()))
+              .withColumn("chunk", F.floor(F.col("change_seq") / int(chunk_width)).cast("long")))
+    mark = F.col("_mark")
     live = cursors.where(F.col("status") != "dlq").select(
         "watcher_id", "schema_name", "table_name", F.col("last_processed_pk").alias("_mark"))
-    per_watcher = (folded.join(live, ["schema_name", "table_name"], "inner")
-                   .where((F.col("_mark") == "") | (F.col("k") > F.col("_mark")))
-                   .select("watcher_id", "change_seq", "copies", "k"))
-    ship_with_tasks()
-    paged = per_watcher.groupBy("watcher_id").applyInPandas(
-        _pages_of_one_watcher(int(max_events)), PAGE_SCHEMA)
-    return (paged.where(F.col("copies") > 0)
-            .select("watcher_id", "page", "change_seq", "page_cursor", "closed_reason",
-                    F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_c"))
-            .drop("_c"))
+    live = live.withColumn("mark_chunk", F.when(mark == "", F.lit(-1).cast("long")).otherwise(
+        F.floor(mark.cast("decimal(20,0)") / int(chunk_width)).cast("long")))
+
+    tables = folded.groupBy("schema_name", "table_name", "chunk").applyInPandas(
+        _chunk_table(size), TABLE_SCHEMA)
+
+    first = (live.join(folded, ["schema_name", "table_name"], "left")
+             .where(F.col("chunk").isNull() | ((F.col("chunk") == F.col("mark_chunk"))
+                                               & (change_key() > mark)))
+             .select("watcher_id", F.col("mark_chunk").alias("chunk"),
+                     F.when(F.col("chunk").isNotNull(), F.col("change_seq")).alias("change_seq"),
+                     "copies", F.lit(0).cast("long").alias("fill_in"),
+                     F.lit(0).cast("long").alias("page_in")))
+    first = first.unionByName(live.select(
+        "watcher_id", F.col("mark_chunk").alias("chunk"),
+        F.lit(None).cast("long").alias("change_seq"), F.lit(None).cast("long").alias("copies"),
+        F.lit(0).cast("long").alias("fill_in"), F.lit(0).cast("long").alias("page_in")))
+    first_steps = first.groupBy("watcher_id").applyInPandas(_run_steps(size), STEP_SCHEMA)
+    exits = (live.join(first_steps.groupBy("watcher_id").agg(
+        F.max("exit_fill").alias("fill0"), F.max("exit_page").alias("page0")),
+        "watcher_id", "left")
+        .select("watcher_id", "schema_name", "table_name", "mark_chunk",
+                F.coalesce("fill0", F.lit(0)).alias("fill0"),
+                F.coalesce("page0", F.lit(0)).alias("page0")))
+    walk = (exits.join(tables, ["schema_name", "table_name"], "inner")
+            .where(F.col("chunk") > F.col("mark_chunk"))
+            .select("watcher_id", "chunk", "fill0", "page0", "fill_out", "closes"))
+    entries = walk.groupBy("watcher_id").applyInPandas(_compose, ENTRY_SCHEMA)
+    later = (entries.join(live.select("watcher_id", "schema_name", "table_name"), "watcher_id")
+             .join(folded, ["schema_name", "table_name", "chunk"], "inner")
+             .select("watcher_id", "chunk", "change_seq", "copies", "fill_in", "page_in"))
+    later_steps = later.groupBy("watcher_id", "chunk").applyInPandas(_run_steps(size),
+                                                                     STEP_SCHEMA)
+    steps = (first_steps.unionByName(later_steps).where(F.col("taken") > 0)
+             .withColumn("k", change_key()))
+    per_page = steps.groupBy("watcher_id", "page").agg(
+        F.max("k").alias("page_cursor"), F.sum("taken").alias("rows"))
+    paged = steps.join(per_page, ["watcher_id", "page"], "inner")
+    return paged.select(
+        "watcher_id", "page", "change_seq", "page_cursor",
+        F.when(F.col("rows") == size, F.lit("max_events")).otherwise(F.lit("timeout"))
+        .alias("closed_reason"),
+        F.explode(F.array_repeat(F.lit(1), F.col("taken").cast("int"))).alias("_c")).drop("_c")

@@ -132,3 +132,33 @@ def test_replay_unordered_input_uses_request_time(spark):
     per_request, _ = ops.cursor_commit_replay(c, reqs)
     got = {r["commit_id"]: r["verdict"] for r in per_request.collect()}
     assert got == {1: "committed", 2: "non_monotonic"}
+
+
+def brute_pages(seqs, mark, size):
+    """The call-and-resume loop, one call at a time."""
+    pages, cursor, page = [], mark, 0
+    while True:
+        above = sorted(s for s in seqs if key(s) > cursor or cursor == "")
+        if cursor != "":
+            above = [s for s in above if key(s) > cursor]
+        batch = above[:size]
+        if not batch:
+            return pages
+        pages += [(page, s) for s in batch]
+        cursor, page = key(max(batch)), page + 1
+        if len(batch) < size:
+            return pages
+
+
+def test_watch_pages_drop_copies_split_by_a_page_end(spark):
+    seqs = [1, 2, 2, 3, 4, 4, 4, 5, 6, 7, 7, 8, 9, 10, 11, 11, 12]
+    c = cursors(spark, [("w", "", "", "idle"), ("m", key(4), "", "idle"), ("d", "", "", "dlq")])
+    for width in (3, 1000):
+        got = watch.watch_pages(changes(spark, seqs), c, "*", 3, chunk_width=width).collect()
+        for w, mark in (("w", ""), ("m", key(4))):
+            mine = sorted((r["page"], r["change_seq"]) for r in got if r["watcher_id"] == w)
+            assert mine == sorted(brute_pages(seqs, mark, 3))
+        assert not [r for r in got if r["watcher_id"] == "d"]
+        reasons = {(r["watcher_id"], r["page"]): (r["closed_reason"], r["page_cursor"])
+                   for r in got}
+        assert reasons[("w", 0)] == ("max_events", key(2))
