@@ -56,6 +56,7 @@ def cursor_advance(cursors: DataFrame, commits: DataFrame) -> DataFrame:
         "verdict")
 
 
+REPLAY_BUCKET_US = 3600 * 1_000_000
 REPLAY_SCHEMA = ("commit_id long, watcher_id string, verdict string, mark_after string, "
                  "mark_at timestamp, idem_after string, status_after string")
 
@@ -106,13 +107,27 @@ def cursor_commit_replay(cursors: DataFrame, commits: DataFrame) -> tuple[DataFr
         F.lit(None).cast("string").alias("mark_after"))
     known = reqs.where(F.col("status0").isNotNull())
 
-    order = Window.partitionBy("watcher_id").orderBy("requested_at", "commit_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    pos = F.row_number().over(order)
-    known = known.withColumn("pos", pos)
-    prev_best = F.max_by(F.struct("last_processed_pk", "idempotency_key", "last_processed_at"),
-                         F.struct(F.col("last_processed_pk"), -F.col("pos"))).over(before)
-    scanned = known.withColumn("prev", prev_best)
+    # The best request before each one: greatest key, earliest on ties. A
+    # running maximum is split into request-time buckets: the maximum of the
+    # earlier buckets (a short window over one row per bucket) combined with
+    # the running maximum inside the row's own bucket.
+    item = F.struct(
+        F.struct(F.col("last_processed_pk").alias("pk"),
+                 (-F.unix_micros("requested_at")).alias("t"),
+                 (-F.col("commit_id")).alias("c")).alias("key"),
+        F.struct("last_processed_pk", "idempotency_key", "last_processed_at").alias("val"))
+    bucket = F.floor(F.unix_micros("requested_at") / F.lit(REPLAY_BUCKET_US)).cast("long")
+    known = known.withColumn("_b", bucket).withColumn("_item", item)
+    per_bucket = known.groupBy("watcher_id", "_b").agg(F.max("_item").alias("_bmax"))
+    earlier = Window.partitionBy("watcher_id").orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before_bucket = per_bucket.select("watcher_id", "_b", F.max("_bmax").over(earlier)
+                                      .alias("_pmax"))
+    inside = Window.partitionBy("watcher_id", "_b").orderBy("requested_at", "commit_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    known = (known.withColumn("_imax", F.max("_item").over(inside))
+             .join(before_bucket, ["watcher_id", "_b"], "inner"))
+    scanned = known.withColumn("prev", F.greatest("_imax", "_pmax")["val"])
     raised = (F.col("prev").isNotNull() & (F.col("prev.last_processed_pk") > F.col("mark0"))
               & (F.col("status0") != "dlq"))
     mark = F.when(raised, F.col("prev.last_processed_pk")).otherwise(F.col("mark0"))

@@ -62,7 +62,8 @@ def test_cursor_lag_counts_distinct_pending(spark):
 
 def commit_rows(spark, rows):
     return spark.createDataFrame(
-        [(i, w, k, T0, idem, T0 + dt.timedelta(seconds=i)) for i, (w, k, idem) in enumerate(rows)],
+        [(i, w, k, T0, idem, T0 + dt.timedelta(minutes=17 * i))
+         for i, (w, k, idem) in enumerate(rows)],
         COMMITS)
 
 
