@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ebbflow.functions.json_values import (
     compact_value_text,
@@ -270,12 +269,6 @@ def replay_to_snapshot(changes: DataFrame) -> DataFrame:
                     "changes"))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The last row per key by ``order`` (a helper for small dimension tables)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def suppress_echoes(changes: DataFrame, own_writes: DataFrame, window_ms: int = 3000) -> DataFrame:
     """Drop changes to rows this session wrote in the last ``window_ms``: a
     change whose table and row key match an own write committed from the
