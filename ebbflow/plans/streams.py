@@ -57,6 +57,16 @@ def subscribe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                          summary)
 
 
+def tenant_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit inserts fanned out to allowed subscribers, reading the change
+    stream once for all tenants and writing deliveries per micro-batch."""
+    sink, ckpt = _dirs(spark, "tenant_fanout")
+    return feeds.tenant_fanout_stream(stream_table(spark, data_dir, "row_changes"),
+                                      read_table(spark, data_dir, "channel_joins"),
+                                      read_table(spark, data_dir, "memberships"), sink, ckpt,
+                                      WALL_TIMEOUT_S)
+
+
 def resumable_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live watcher following its table over the change stream."""
     sink, ckpt = _dirs(spark, "resumable_watch")

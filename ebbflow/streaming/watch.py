@@ -12,17 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ebbflow.operators.changes import ChangePredicate
 from ebbflow.operators.channels import SubscriptionDenied, is_member, topic_tenant_of
 from ebbflow.operators.watch import change_key, check_limits, in_window
-from ebbflow.session import read_if_exists, ship_with_tasks
+from ebbflow.session import read_if_exists
 from ebbflow.streaming.runner import for_each_batch, run_to_end
 
 
@@ -109,60 +106,65 @@ def subscribe_stream(messages: DataFrame, memberships: DataFrame, user_id: str |
 
 # ------------------------------------------------------------ resumable watch
 
-PASSED_SCHEMA = ("watcher_id string, change_seq long, event_type string, row_key string, "
-                 "commit_timestamp timestamp, k string")
-MARK_STATE_SCHEMA = "mark string"
-
-
-def _advance_marks(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    watcher = key[0]
-    frame = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        mark = state.get[0]
-    else:
-        mark = frame["initial_mark"].iloc[0] or ""
-    passed = frame if mark == "" else frame[frame["k"] > mark]
-    passed = passed.sort_values("change_seq").drop_duplicates("change_seq")
-    if len(passed):
-        mark = max(mark, passed["k"].max())
-    state.update((mark,))
-    yield pd.DataFrame({
-        "watcher_id": watcher, "change_seq": passed["change_seq"].astype("int64"),
-        "event_type": passed["event_type"], "row_key": passed["row_key"],
-        "commit_timestamp": passed["commit_timestamp"], "k": passed["k"]})
+PASSED_COLS = ["watcher_id", "change_seq", "event_type", "row_key", "commit_timestamp"]
 
 
 def resumable_watch(changes: DataFrame, cursors: DataFrame, sink_path: str, checkpoint: str,
                     wall_timeout_s: float | None = None, available_now: bool = True) -> DataFrame:
-    """Follow every live watcher's table as a stream. Each watcher's mark
-    lives in the query's state store, starting from its cursor row; a change
-    is passed when its key is above the mark the micro-batch began with.
-    Passed rows are written per micro-batch id; returns them after the run,
-    and writes the final mark per watcher beside them."""
-    ship_with_tasks()
-    live = cursors.where(F.col("status") != "dlq").select(
-        "watcher_id", "schema_name", "table_name",
-        F.col("last_processed_pk").alias("initial_mark"))
-    keyed = changes.withColumn("k", change_key()).join(live, ["schema_name", "table_name"])
-    passed = keyed.select("watcher_id", "change_seq", "event_type", "row_key",
-                          "commit_timestamp", "k", "initial_mark").groupBy(
-        "watcher_id").applyInPandasWithState(
-        _advance_marks, PASSED_SCHEMA, MARK_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink_path, f"batch_id={batch_id}"))
-
-    run_to_end(for_each_batch(passed, write, checkpoint, available_now=available_now,
-                              processing_time="1 second"), wall_timeout_s)
+    """Follow every live watcher's table as a stream, dropping replays.
+
+    The marks are a small table with one row per watcher, written as one
+    version per micro-batch id: micro-batch b reads version b - 1 (the cursor
+    table before the first), passes the changes whose key is above the mark
+    it began with, once per change, and writes version b with each mark
+    raised to the greatest key passed. A replayed micro-batch reads the same
+    version and overwrites its own output, so a restart adds no rows.
+    Returns the passed rows after the run and writes the final marks."""
     spark = changes.sparkSession
+    root = os.path.dirname(sink_path.rstrip("/"))
+    versions = os.path.join(root, "mark_versions")
+    initial = cursors.where(F.col("status") != "dlq").select(
+        "watcher_id", "schema_name", "table_name", F.col("last_processed_pk").alias("mark"),
+        F.col("last_processed_at").alias("mark_at"))
+
+    def marks_before(batch_id: int) -> DataFrame:
+        if batch_id > 0:
+            prev = read_if_exists(spark, os.path.join(versions, f"batch_id={batch_id - 1}"))
+            if prev is not None:
+                return prev
+        return initial
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        marks = marks_before(batch_id)
+        passed = (batch.withColumn("k", change_key())
+                  .join(marks, ["schema_name", "table_name"], "inner")
+                  .where((F.col("mark") == "") | (F.col("k") > F.col("mark")))
+                  .dropDuplicates(["watcher_id", "change_seq"])
+                  .select(*PASSED_COLS, "k"))
+        target = os.path.join(sink_path, f"batch_id={batch_id}")
+        passed.write.mode("overwrite").parquet(target)
+        written = spark.read.parquet(target)
+        raised = written.groupBy("watcher_id").agg(
+            F.max_by(F.struct("k", "commit_timestamp"), "k").alias("top"))
+        nxt = marks.join(raised, "watcher_id", "left").select(
+            "watcher_id", "schema_name", "table_name",
+            F.coalesce(F.col("top.k"), F.col("mark")).alias("mark"),
+            F.when(F.col("top").isNotNull(), F.col("top.commit_timestamp"))
+            .otherwise(F.col("mark_at")).alias("mark_at"))
+        nxt.write.mode("overwrite").parquet(os.path.join(versions, f"batch_id={batch_id}"))
+
+    run_to_end(for_each_batch(changes, step, checkpoint, available_now=available_now,
+                              processing_time="1 second"), wall_timeout_s)
+    all_marks = read_if_exists(spark, versions)
+    if all_marks is not None:
+        last = all_marks.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
+        (all_marks.where(F.col("batch_id") == last)
+         .select("watcher_id", F.col("mark").alias("last_processed_pk"),
+                 F.col("mark_at").alias("last_processed_at"))
+         .write.mode("overwrite").parquet(os.path.join(root, "marks")))
     out = read_if_exists(spark, sink_path)
     if out is None:
-        return spark.createDataFrame([], PASSED_SCHEMA).drop("k")
-    marks = out.groupBy("watcher_id").agg(
-        F.max_by(F.struct("k", "commit_timestamp"), "k").alias("m")).select(
-        "watcher_id", F.col("m.k").alias("last_processed_pk"),
-        F.col("m.commit_timestamp").alias("last_processed_at"))
-    marks.write.mode("overwrite").parquet(os.path.join(os.path.dirname(sink_path), "marks"))
-    return out.select("watcher_id", "change_seq", "event_type", "row_key", "commit_timestamp")
-
+        return spark.createDataFrame(
+            [], "watcher_id string, change_seq long, event_type string, row_key string, "
+                "commit_timestamp timestamp")
+    return out.select(*PASSED_COLS)
