@@ -60,7 +60,9 @@ def test_snapshot_merge_ignores_late_older_change(spark):
     root, src = run_dirs()
     drop_file(spark, src, "row_changes-1.parquet",
               [change(2, "UPDATE", '{"v":2}', key="k", commit=20),
-               change(3, "INSERT", '{"v":3}', key="gone", commit=5)], CHANGES)
+               change(3, "INSERT", '{"v":3}', key="gone", commit=5)]
+              + [change(100 + i, "INSERT", '{"v":9}', key=f"keep{i}") for i in range(40)],
+              CHANGES)
     drop_file(spark, src, "row_changes-2.parquet",
               [change(1, "UPDATE", '{"v":1}', key="k", commit=10),
                change(4, "DELETE", None, key="gone", commit=6),
@@ -68,7 +70,8 @@ def test_snapshot_merge_ignores_late_older_change(spark):
     snap = feeds.snapshot_merge_stream(stream_table(spark, src, "row_changes", 1),
                                        os.path.join(root, "snap"), os.path.join(root, "ckpt"))
     got = {r["row_key"]: (r["row_image"], r["last_change_seq"]) for r in snap.collect()}
-    assert got == {"k": ('{"v":2}', 2)}
+    assert got.pop("k") == ('{"v":2}', 2)
+    assert sorted(got) == sorted(f"keep{i}" for i in range(40))
 
 
 def test_watch_stream_caps_across_batches_and_restarts(spark):
