@@ -17,10 +17,6 @@ from pyspark.sql.window import Window
 
 from ebbflow.session import ship_with_tasks
 
-CURSOR_COLS = ["watcher_id", "last_processed_pk", "last_processed_at", "idempotency_key",
-               "status"]
-
-
 def verdict(status: Column, mark: Column, idem: Column, key: Column, req_idem: Column) -> Column:
     return (F.when(status == "dlq", F.lit("dlq_terminal"))
             .when((idem != "") & (idem == req_idem), F.lit("deduped"))

@@ -8,7 +8,6 @@ A trial records whether the change event was ``observed``, its
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -121,10 +120,6 @@ def run_report(trials: DataFrame, checks: tuple[Check, ...] = DEFAULT_CHECKS) ->
         (F.size("failed_checks") == 0).alias("pass"), "failed_checks")
 
 
-def gate_summary_json(checks: tuple[Check, ...] = DEFAULT_CHECKS) -> str:
-    return json.dumps([c.__dict__ for c in checks])
-
-
 def routing_breakdown(trials: DataFrame) -> DataFrame:
     """Per experiment, arm and expected label: where the routings went."""
     scored = score_routings(trials)

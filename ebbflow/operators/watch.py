@@ -20,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ebbflow.functions.ordered import items_above
 from ebbflow.operators.changes import ChangePredicate
