@@ -115,9 +115,30 @@ FROM outbox o
 
 
 def dead_letter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead letters to append for owed rows that fail, once per source."""
-    return ops.dead_letter_sink(_outbox(spark, data_dir), _dead(spark, data_dir),
-                                DEAD_DESTINATIONS, STAMP_AT)
+    """Dead-letter the owed rows that fail, once per source: the letters are
+    appended to a dead-letter ledger, and the same rows are stamped in the
+    ack ledger so the outbox no longer owes them; returns the letters."""
+    out = new_work_dir(spark, "dead_letter_sink")
+    letters = ops.dead_letter_sink(_outbox(spark, data_dir), _dead(spark, data_dir),
+                                   DEAD_DESTINATIONS, STAMP_AT)
+    letters.write.mode("append").parquet(f"{out}/dead_letters")
+    written = spark.read.parquet(f"{out}/dead_letters")
+    (written.select(F.col("source_id").alias("id"), F.col("failed_at").alias("acked_at"))
+     .write.mode("append").parquet(f"{out}/acks"))
+    return written
+
+
+NEW_DEAD_LETTERS_SQL = f"""
+WITH f AS (SELECT *, CASE WHEN NOT {_SQL_VALID} THEN 'INVALID_PAYLOAD'
+                          WHEN destination IN {_sql_in(DEAD_DESTINATIONS)} THEN 'UPSTREAM_ERROR' END
+                     AS error FROM ({_PENDING_SQL})),
+h AS (SELECT *, sha256('dead-letter:' || id || ':{STAMP_AT.isoformat()}') AS h FROM f
+      WHERE error IS NOT NULL)
+SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-'
+       || substr(h, 17, 4) || '-' || substr(h, 21, 12) AS id,
+       id AS source_id, payload, error, {sql_ts(STAMP_AT)} AS failed_at
+FROM h
+"""
 
 
 def deliver_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
