@@ -24,6 +24,7 @@ from ebbflow.functions.json_values import (
     value_at,
     value_predicate,
 )
+from ebbflow.functions.times import utc_date
 
 EVENT_TYPES = ("INSERT", "UPDATE", "DELETE")
 FILTER_OPS = ("eq", "neq", "gt", "gte", "lt", "lte", "in")
@@ -246,7 +247,7 @@ def change_feed_typed(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
                     present_image("new_row").alias("new_row"),
                     present_image("old_row").alias("old_row"),
                     "commit_timestamp", "received_at",
-                    F.to_date("commit_timestamp").alias("commit_date")))
+                    utc_date("commit_timestamp").alias("commit_date")))
     return good, quarantined
 
 

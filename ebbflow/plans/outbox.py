@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbflow.functions.times import utc_date
 from ebbflow.operators import delivery, outbox as ops
 from ebbflow.plans.common import STAMP_AT, WINDOW_START, sql_ts, sql_wilson
 from ebbflow.session import new_work_dir
@@ -296,7 +297,7 @@ def drain_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     from ebbflow.operators.outbox import with_validity
 
     owed = ops.outbox_pending(_outbox(spark, data_dir), _dead(spark, data_dir)).withColumn(
-        "scenario_id", F.date_format("inserted_at", "yyyy-MM-dd"))
+        "scenario_id", utc_date("inserted_at").cast("string"))
     w = Window.partitionBy("scenario_id").orderBy("inserted_at", "id")
     ranked = owed.withColumn("_rn", F.row_number().over(w))
     batch = ranked.where(F.col("_rn") <= RECONCILE_CAP).drop("_rn")
