@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,5 +251,3 @@ FROM e JOIN channel_joins j ON j.channel = 'tenant:' || e.tenant_id || ':audit-f
   AND j.private AND j.user_id IS NOT NULL AND j.requested_at <= e.received_at
   AND EXISTS (SELECT 1 FROM memberships m WHERE m.user_id = j.user_id AND m.tenant_id = e.tenant_id)
 """
-
-del dt

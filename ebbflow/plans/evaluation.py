@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbflow.operators import evaluation as ops
 from ebbflow.plans.common import sql_label, sql_wilson
@@ -164,5 +163,3 @@ SELECT run_id, delivered, p99,
             ELSE least(30000, greatest(12000, ceil(1.5 * p99 / 1000) * 1000)) END::BIGINT AS budget_ms
 FROM g
 """
-
-del F

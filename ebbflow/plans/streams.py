@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbflow.operators import outbox as outbox_ops
 from ebbflow.operators.watch import attach_reason
@@ -127,5 +126,3 @@ SELECT id, destination, CASE WHEN status = 'sent' THEN 'forwarded' ELSE 'dead_le
        AS outcome, attempts, CASE WHEN status <> 'sent' THEN status END AS error
 FROM s
 """
-
-del F
