@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.functions.json_values import json_kind, value_at
-from ebbflow.functions.vectors import DIM, parse_vector_text, unit, usable
+from ebbflow.functions.vectors import DIM
 from ebbflow.operators import retrieval as ops
 from ebbflow.operators.changes import replay_to_snapshot
 from ebbflow.plans.common import STAMP_AT, sql_ts
@@ -102,21 +101,9 @@ FROM support_tickets WHERE status = 'in_progress' AND routing IS NOT NULL
 """
 
 
-def embedding_ready(changes: DataFrame) -> DataFrame:
-    """Ticket updates whose new image has an embedding and no routing yet."""
-    img = F.col("new_row")
-    emb, routing = value_at(img, "embedding"), value_at(img, "routing")
-    ready = ((json_kind(emb).isNotNull()) & (json_kind(emb) != "null")
-             & (routing.isNull() | (json_kind(routing) == "null")))
-    return changes.where((F.col("schema_name") == TICKETS_SCHEMA)
-                         & (F.col("table_name") == TICKETS_TABLE)
-                         & (F.col("event_type") == "UPDATE")
-                         & F.coalesce(ready, F.lit(False)))
-
-
 def filter_embedding_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triage trigger: ticket updates carrying an embedding but no routing."""
-    return embedding_ready(read_table(spark, data_dir, "row_changes")).select(
+    return ops.embedding_ready(read_table(spark, data_dir, "row_changes")).select(
         "change_seq", "row_key", "commit_timestamp")
 
 
@@ -209,17 +196,7 @@ def ticket_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     one hand-off message per ticket is emitted."""
     changes = read_table(spark, data_dir, "row_changes")
     tickets = _tickets(spark, data_dir)
-    triggers = embedding_ready(changes)
-    latest = (triggers.groupBy("row_key")
-              .agg(F.max_by("new_row", "change_seq").alias("new_row"))
-              .select(F.col("row_key").alias("ticket_id"),
-                      parse_vector_text(F.get_json_object("new_row", "$.embedding")).alias("v")))
-    stored = tickets.select(F.col("id").alias("ticket_id"), F.col("embedding").alias("s"))
-    with_vec = latest.join(stored, "ticket_id", "left").select(
-        "ticket_id", F.when(usable("v"), F.col("v")).otherwise(F.col("s")).alias("embedding"))
-    queries = with_vec.where(usable("embedding")).select(
-        F.col("ticket_id").alias("query_id"), unit("embedding").alias("u"))
-    chosen = ops.weighted_vote(ops.nearest_neighbors(queries, ops.resolved_corpus(tickets)))
+    chosen = ops.triage_decisions(changes, tickets)
     out = new_work_dir(spark, "ticket_triage")
     chosen.write.mode("overwrite").parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")

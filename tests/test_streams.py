@@ -139,3 +139,35 @@ def test_queue_drain_stream_settles_each_row_once(spark):
                                    ckpt, T0, sleep=lambda _: None)
     got = sorted((r["id"], r["outcome"]) for r in out.collect())
     assert got == [("a", "forwarded"), ("b", "dead_lettered"), ("c", "dead_lettered")]
+
+
+def test_triage_stream_routes_each_trigger(spark):
+    import numpy as np
+
+    root, src = run_dirs()
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(2, 384))
+    labels = ["billing", "urgent"]
+    tickets = []
+    for i in range(40):
+        v = centres[i % 2] + rng.normal(scale=0.5, size=384)
+        tickets.append((f"t{i}", "c", "s", "b", "resolved", labels[i % 2], v.tolist(), T0, T0))
+    probe = (centres[1] + rng.normal(scale=0.5, size=384)).round(3)
+    tickets.append(("new", "c", "s", "b", "open", None, None, T0, T0))
+    tdf = spark.createDataFrame(tickets, "id string, customer_id string, subject string, "
+                                         "body string, status string, routing string, "
+                                         "embedding array<float>, created_at timestamp, "
+                                         "updated_at timestamp")
+    vec = "[" + ",".join(f"{x:.3f}" for x in probe) + "]"
+    trigger = (1, "UPDATE", "public", "support_tickets", "new",
+               '{"id":"new","embedding":"' + vec + '","routing":null}', None, at(1), at(1))
+    written_back = (2, "UPDATE", "public", "support_tickets", "new",
+                    '{"id":"new","embedding":"' + vec + '","routing":"urgent"}', None, at(2),
+                    at(2))
+    drop_file(spark, src, "row_changes-1.parquet", [trigger], CHANGES)
+    drop_file(spark, src, "row_changes-2.parquet", [written_back], CHANGES)
+    out = feeds.ticket_triage_stream(stream_table(spark, src, "row_changes", 1), tdf,
+                                     os.path.join(root, "work"), os.path.join(root, "ckpt"), T0)
+    assert [(r["ticket_id"], r["routing"]) for r in out.collect()] == [("new", "urgent")]
+    msgs = spark.read.parquet(os.path.join(root, "work", "messages")).collect()
+    assert [m["channel"] for m in msgs] == ["agent:triage:urgent"]
