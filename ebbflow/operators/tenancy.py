@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.json_values import as_string, effective_image, json_kind, value_at
 from ebbflow.functions.ordered import items_above
+from ebbflow.functions.times import utc_date
 from ebbflow.functions.topics import tenant_topic, topic_tenant
 
 AUDIT_SCHEMA, AUDIT_TABLE = "public", "audit_events"
@@ -77,6 +78,19 @@ def authorize_subscriptions(joins: DataFrame, memberships: DataFrame) -> DataFra
                       F.col("_tenant").alias("tenant_id"), "allowed")
 
 
+def channel_join_denials(joins: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Per UTC day and topic tenant: private join requests, how many were
+    denied, and how many named no tenant at all (malformed topics), to watch
+    for probing of other tenants' feeds."""
+    verdicts = authorize_subscriptions(joins, memberships).where("private").join(
+        joins.select("join_id", "requested_at"), "join_id")
+    day = utc_date("requested_at")
+    return verdicts.groupBy(day.alias("day"), "tenant_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("allowed")).alias("denied"),
+        F.count_if(F.col("tenant_id").isNull()).alias("malformed")).withColumn(
+        "denied_share", F.col("denied") / F.col("requests"))
+
+
 def authorize_sends(messages: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each message with whether its sender may send it; denied rows are
     reported, never delivered."""

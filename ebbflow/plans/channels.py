@@ -251,3 +251,20 @@ FROM e JOIN channel_joins j ON j.channel = 'tenant:' || e.tenant_id || ':audit-f
   AND j.private AND j.user_id IS NOT NULL AND j.requested_at <= e.received_at
   AND EXISTS (SELECT 1 FROM memberships m WHERE m.user_id = j.user_id AND m.tenant_id = e.tenant_id)
 """
+
+
+def channel_join_denials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and tenant: private joins, denials and malformed topics."""
+    return tenancy.channel_join_denials(read_table(spark, data_dir, "channel_joins"),
+                                        read_table(spark, data_dir, "memberships"))
+
+
+JOIN_DENIALS_SQL = f"""
+WITH v AS ({SUBSCRIPTION_VERDICTS_SQL}),
+j AS (SELECT v.*, c.requested_at FROM v JOIN channel_joins c USING (join_id) WHERE v.private)
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, tenant_id, count(*) AS requests,
+       count(*) FILTER (WHERE NOT allowed) AS denied,
+       count(*) FILTER (WHERE tenant_id IS NULL) AS malformed,
+       count(*) FILTER (WHERE NOT allowed) / count(*) AS denied_share
+FROM j GROUP BY ALL
+"""

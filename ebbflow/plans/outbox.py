@@ -325,3 +325,23 @@ def drain_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("owed") >= RECONCILE_CAP, F.array(F.lit("max_events")))
             .otherwise(F.array(F.lit("timeout")))))
     return reconcile(observed, expected)
+
+
+def outbox_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination and hour: inserted, forwarded, dead-lettered, owed
+    rows and the mean time to acknowledgement."""
+    return ops.outbox_throughput(_outbox(spark, data_dir), _dead(spark, data_dir))
+
+
+HOURLY_OUTBOX_FLOW_SQL = """
+WITH t AS (SELECT o.*, o.id IN (SELECT source_id FROM dead_letters WHERE source_id IS NOT NULL)
+                  AS dead FROM outbox o)
+SELECT destination, to_timestamp(floor(epoch_us(inserted_at) / 3600000000) * 3600) AS hour,
+       count(*) AS inserted,
+       count(*) FILTER (WHERE NOT dead AND forwarded_at IS NOT NULL) AS forwarded,
+       count(*) FILTER (WHERE dead) AS dead_lettered,
+       count(*) FILTER (WHERE NOT dead AND forwarded_at IS NULL) AS pending,
+       avg((epoch_us(forwarded_at) - epoch_us(inserted_at)) / 1000.0)
+         FILTER (WHERE NOT dead AND forwarded_at IS NOT NULL) AS mean_forward_lag_ms
+FROM t GROUP BY ALL
+"""
