@@ -35,11 +35,27 @@ def change_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.change_normalize(read_table(spark, data_dir, "row_changes"))
 
 
+NORMALIZED_ENVELOPES_SQL = f"""
+SELECT change_seq AS seq, event_type AS event, table_name, schema_name,
+       CASE WHEN {sql_has_keys('new_row')} THEN new_row END AS new,
+       CASE WHEN {sql_has_keys('old_row')} THEN old_row END AS old, commit_timestamp
+FROM row_changes
+"""
+
+
 def effective_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image each change's filter reads, and which side it came from."""
     return ops.effective_row(read_table(spark, data_dir, "row_changes"))
 
 
+EFFECTIVE_IMAGES_SQL = f"""
+SELECT change_seq, event_type, table_name, {sql_effective()} AS image,
+       CASE WHEN {sql_has_keys('new_row')} THEN true WHEN {sql_has_keys('old_row')} THEN false END
+       AS from_new
+FROM row_changes
+"""
+
+
 def filter_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """All UPDATE changes."""
     df = ops.filter_event_type(read_table(spark, data_dir, "row_changes"), EVENT)

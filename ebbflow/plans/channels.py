@@ -53,6 +53,22 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.validate_messages(_messages(spark, data_dir))
 
 
+_SQL_NAME_OK = "coalesce(length({c}) BETWEEN 1 AND 255, false)"
+
+MESSAGE_VERDICTS_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN NOT {_SQL_NAME_OK.format(c='channel')} THEN 'channel'
+                 WHEN NOT {_SQL_NAME_OK.format(c='event')} THEN 'event'
+                 WHEN NOT coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false)
+                   THEN 'payload_type'
+                 WHEN strlen(CAST(json(payload) AS VARCHAR)) > 32768 THEN 'payload_size' END AS reason
+  FROM channel_messages)
+SELECT msg_seq, channel, event, coalesce(private, false) AS private, reason IS NULL AS valid,
+       CASE WHEN reason IS NOT NULL THEN 'INVALID_PAYLOAD' END AS error, reason
+FROM r
+"""
+
+
 def list_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel with its distinct senders and last receipt."""
     return ops.list_channels(_messages(spark, data_dir))
@@ -106,12 +122,47 @@ def channel_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
         "msg_seq", "message_id", "channel", "event", "payload", "received_at", "closed_reason")
 
 
+_SUBSCRIBER_SQL = """
+WITH busiest AS (SELECT channel FROM channel_messages WHERE starts_with(channel, 'tenant:')
+                 GROUP BY channel ORDER BY count(*) DESC, channel LIMIT 1),
+who AS (SELECT min(m.user_id) AS user_id FROM memberships m, busiest b
+        WHERE m.tenant_id = split_part(b.channel, ':', 2))
+SELECT b.channel FROM busiest b, who WHERE who.user_id IS NOT NULL
+"""
+
+PRIVATE_SUBSCRIPTION_SQL = f"""
+WITH c AS ({_SUBSCRIBER_SQL}),
+rows AS (SELECT msg_seq, message_id, m.channel, event, coalesce(payload, '{{}}') AS payload,
+                received_at
+         FROM channel_messages m JOIN c USING (channel)
+         WHERE {sql_window('received_at', WINDOW_START, CHANNEL_WINDOW_MS)}
+         ORDER BY msg_seq LIMIT 50),
+s AS (SELECT CASE WHEN count(*) = 50 THEN 'max_events' ELSE 'timeout' END AS closed_reason
+      FROM rows)
+SELECT rows.*, s.closed_reason FROM s LEFT JOIN rows ON true
+"""
+
+
 def channel_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every outbox row: append the valid ones to a message store."""
     store = new_work_dir(spark, "channel_publish")
     return ops.channel_publish(read_table(spark, data_dir, "outbox"), store)
 
 
+PUBLISH_VERDICTS_SQL = """
+SELECT id, destination AS channel,
+       coalesce(length(destination) BETWEEN 1 AND 255 AND length(event_type) BETWEEN 1 AND 255
+                AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+                AND strlen(CAST(json(payload) AS VARCHAR)) <= 32768, false) AS ok,
+       CASE WHEN NOT coalesce(length(destination) BETWEEN 1 AND 255
+                AND length(event_type) BETWEEN 1 AND 255 AND json_valid(payload)
+                AND json_type(payload) = 'OBJECT'
+                AND strlen(CAST(json(payload) AS VARCHAR)) <= 32768, false)
+            THEN 'INVALID_PAYLOAD' END AS error
+FROM outbox
+"""
+
+
 def channel_sender_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: exact receipts and estimated distinct senders."""
     return ops.channel_sender_estimate(_messages(spark, data_dir))

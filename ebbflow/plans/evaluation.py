@@ -123,6 +123,26 @@ def paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.paired_comparison(_trials(spark, data_dir))
 
 
+ARM_PAIRS_SQL = f"""
+WITH s AS ({_SCORED_SQL}),
+p AS (SELECT a.experiment_id, a.correct AS ca, b.correct AS cb
+      FROM s a JOIN s b ON a.experiment_id = b.experiment_id AND a.fixture_id = b.fixture_id
+      WHERE a.arm = 'a' AND b.arm = 'b'),
+g AS (SELECT experiment_id, count(*) AS pairs, count(*) FILTER (WHERE ca AND cb) AS "both",
+             count(*) FILTER (WHERE ca AND NOT cb) AS a_only,
+             count(*) FILTER (WHERE NOT ca AND cb) AS b_only,
+             count(*) FILTER (WHERE NOT ca AND NOT cb) AS neither FROM p GROUP BY experiment_id),
+t AS (SELECT g.experiment_id,
+             sum(exp(lgamma(a_only + b_only + 1) - lgamma(i + 1) - lgamma(a_only + b_only - i + 1)
+                     - (a_only + b_only) * ln(2))) AS tail
+      FROM g, range(0, least(a_only, b_only) + 1) r(i) GROUP BY g.experiment_id)
+SELECT g.*, ("both" + a_only) / pairs AS rate_a, ("both" + b_only) / pairs AS rate_b,
+       ("both" + a_only) / pairs - ("both" + b_only) / pairs AS diff,
+       CASE WHEN a_only + b_only = 0 THEN 1.0 ELSE least(1.0, 2 * t.tail) END AS p_value
+FROM g JOIN t USING (experiment_id)
+"""
+
+
 def delivery_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm-up calls per run by the write they caught."""
     return ops.delivery_buckets(read_table(spark, data_dir, "watch_calls"))

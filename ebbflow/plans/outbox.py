@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.times import utc_date
 from ebbflow.operators import delivery, outbox as ops
-from ebbflow.plans.common import STAMP_AT, WINDOW_START, sql_ts, sql_wilson
+from ebbflow.plans.common import STAMP_AT, WINDOW_START, sql_has_keys, sql_ts, sql_wilson
 from ebbflow.session import new_work_dir
 from ebbflow.sources.tables import read_table
 
@@ -35,6 +35,19 @@ def outbox_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.outbox_project(read_table(spark, data_dir, "row_changes"))
 
 
+QUEUE_MESSAGES_SQL = f"""
+WITH q AS (SELECT *, {sql_has_keys('new_row')} AND json_type(new_row, '$.destination') = 'VARCHAR'
+                     AND json_type(new_row, '$.event_type') = 'VARCHAR' AS mapped
+           FROM row_changes
+           WHERE schema_name = 'public' AND table_name = 'queue' AND event_type = 'INSERT')
+SELECT change_seq, row_key AS source_id, coalesce(mapped, false) AS mapped,
+       CASE WHEN mapped THEN json_extract_string(new_row, '$.destination') END AS channel,
+       CASE WHEN mapped THEN json_extract_string(new_row, '$.event_type') END AS event,
+       CASE WHEN mapped THEN CAST(json_extract(new_row, '$.payload') AS VARCHAR) END AS payload
+FROM q
+"""
+
+
 def outbox_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbox rows still owed a delivery."""
     return ops.outbox_pending(_outbox(spark, data_dir), _dead(spark, data_dir)).select(
@@ -173,6 +186,18 @@ def queue_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.outcomes
 
 
+ONE_DRAIN_PASS_SQL = f"""
+WITH b AS (SELECT * FROM ({_PENDING_SQL})
+           WHERE inserted_at >= {sql_ts(WINDOW_START)}
+             AND epoch_us(inserted_at) < epoch_us({sql_ts(WINDOW_START)}) + {DRAIN_MS * 1000}
+           ORDER BY inserted_at, id LIMIT {DRAIN_MAX}),
+s AS ({DELIVERY_STATUSES_SQL.replace(f"FROM ({_PENDING_SQL})", "FROM b")})
+SELECT id, destination, CASE WHEN status = 'sent' THEN 'forwarded' ELSE 'dead_lettered' END
+       AS outcome, attempts, CASE WHEN status <> 'sent' THEN status END AS error
+FROM s
+"""
+
+
 def match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outbox row's first receipt within 5 s, or a miss."""
     return delivery.match_deliveries(_outbox(spark, data_dir),

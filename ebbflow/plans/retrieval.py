@@ -65,6 +65,14 @@ def route_by_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.route_by_neighbors(_tickets(spark, data_dir))
 
 
+WEIGHTED_NEIGHBOR_VOTE_SQL = f"""
+WITH n AS ({NEAREST_RESOLVED_TICKETS_SQL}),
+v AS (SELECT query_id, routing, sum(1 - distance) AS weight, min(rank) AS best FROM n GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY weight DESC, best) AS rn FROM v)
+SELECT query_id AS ticket_id, routing FROM r WHERE rn = 1
+"""
+
+
 def routing_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route open, unrouted tickets to ``general`` and write a new snapshot."""
     tickets = _tickets(spark, data_dir)

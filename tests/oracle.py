@@ -28,7 +28,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -57,9 +57,28 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(type(x)), f"{x:.4f}" if isinstance(x, float) else str(x))
+                 for x in row)
+
+
 def normalized_rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = [tuple(_norm_value(v) for v in row) for row in frame[columns].itertuples(index=False)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_match(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
 
 
 def spark_frame(df) -> pd.DataFrame:
@@ -75,7 +94,7 @@ def compare(spark_df, data_dir: str, sql: str) -> tuple[bool, str]:
     if missing:
         return False, f"oracle lacks columns {missing}"
     g, w = normalized_rows(got, cols), normalized_rows(want, cols)
-    if g == w:
+    if rows_match(g, w):
         return True, f"{len(g)} rows equal"
     gs, ws = set(g), set(w)
     only_g = [r for r in g if r not in ws][:3]
