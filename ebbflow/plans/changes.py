@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbflow.operators import changes as ops
 from ebbflow.plans.common import sql_effective, sql_has_keys, sql_kind, sql_strict_eq
 from ebbflow.session import new_work_dir, read_if_exists
-from ebbflow.sources.tables import read_table
+from ebbflow.sources.tables import clustered_for_write, read_table
 
 SCAN_TABLE, SCAN_SCHEMA = "job_status", "ops"
 EVENT = "UPDATE"
@@ -160,7 +160,8 @@ def change_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     landed = read_if_exists(spark, log_path)
     if landed is not None:
         good = good.join(landed.select("change_seq"), "change_seq", "left_anti")
-    (good.write.mode("append").partitionBy("schema_name", "table_name", "commit_date")
+    parts = ["schema_name", "table_name", "commit_date"]
+    (clustered_for_write(good, parts, "change_seq").write.mode("append").partitionBy(*parts)
      .parquet(log_path))
     quarantined.write.mode("append").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(log_path).select(
@@ -185,7 +186,9 @@ def replay_to_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     written partitioned by schema and table, and read back."""
     out_dir = out_dir or new_work_dir(spark, "replay_to_snapshot")
     snap = ops.replay_to_snapshot(read_table(spark, data_dir, "row_changes"))
-    snap.write.mode("overwrite").partitionBy("schema_name", "table_name").parquet(out_dir)
+    parts = ["schema_name", "table_name"]
+    (clustered_for_write(snap, parts, "row_key").write.mode("overwrite").partitionBy(*parts)
+     .parquet(out_dir))
     return spark.read.parquet(out_dir).select(
         "schema_name", "table_name", "row_key", "row_image", "last_change_seq",
         "last_commit_timestamp", "changes")

@@ -83,3 +83,11 @@ def stream_table(spark: SparkSession, source_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
+
+
+def clustered_for_write(df: DataFrame, partition_cols: list[str], order_col: str) -> DataFrame:
+    """Range-partition rows on the output partition columns and an ordering
+    column before a partitioned write: each task covers a contiguous range,
+    so each output folder gets few files, and a folder holding a large share
+    of the rows is still written by several tasks."""
+    return df.repartitionByRange(*partition_cols, order_col)
