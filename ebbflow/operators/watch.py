@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.ordered import items_above
 from ebbflow.operators.changes import ChangePredicate
-from ebbflow.session import ship_with_tasks
+from ebbflow.session import ship_with_tasks, work_root
 
 DEFAULT_TIMEOUT_MS = 60_000
 DEFAULT_MAX_EVENTS = 50
@@ -349,10 +349,13 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
     check_limits(0, max_events)
     size = int(max_events)
     ship_with_tasks()
+    work_root(changes.sparkSession)
+    # Read by three passes below: computed once.
     folded = (changes.where(ChangePredicate(event).column_expr())
               .groupBy("schema_name", "table_name", "change_seq")
               .agg(F.count(F.lit(1)).alias("copies"))
-              .withColumn("chunk", F.floor(F.col("change_seq") / int(chunk_width)).cast("long")))
+              .withColumn("chunk", F.floor(F.col("change_seq") / int(chunk_width)).cast("long"))
+              .checkpoint())
     mark = F.col("_mark")
     live = cursors.where(F.col("status") != "dlq").select(
         "watcher_id", "schema_name", "table_name", F.col("last_processed_pk").alias("_mark"))
@@ -373,7 +376,8 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
         "watcher_id", F.col("mark_chunk").alias("chunk"),
         F.lit(None).cast("long").alias("change_seq"), F.lit(None).cast("long").alias("copies"),
         F.lit(0).cast("long").alias("fill_in"), F.lit(0).cast("long").alias("page_in")))
-    first_steps = first.groupBy("watcher_id").applyInPandas(_run_steps(size), STEP_SCHEMA)
+    first_steps = first.groupBy("watcher_id").applyInPandas(
+        _run_steps(size), STEP_SCHEMA).checkpoint()
     exits = (live.join(first_steps.groupBy("watcher_id").agg(
         F.max("exit_fill").alias("fill0"), F.max("exit_page").alias("page0")),
         "watcher_id", "left")
