@@ -312,7 +312,7 @@ RECONCILE_CAP = 5
 
 
 def drain_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge one drain pass per day of owed outbox rows: the counts the
+    """Check one drain pass per day of owed outbox rows: the counts the
     sending machinery produced against those the stand-in sender's rules
     predict, and the close reason against the number of owed rows; then the
     share of correct passes and the gate."""
