@@ -18,7 +18,6 @@ from ebbflow.functions.stats import rate, wilson_high, wilson_low
 from ebbflow.operators.watch import ts_lit
 
 DEFAULT_DEADLINE_MS = 5000
-HOUR_US = 3_600_000_000
 
 
 def millis_between(later: Column, earlier: Column) -> Column:
@@ -59,14 +58,14 @@ def latency_asof(messages: DataFrame, outbox: DataFrame, start: dt.datetime) ->
     or before it, and the time since (since ``start`` when there is none).
 
     An as-of join: inserts and receipts of one destination are merged in time
-    order and scanned by hour buckets (see ``items_above``), on negated times,
+    order and scanned by range buckets (see ``items_above``), on negated times,
     so "at or before" becomes "at or above"."""
     items = outbox.select(F.col("destination").alias("channel"),
                           (-F.unix_micros("inserted_at")).alias("v"),
                           (-F.unix_micros("inserted_at")).alias("x"))
     probes = messages.select("channel", F.col("msg_seq").alias("pid"),
                              (-F.unix_micros("received_at")).alias("v"))
-    found = items_above(items, probes, ["channel"], width=24 * HOUR_US, strict=False)
+    found = items_above(items, probes, ["channel"], strict=False)
     last = F.when(F.col("x_min").isNotNull(), F.timestamp_micros(-F.col("x_min")))
     out = messages.join(found, messages["msg_seq"] == found["pid"], "left")
     since = F.coalesce(last, ts_lit(start))

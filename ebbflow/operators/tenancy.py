@@ -121,7 +121,7 @@ def tenant_leakage_audit(messages: DataFrame, joins: DataFrame, memberships: Dat
                                F.lit(1).alias("x"))
     probes = subs.select("channel", F.concat_ws("\u0000", "channel", "user_id").alias("pid"),
                          F.unix_micros("first_join").alias("v"))
-    counted = items_above(items, probes, ["channel"], width=3_600_000_000, strict=False)
+    counted = items_above(items, probes, ["channel"], strict=False)
     per_sub = (subs.withColumn("pid", F.concat_ws("\u0000", "channel", "user_id"))
                .join(counted, "pid", "inner")
                .where(F.col("n") > 0)

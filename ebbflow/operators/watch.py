@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbflow.functions.ordered import items_above
+from ebbflow.functions.ordered import bucket_widths, items_above
 from ebbflow.operators.changes import ChangePredicate
 from ebbflow.session import ship_with_tasks, work_root
 
@@ -209,9 +209,6 @@ def table_watch(changes: DataFrame, cursors: DataFrame, watcher_id: str,
     return BoundedBatch(rows, close_summary(rows, max_events), max_events), advanced
 
 
-LAG_BUCKET = 100_000
-
-
 def cursor_lag(cursors: DataFrame, changes: DataFrame) -> DataFrame:
     """How far each watcher is behind: distinct changes of its table above its
     mark, the oldest arrival among them and the newest key.
@@ -234,7 +231,7 @@ def cursor_lag(cursors: DataFrame, changes: DataFrame) -> DataFrame:
                             as_long.alias("v"))
     items = keys.select("schema_name", "table_name", F.col("change_seq").alias("v"),
                         F.col("received_at").alias("x"))
-    counted = items_above(items, probes, ["schema_name", "table_name"], LAG_BUCKET, strict=True)
+    counted = items_above(items, probes, ["schema_name", "table_name"], strict=True)
     counted = counted.select(F.col("pid").alias("watcher_id"), F.col("n").alias("lag"),
                              F.col("x_min").alias("oldest_pending_at"))
     odd = cursors.where(~((mark == "") | (numeric & as_long.isNotNull())))
@@ -253,7 +250,8 @@ def cursor_lag(cursors: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(lag > 0, change_key("head_seq")).alias("head_pk"))
 
 
-CHUNK_WIDTH = 1_000_000
+#: Chunks per table when the chunk width is derived from the data.
+TARGET_CHUNKS = 4096
 STEP_SCHEMA = ("watcher_id string, chunk long, change_seq long, page long, taken long, "
                "exit_fill long, exit_page long")
 TABLE_SCHEMA = "schema_name string, table_name string, chunk long, fill_out array<long>, closes array<long>"
@@ -334,33 +332,48 @@ def _compose(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
-                max_events: int = DEFAULT_MAX_EVENTS, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+                max_events: int = DEFAULT_MAX_EVENTS,
+                chunk_width: int | None = None) -> DataFrame:
     """Each watcher's call-and-resume loop replayed in one pass: pages of N
     changes above its mark, each with its cursor (greatest key) and reason.
 
     A page ends after N rows; the next page starts above its last key, so a
     copy split by a page end is dropped. Copies are folded into one
     ``(change_seq, copies)`` pair per key, and keys are cut into chunks of
-    ``change_seq``. Each chunk's paging is summarised once per table as a
-    function of the fill it starts with; a watcher walks those small
-    summaries to learn the fill and page it enters each chunk with, and each
-    (watcher, chunk) is then paged in its own group. No task holds a
-    watcher's whole key sequence."""
+    ``change_seq`` (``chunk_width`` wide, or by default at most
+    ``TARGET_CHUNKS`` chunks per table). Each chunk's paging is summarised
+    once per table as a function of the fill it starts with; a watcher walks
+    those small summaries to learn the fill and page it enters each chunk
+    with, and each (watcher, chunk) is then paged in its own group. No task
+    holds a watcher's whole key sequence."""
     check_limits(0, max_events)
     size = int(max_events)
     ship_with_tasks()
     work_root(changes.sparkSession)
+    keys = (changes.where(ChangePredicate(event).column_expr())
+            .groupBy("schema_name", "table_name", "change_seq")
+            .agg(F.count(F.lit(1)).alias("copies")))
+    tables_key = ["schema_name", "table_name"]
+    if chunk_width is None:
+        widths = bucket_widths(keys.withColumnRenamed("change_seq", "v"), tables_key,
+                               TARGET_CHUNKS)
+    else:
+        widths = keys.select(*tables_key).distinct().select(
+            *tables_key, F.lit(0).cast("long").alias("_lo"),
+            F.lit(int(chunk_width)).cast("long").alias("_w"))
     # Read by three passes below: computed once.
-    folded = (changes.where(ChangePredicate(event).column_expr())
-              .groupBy("schema_name", "table_name", "change_seq")
-              .agg(F.count(F.lit(1)).alias("copies"))
-              .withColumn("chunk", F.floor(F.col("change_seq") / int(chunk_width)).cast("long"))
+    folded = (keys.join(widths, tables_key, "inner")
+              .withColumn("chunk", F.floor((F.col("change_seq") - F.col("_lo")) / F.col("_w"))
+                          .cast("long"))
+              .drop("_lo", "_w")
               .checkpoint())
     mark = F.col("_mark")
     live = cursors.where(F.col("status") != "dlq").select(
         "watcher_id", "schema_name", "table_name", F.col("last_processed_pk").alias("_mark"))
-    live = live.withColumn("mark_chunk", F.when(mark == "", F.lit(-1).cast("long")).otherwise(
-        F.floor(mark.cast("decimal(20,0)") / int(chunk_width)).cast("long")))
+    live = live.join(widths, tables_key, "left").withColumn(
+        "mark_chunk", F.when(mark == "", F.lit(-1).cast("long")).otherwise(
+            F.floor((mark.cast("decimal(20,0)") - F.col("_lo")) / F.col("_w")).cast("long")))
+    live = live.drop("_lo", "_w")
 
     tables = folded.groupBy("schema_name", "table_name", "chunk").applyInPandas(
         _chunk_table(size), TABLE_SCHEMA)

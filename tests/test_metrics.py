@@ -62,7 +62,8 @@ def test_exact_order_statistics_with_a_hot_group(spark):
     assert nr["hot"]["p95"] == xs[max(1, min(len(xs), math.ceil(0.95 * len(xs)))) - 1]
 
 
-def test_items_above_matches_brute_force(spark):
+@pytest.mark.parametrize("width", [100, None])
+def test_items_above_matches_brute_force(spark, width):
     rng = random.Random(9)
     items = [("a" if rng.random() < 0.7 else "b", rng.randint(0, 5000), rng.randint(0, 99))
              for _ in range(2000)]
@@ -71,7 +72,7 @@ def test_items_above_matches_brute_force(spark):
     pdf = spark.createDataFrame(probes, "g string, pid long, v long")
     for strict in (False, True):
         got = {r["pid"]: (r["n"], r["x_min"])
-               for r in items_above(idf, pdf, ["g"], 100, strict).collect()}
+               for r in items_above(idf, pdf, ["g"], width, strict).collect()}
         for g, pid, v in probes:
             sel = [x for gg, vv, x in items if gg == g and (vv > v if strict else vv >= v)]
             assert got[pid] == (len(sel), min(sel) if sel else None)
