@@ -1,10 +1,11 @@
 """Exact per-group order statistics without sorting a whole group in one task.
 
-A group's values are cut into about ``BUCKETS`` ranges at approximate
+A large group's values are cut into ``BUCKETS`` ranges at approximate
 quantiles taken from a mergeable sketch. Exact counts per range locate the
-range holding each wanted rank; only the rows of those ranges are sorted, to
-read the exact values. A group holding a large share of all rows is thus
-read by many tasks, and only a small slice of it is ever sorted.
+range holding each wanted rank, and that range is cut again, for a few
+levels, until it is small enough to sort or holds a single value. A group
+holding a large share of all rows is thus read by many tasks, and only a
+small slice of it is ever sorted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ebbflow.session import work_root
+
 BUCKETS = 128
 SKETCH_ACCURACY = 10_000
 #: Groups up to this many values are ranked by one sort per group.
@@ -36,30 +39,75 @@ def values_at_ranks(values: DataFrame, group_cols: list[str], ranks: DataFrame,
     direct = (small.withColumn("r", F.row_number().over(order))
               .join(ranks, [*group_cols, "r"], "inner")
               .select(*group_cols, "tag", F.col("v").alias("value")))
-    return direct.unionByName(_bucketed_values_at_ranks(large, group_cols, ranks))
+    if sizes.where(F.col("_n") > small_group).limit(1).count() == 0:
+        return direct
+    return direct.unionByName(_bucketed_values_at_ranks(large, group_cols, ranks, small_group))
+
+
+MAX_LEVELS = 3
+
+
+def _sorted_pick(values: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+    """Sort each segment whole and read the wanted local ranks."""
+    order = Window.partitionBy(*keys).orderBy("v")
+    ranked = (values.join(wanted.select(*keys).distinct(), keys, "left_semi")
+              .withColumn("r", F.row_number().over(order)))
+    return wanted.join(ranked, [*keys, "r"], "inner").select(*keys, "tag", F.col("v").alias("value"))
+
 
+def _bucketed_values_at_ranks(values: DataFrame, group_cols: list[str], ranks: DataFrame,
+                              small_group: int = SMALL_GROUP) -> DataFrame:
+    """Narrow each wanted rank to ever smaller value ranges of its group.
 
-def _bucketed_values_at_ranks(values: DataFrame, group_cols: list[str],
-                              ranks: DataFrame) -> DataFrame:
+    At each level a segment (initially the whole group) is cut at
+    approximate quantiles from a mergeable sketch, exact counts per range
+    locate the range holding each wanted rank, and only that range moves to
+    the next level, as a new segment with the rank made local. A segment is
+    answered when it is small enough to sort, or holds one distinct value."""
+    keys = [*group_cols, "_seg"]
     probs = [i / BUCKETS for i in range(1, BUCKETS)]
-    cuts = values.groupBy(*group_cols).agg(
-        F.percentile_approx("v", probs, SKETCH_ACCURACY).alias("cuts"))
-    keyed = values.join(cuts, group_cols, "inner").select(
-        *group_cols, "v", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("b"))
-    counts = keyed.groupBy(*group_cols, "b").agg(F.count(F.lit(1)).alias("cnt"))
-    running = Window.partitionBy(*group_cols).orderBy("b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    spans = counts.select(*group_cols, "b", "cnt",
-                          (F.sum("cnt").over(running) - F.col("cnt")).alias("before"))
-    wanted = (ranks.join(spans, group_cols, "inner")
-              .where((F.col("r") > F.col("before")) & (F.col("r") <= F.col("before") + F.col("cnt")))
-              .select(*group_cols, "tag", "b", (F.col("r") - F.col("before")).alias("local")))
-    needed = wanted.select(*group_cols, "b").distinct()
-    local_order = Window.partitionBy(*group_cols, "b").orderBy("v")
-    ranked = (keyed.join(needed, [*group_cols, "b"], "left_semi")
-              .withColumn("local", F.row_number().over(local_order)))
-    return wanted.join(ranked, [*group_cols, "b", "local"], "inner").select(
-        *group_cols, "tag", F.col("v").alias("value"))
+    work_root(values.sparkSession)
+    vals = values.withColumn("_seg", F.lit(0).cast("long"))
+    want = ranks.withColumn("_seg", F.lit(0).cast("long"))
+    answered = []
+    for level in range(MAX_LEVELS + 1):
+        # Each level starts from written segments, so plans stay shallow.
+        vals, want = vals.checkpoint(), want.checkpoint()
+        stats = vals.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("v").alias("_min"), F.max("v").alias("_max"))
+        want = want.join(stats, keys, "inner")
+        constant = want.where(F.col("_min") == F.col("_max"))
+        answered.append(constant.select(*keys, "tag", F.col("_min").alias("value")))
+        open_ = want.where(F.col("_min") != F.col("_max"))
+        last = level == MAX_LEVELS
+        small = open_ if last else open_.where(F.col("_n") <= small_group)
+        answered.append(_sorted_pick(vals, keys, small.select(*keys, "tag", "r")))
+        if last:
+            break
+        want = open_.where(F.col("_n") > small_group).select(*keys, "tag", "r")
+        live = want.select(*keys).distinct()
+        vals = vals.join(live, keys, "left_semi")
+        cuts = vals.groupBy(*keys).agg(F.percentile_approx("v", probs, SKETCH_ACCURACY)
+                                       .alias("cuts"))
+        keyed = vals.join(cuts, keys, "inner").select(
+            *keys, "v", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("b"))
+        counts = keyed.groupBy(*keys, "b").agg(F.count(F.lit(1)).alias("cnt"))
+        running = Window.partitionBy(*keys).orderBy("b").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        spans = counts.select(*keys, "b", "cnt",
+                              (F.sum("cnt").over(running) - F.col("cnt")).alias("before"))
+        nxt = F.col("_seg") * BUCKETS + F.col("b")
+        want = (want.join(spans, keys, "inner")
+                .where((F.col("r") > F.col("before"))
+                       & (F.col("r") <= F.col("before") + F.col("cnt")))
+                .select(*group_cols, nxt.alias("_seg"), "tag",
+                        (F.col("r") - F.col("before")).alias("r")))
+        vals = keyed.select(*group_cols, nxt.alias("_seg"), "v").join(
+            want.select(*keys).distinct(), keys, "left_semi")
+    out = answered[0]
+    for part in answered[1:]:
+        out = out.unionByName(part)
+    return out.select(*group_cols, "tag", "value")
 
 
 def _pivot_tags(df: DataFrame, base: DataFrame, group_cols: list[str], tags: list[str]) -> DataFrame:

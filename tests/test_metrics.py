@@ -140,3 +140,21 @@ def test_timeout_budget_example(spark):
     assert got == {"r": 12000, "none": 30000}
     buckets = {r["run_id"]: r for r in ev.delivery_buckets(calls).collect()}
     assert buckets["r"]["delivered_n1"] == 3 and buckets["none"]["timeout"] == 1
+
+
+def test_order_statistics_refine_through_levels(spark):
+    rng = random.Random(11)
+    rows = [("hot", float(rng.randint(0, 10 ** 6))) for _ in range(20000)]
+    rows += [("hot", 7.0)] * 3000 + [("same", 3.0)] * 500 + [("tiny", 1.0), ("tiny", 2.0)]
+    values = spark.createDataFrame(rows, "g string, v double")
+    ranks = spark.createDataFrame(
+        [("hot", "a", 1), ("hot", "b", 2500), ("hot", "c", 11000), ("hot", "d", 23000),
+         ("same", "a", 250), ("tiny", "a", 2)], "g string, tag string, r long")
+    got = {(r["g"], r["tag"]): r["value"]
+           for r in quantiles.values_at_ranks(values, ["g"], ranks, small_group=40).collect()}
+    for (g, tag), value in got.items():
+        xs = sorted(v for gg, v in rows if gg == g)
+        r = {("hot", "a"): 1, ("hot", "b"): 2500, ("hot", "c"): 11000, ("hot", "d"): 23000,
+             ("same", "a"): 250, ("tiny", "a"): 2}[(g, tag)]
+        assert value == xs[r - 1]
+    assert len(got) == 6
