@@ -250,8 +250,10 @@ def cursor_lag(cursors: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(lag > 0, change_key("head_seq")).alias("head_pk"))
 
 
-#: Chunks per table when the chunk width is derived from the data.
+#: Chunks per table when the chunk width is derived from the data: at most
+#: this many, and about one per ``KEYS_PER_CHUNK`` distinct keys below that.
 TARGET_CHUNKS = 4096
+KEYS_PER_CHUNK = 200_000
 STEP_SCHEMA = ("watcher_id string, chunk long, change_seq long, page long, taken long, "
                "exit_fill long, exit_page long")
 TABLE_SCHEMA = "schema_name string, table_name string, chunk long, fill_out array<long>, closes array<long>"
@@ -356,7 +358,7 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
     tables_key = ["schema_name", "table_name"]
     if chunk_width is None:
         widths = bucket_widths(keys.withColumnRenamed("change_seq", "v"), tables_key,
-                               TARGET_CHUNKS)
+                               TARGET_CHUNKS, KEYS_PER_CHUNK)
     else:
         widths = keys.select(*tables_key).distinct().select(
             *tables_key, F.lit(0).cast("long").alias("_lo"),
