@@ -263,16 +263,29 @@ ENTRY_SCHEMA = "watcher_id string, chunk long, fill_in long, page_in long"
 def _simulate(seqs, copies, fill: int, page: int, size: int):
     """One watcher's paging over keys in order, from a fill and page number:
     each key takes up to the room left in the page; a page that fills up
-    closes and the key's remaining copies are dropped."""
-    pages, taken = [], []
-    for c in copies:
-        take = min(int(c), size - fill)
-        pages.append(page)
-        taken.append(take)
-        fill += take
-        if fill == size:
-            page, fill = page + 1, 0
-    return pages, taken, fill, page
+    closes and the key's remaining copies are dropped. Runs of single keys
+    are paged arithmetically; only keys with copies are stepped one by one."""
+    copies = np.asarray(copies, dtype=np.int64)
+    n = len(copies)
+    pages = np.empty(n, dtype=np.int64)
+    taken = np.ones(n, dtype=np.int64)
+    multi = np.flatnonzero(copies > 1)
+    start = 0
+    for stop in list(multi) + [n]:
+        run = stop - start
+        if run > 0:
+            pos = fill + np.arange(run, dtype=np.int64)
+            pages[start:stop] = page + pos // size
+            page, fill = page + (fill + run) // size, (fill + run) % size
+        if stop < n:
+            take = min(int(copies[stop]), size - fill)
+            pages[stop] = page
+            taken[stop] = take
+            fill += take
+            if fill == size:
+                page, fill = page + 1, 0
+        start = stop + 1
+    return pages.tolist(), taken.tolist(), fill, page
 
 
 def _chunk_table(size: int):

@@ -163,3 +163,25 @@ def test_watch_pages_drop_copies_split_by_a_page_end(spark):
         reasons = {(r["watcher_id"], r["page"]): (r["closed_reason"], r["page_cursor"])
                    for r in got}
         assert reasons[("w", 0)] == ("max_events", key(2))
+
+
+def test_arithmetic_paging_matches_stepwise():
+    rng = random.Random(21)
+
+    def stepwise(copies, fill, page, size):
+        pages, taken = [], []
+        for c in copies:
+            take = min(c, size - fill)
+            pages.append(page)
+            taken.append(take)
+            fill += take
+            if fill == size:
+                page, fill = page + 1, 0
+        return pages, taken, fill, page
+
+    for _ in range(300):
+        size = rng.randint(1, 9)
+        copies = [1 if rng.random() < 0.8 else rng.randint(2, 12) for _ in range(rng.randint(0, 60))]
+        fill, page = rng.randint(0, size - 1), rng.randint(0, 3)
+        got = watch._simulate(list(range(len(copies))), copies, fill, page, size)
+        assert got == stepwise(copies, fill, page, size)
