@@ -295,11 +295,20 @@ def _chunk_table(size: int):
         frame = frame.sort_values("change_seq", kind="stable")
         fill = np.arange(size, dtype=np.int64)
         closes = np.zeros(size, dtype=np.int64)
-        for c in frame["copies"].to_numpy():
-            total = fill + int(c)
-            full = total >= size
-            closes += full
-            fill = np.where(full, 0, total)
+        copies = frame["copies"].to_numpy().astype(np.int64)
+        start = 0
+        for stop in list(np.flatnonzero(copies > 1)) + [len(copies)]:
+            run = stop - start
+            if run > 0:
+                total = fill + run
+                closes += total // size
+                fill = total % size
+            if stop < len(copies):
+                total = fill + int(copies[stop])
+                full = total >= size
+                closes += full
+                fill = np.where(full, 0, total)
+            start = stop + 1
         return pd.DataFrame({"schema_name": pd.Series([frame["schema_name"].iloc[0]], dtype=object),
                              "table_name": pd.Series([frame["table_name"].iloc[0]], dtype=object),
                              "chunk": [int(frame["chunk"].iloc[0])],
