@@ -9,8 +9,15 @@ tells the JSON type of a value without coercing it.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
+
+from ebbflow.session import ship_with_tasks
 
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -154,11 +161,27 @@ def value_predicate(value: Column, op: str, literal: object) -> Column:
     return numeric_compare(value, op, literal)
 
 
+_SURROGATE_PAIR = re.compile(r"\\u(d[89ab][0-9a-f]{2})\\u(d[c-f][0-9a-f]{2})", re.IGNORECASE)
+
+
+def _join_pair(m: re.Match) -> str:
+    high, low = int(m.group(1), 16), int(m.group(2), 16)
+    return chr(0x10000 + ((high - 0xD800) << 10) + (low - 0xDC00))
+
+
+@pandas_udf(StringType())
+def _unescape_pairs(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: None if t is None else _SURROGATE_PAIR.sub(_join_pair, t))
+
+
 def compact_value_text(text: Column, key: str) -> Column:
     """Compact JSON text of the value under ``key``: numbers written as in the
-    image (``1.0`` stays ``1.0``), objects with their key order; null when the
-    key is missing."""
+    image (``1.0`` stays ``1.0``), objects with their key order, characters
+    outside the basic plane written as themselves; null when the key is
+    missing. Only texts holding an escaped surrogate pair go through Python."""
+    ship_with_tasks()
     value = value_at(text, key)
     raw = F.get_json_object(text, f"$['{key}']")
     kind = json_kind(value)
+    raw = F.when(raw.rlike(r"\\u[dD][89abAB]"), _unescape_pairs(raw)).otherwise(raw)
     return F.when(kind.isin("number", "object", "array"), raw).otherwise(F.to_json(value))

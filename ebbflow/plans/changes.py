@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.operators import changes as ops
-from ebbflow.plans.common import sql_effective, sql_has_keys, sql_kind, sql_strict_eq
+from ebbflow.plans.common import (
+    sql_effective,
+    sql_has_keys,
+    sql_is_object,
+    sql_kind,
+    sql_strict_eq,
+)
 from ebbflow.session import new_work_dir, read_if_exists
 from ebbflow.sources.tables import clustered_for_write, read_table
 
@@ -132,12 +138,12 @@ tabs AS (SELECT DISTINCT schema_name, table_name FROM declared),
 ch AS (SELECT DISTINCT ON (change_seq) c.* FROM row_changes c
        JOIN tabs USING (schema_name, table_name)),
 nk AS (SELECT schema_name, table_name, unnest(json_keys(new_row)) AS column_name, new_row
-       FROM ch WHERE json_valid(new_row) AND json_type(new_row) = 'OBJECT'),
+       FROM ch WHERE {sql_is_object('new_row')}),
 nc AS (SELECT schema_name, table_name, column_name, count(*) AS new_present,
               count(*) FILTER (WHERE json_type(new_row, '$."' || column_name || '"') <> 'NULL')
               AS new_nonnull FROM nk GROUP BY ALL),
 ok AS (SELECT schema_name, table_name, unnest(json_keys(old_row)) AS column_name
-       FROM ch WHERE json_valid(old_row) AND json_type(old_row) = 'OBJECT'),
+       FROM ch WHERE {sql_is_object('old_row')}),
 oc AS (SELECT schema_name, table_name, column_name, count(*) AS old_present FROM ok GROUP BY ALL),
 seen AS (SELECT * FROM nc FULL JOIN oc USING (schema_name, table_name, column_name))
 SELECT schema_name, table_name, column_name, ordinal, data_type, is_nullable, is_generated,
@@ -176,8 +182,8 @@ SELECT DISTINCT ON (change_seq) change_seq, event_type, schema_name, table_name,
        commit_timestamp, received_at, CAST(timezone('UTC', commit_timestamp) AS DATE) AS commit_date
 FROM row_changes
 WHERE event_type IN ('INSERT', 'UPDATE', 'DELETE')
-  AND (new_row IS NULL OR coalesce(json_valid(new_row) AND json_type(new_row) = 'OBJECT', false))
-  AND (old_row IS NULL OR coalesce(json_valid(old_row) AND json_type(old_row) = 'OBJECT', false))
+  AND (new_row IS NULL OR {sql_is_object('new_row')})
+  AND (old_row IS NULL OR {sql_is_object('old_row')})
 """
 
 

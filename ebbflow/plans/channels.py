@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from ebbflow.operators import channels as ops
 from ebbflow.operators import tenancy
-from ebbflow.plans.common import WINDOW_START, sql_wilson, sql_window
+from ebbflow.plans.common import (
+    WINDOW_START,
+    sql_is_object,
+    sql_small_object,
+    sql_wilson,
+    sql_window,
+)
 from ebbflow.session import new_work_dir
 from ebbflow.sources.tables import read_table
 
@@ -59,9 +65,8 @@ MESSAGE_VERDICTS_SQL = f"""
 WITH r AS (
   SELECT *, CASE WHEN NOT {_SQL_NAME_OK.format(c='channel')} THEN 'channel'
                  WHEN NOT {_SQL_NAME_OK.format(c='event')} THEN 'event'
-                 WHEN NOT coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false)
-                   THEN 'payload_type'
-                 WHEN strlen(CAST(json(payload) AS VARCHAR)) > 32768 THEN 'payload_size' END AS reason
+                 WHEN NOT {sql_is_object('payload')} THEN 'payload_type'
+                 WHEN NOT {sql_small_object('payload')} THEN 'payload_size' END AS reason
   FROM channel_messages)
 SELECT msg_seq, channel, event, coalesce(private, false) AS private, reason IS NULL AS valid,
        CASE WHEN reason IS NOT NULL THEN 'INVALID_PAYLOAD' END AS error, reason
@@ -149,16 +154,13 @@ def channel_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.channel_publish(read_table(spark, data_dir, "outbox"), store)
 
 
-PUBLISH_VERDICTS_SQL = """
-SELECT id, destination AS channel,
-       coalesce(length(destination) BETWEEN 1 AND 255 AND length(event_type) BETWEEN 1 AND 255
-                AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-                AND strlen(CAST(json(payload) AS VARCHAR)) <= 32768, false) AS ok,
-       CASE WHEN NOT coalesce(length(destination) BETWEEN 1 AND 255
-                AND length(event_type) BETWEEN 1 AND 255 AND json_valid(payload)
-                AND json_type(payload) = 'OBJECT'
-                AND strlen(CAST(json(payload) AS VARCHAR)) <= 32768, false)
-            THEN 'INVALID_PAYLOAD' END AS error
+_SQL_OUTBOX_VALID = (f"coalesce(length(destination) BETWEEN 1 AND 255 "
+                     f"AND length(event_type) BETWEEN 1 AND 255, false) "
+                     f"AND {sql_small_object('payload')}")
+
+PUBLISH_VERDICTS_SQL = f"""
+SELECT id, destination AS channel, {_SQL_OUTBOX_VALID} AS ok,
+       CASE WHEN NOT ({_SQL_OUTBOX_VALID}) THEN 'INVALID_PAYLOAD' END AS error
 FROM outbox
 """
 

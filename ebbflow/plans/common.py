@@ -23,10 +23,23 @@ def sql_window(col: str, start: dt.datetime, ms: int) -> str:
     return f"({col} >= {sql_ts(start)} AND {col} < {sql_ts(end)})"
 
 
+def sql_is_object(col: str) -> str:
+    """DuckDB: the text is a JSON object. The CASE keeps broken text away
+    from the JSON functions, which raise on it."""
+    return (f"coalesce(CASE WHEN json_valid({col}) THEN json_type({col}) = 'OBJECT' END, "
+            f"false)")
+
+
 def sql_has_keys(col: str) -> str:
     """DuckDB: the text is a JSON object with at least one key."""
-    return (f"coalesce(json_valid({col}) AND json_type({col}) = 'OBJECT' "
-            f"AND len(json_keys({col})) > 0, false)")
+    return (f"coalesce(CASE WHEN json_valid({col}) THEN (CASE WHEN json_type({col}) = 'OBJECT' "
+            f"THEN len(json_keys({col})) > 0 END) END, false)")
+
+
+def sql_small_object(col: str, limit: int = 32768) -> str:
+    """DuckDB: the text is a JSON object whose compact form fits ``limit`` bytes."""
+    return (f"coalesce(CASE WHEN json_valid({col}) THEN (CASE WHEN json_type({col}) = 'OBJECT' "
+            f"THEN strlen(CAST(json({col}) AS VARCHAR)) <= {limit} END) END, false)")
 
 
 def sql_effective(new: str = "new_row", old: str = "old_row") -> str:

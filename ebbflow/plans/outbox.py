@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.times import utc_date
 from ebbflow.operators import delivery, outbox as ops
-from ebbflow.plans.common import STAMP_AT, WINDOW_START, sql_has_keys, sql_ts, sql_wilson
+from ebbflow.plans.common import (
+    STAMP_AT,
+    WINDOW_START,
+    sql_has_keys,
+    sql_small_object,
+    sql_ts,
+    sql_wilson,
+)
 from ebbflow.session import new_work_dir
 from ebbflow.sources.tables import read_table
 
@@ -106,9 +113,9 @@ SELECT destination, error_kind, count(*) AS letters, count(DISTINCT source_id) A
 FROM t GROUP BY destination, error_kind
 """
 
-_SQL_VALID = """(length(destination) BETWEEN 1 AND 255 AND length(event_type) BETWEEN 1 AND 255
-  AND coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT'
-               AND strlen(CAST(json(payload) AS VARCHAR)) <= 32768, false))"""
+_SQL_VALID = (f"(coalesce(length(destination) BETWEEN 1 AND 255 "
+              f"AND length(event_type) BETWEEN 1 AND 255, false) "
+              f"AND {sql_small_object('payload')})")
 
 
 def outbox_ack(spark: SparkSession, data_dir: str) -> DataFrame:
