@@ -201,16 +201,17 @@ def describe_changes(table_columns: DataFrame, changes: DataFrame,
     distinct_changes = (changes.join(F.broadcast(tables), ["schema_name", "table_name"], "left_semi")
                         .dropDuplicates(["change_seq"])
                         .select("schema_name", "table_name", "new_row", "old_row"))
+    # Images as maps of key to JSON value; text that is not an object (or
+    # repeats a key) has no map and counts nowhere.
+    as_map = F.try_variant_get(F.try_parse_json("new_row"), "$", "map<string,variant>")
     new_keys = distinct_changes.select(
-        "schema_name", "table_name",
-        F.explode(F.when(is_object("new_row"), F.map_entries(
-            F.from_json("new_row", "map<string,string>")))).alias("kv"))
+        "schema_name", "table_name", F.explode(F.map_entries(as_map)).alias("kv"))
     new_counts = (new_keys.groupBy("schema_name", "table_name", F.col("kv.key").alias("column_name"))
                   .agg(F.count(F.lit(1)).alias("new_present"),
-                       F.count(F.col("kv.value")).alias("new_nonnull")))
+                       F.count_if(~F.is_variant_null(F.col("kv.value"))).alias("new_nonnull")))
     old_keys = distinct_changes.select(
         "schema_name", "table_name",
-        F.explode(F.when(is_object("old_row"), F.json_object_keys("old_row"))).alias("column_name"))
+        F.explode(F.array_distinct(F.json_object_keys("old_row"))).alias("column_name"))
     old_counts = old_keys.groupBy("schema_name", "table_name", "column_name").agg(
         F.count(F.lit(1)).alias("old_present"))
     seen = new_counts.join(old_counts, ["schema_name", "table_name", "column_name"], "full")
