@@ -113,3 +113,15 @@ def test_ack_ledger_state(spark):
     got = {r["id"]: r["forwarded_at"] is not None for r in state.collect()}
     assert got == {"a": True, "b": False}
     assert spark.read.parquet(ledger).count() == 1
+
+
+def test_publish_stores_long_channel_names(spark):
+    from ebbflow.operators import channels
+
+    ob = outbox(spark, [("a", "c" * 255, "e", GOOD), ("b", "é" * 200, "e", GOOD),
+                        ("c", "short", "e", GOOD), ("d", "short", "e", "[]")])
+    store = tempfile.mkdtemp(prefix="publish-") + "/store"
+    verdicts = {r["id"]: r["ok"] for r in channels.channel_publish(ob, store).collect()}
+    assert verdicts == {"a": True, "b": True, "c": True, "d": False}
+    stored = sorted((r["message_id"], len(r["channel"])) for r in spark.read.parquet(store).collect())
+    assert stored == [("a", 255), ("b", 200), ("c", 5)]
