@@ -106,6 +106,22 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return summary
 
 
+ARM_REPORT_SQL = f"""
+WITH m AS ({_METRICS_SQL}),
+g AS ({ARM_GATE_SQL}),
+o AS (SELECT check_name, row_number() OVER () AS pos FROM (VALUES ('latency_p95_ms'),
+        ('missed_events.rate'), ('missed_events.ci_high'), ('spurious_trigger.rate'),
+        ('spurious_trigger.ci_high'), ('action_correctness.rate'),
+        ('action_correctness.ci_low')) t(check_name)),
+f AS (SELECT experiment_id, arm,
+             coalesce(list(g.check_name ORDER BY o.pos) FILTER (WHERE NOT g.ok), []) AS failed_checks
+      FROM g JOIN o USING (check_name) GROUP BY experiment_id, arm)
+SELECT m.experiment_id, m.arm, n AS trials, p95, missed_rate, missed_high, spurious_rate,
+       spurious_high, correct_rate, correct_low, len(failed_checks) = 0 AS pass, failed_checks
+FROM m JOIN f USING (experiment_id, arm)
+"""
+
+
 def routing_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each expected label's routings went, per arm."""
     return ops.routing_breakdown(_trials(spark, data_dir))

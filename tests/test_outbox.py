@@ -125,3 +125,11 @@ def test_publish_stores_long_channel_names(spark):
     assert verdicts == {"a": True, "b": True, "c": True, "d": False}
     stored = sorted((r["message_id"], len(r["channel"])) for r in spark.read.parquet(store).collect())
     assert stored == [("a", 255), ("b", 200), ("c", 5)]
+
+
+def test_drain_reconcile_agrees_with_predicted_end_states(spark, sf001):
+    from ebbflow.plans import outbox as jobs
+
+    rows = jobs.drain_reconcile(spark, sf001).collect()
+    assert rows and all(r["correct"] for r in rows)
+    assert rows[0]["rate"] == 1.0 and rows[0]["pass"]

@@ -142,3 +142,35 @@ def test_validate_embeddings(spark, tickets):
     df, _ = tickets
     got = {r["id"]: (r["length"], r["problem"]) for r in ops.validate_embeddings(df).collect()}
     assert got == {"short": (383, "wrong_length"), "none": (None, "missing")}
+
+
+def test_triage_routes_resolved_triggers_correctly(spark, sf001):
+    from ebbflow.plans import retrieval as jobs
+    from ebbflow.sources.tables import read_table
+
+    decided = jobs.ticket_triage(spark, sf001)
+    truth = read_table(spark, sf001, "support_tickets").where(
+        "status = 'resolved' AND routing IS NOT NULL").select(
+        F.col("id").alias("ticket_id"), F.col("routing").alias("want"))
+    rows = decided.join(truth, "ticket_id").collect()
+    assert rows
+    assert sum(r["routing"] == r["want"] for r in rows) / len(rows) >= 0.9
+    assert all(r["channel"] == "agent:triage:" + r["routing"] for r in decided.collect())
+
+
+def test_neighbour_routing_holds_out_each_resolved_ticket(spark, sf001):
+    from ebbflow.sources.tables import read_table
+
+    acc = ops.leave_one_out_accuracy(read_table(spark, sf001, "support_tickets")).collect()[0]
+    assert acc["accuracy"] >= 0.9
+
+
+def test_corpus_refresh_stores_unit_vectors(spark, sf001):
+    from ebbflow.plans import retrieval as jobs
+
+    stored = jobs.corpus_refresh(spark, sf001).collect()
+    assert stored
+    for r in stored:
+        assert r["status"] == "resolved" and r["routing"] is not None
+        assert len(r["embedding"]) == 384
+        assert abs(np.linalg.norm(np.array(r["embedding"], dtype=np.float64)) - 1) < 1e-5
