@@ -174,3 +174,18 @@ def test_corpus_refresh_stores_unit_vectors(spark, sf001):
         assert r["status"] == "resolved" and r["routing"] is not None
         assert len(r["embedding"]) == 384
         assert abs(np.linalg.norm(np.array(r["embedding"], dtype=np.float64)) - 1) < 1e-5
+
+
+def test_user_classifier_gets_ranked_context(tickets):
+    df, rows = tickets
+
+    def nearest_label(frame):
+        return [r[0] if len(r) else "nonsense" for r in frame["neighbor_routings"]]
+
+    got = {r["ticket_id"]: r["routing"]
+           for r in ops.route_by_neighbors(df, classifier=nearest_label).collect()}
+    first = {}
+    for r in ops.cosine_top_k(df).collect():
+        if r["rank"] == 1:
+            first[r["query_id"]] = r["routing"]
+    assert got == first
