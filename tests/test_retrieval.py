@@ -189,3 +189,16 @@ def test_user_classifier_gets_ranked_context(tickets):
         if r["rank"] == 1:
             first[r["query_id"]] = r["routing"]
     assert got == first
+
+
+def test_user_encoder_vectors_are_unit_length(spark):
+    items = spark.createDataFrame([("a", "one two"), ("b", ""), ("c", None)],
+                                  "id string, text string")
+
+    def encoder(texts):
+        return [[float(len(t)), 1.0, 0.0] if t else [0.0, 0.0, 0.0] for t in texts]
+
+    got = {r["id"]: r["embedding"] for r in ops.embed_with(encoder, items, "id",
+                                                            F.col("text")).collect()}
+    assert got["b"] is None and got["c"] is None
+    assert np.linalg.norm(got["a"]) == pytest.approx(1.0, abs=1e-6)
