@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ebbflow.functions.ordered import PER_BUCKET, bucket_widths
 from ebbflow.session import ship_with_tasks
 
 def verdict(status: Column, mark: Column, idem: Column, key: Column, req_idem: Column) -> Column:
@@ -52,7 +53,6 @@ def cursor_advance(cursors: DataFrame, commits: DataFrame) -> DataFrame:
         "verdict")
 
 
-REPLAY_BUCKET_US = 3600 * 1_000_000
 REPLAY_SCHEMA = ("commit_id long, watcher_id string, verdict string, mark_after string, "
                  "mark_at timestamp, idem_after string, status_after string")
 
@@ -84,7 +84,8 @@ def _replay_one_watcher(frame: pd.DataFrame) -> pd.DataFrame:
     return frame
 
 
-def cursor_commit_replay(cursors: DataFrame, commits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cursor_commit_replay(cursors: DataFrame, commits: DataFrame,
+                         per_bucket: int = PER_BUCKET) -> tuple[DataFrame, DataFrame]:
     """Apply every request in request order; returns each request's verdict
     and mark after it, and the final cursor table.
 
@@ -104,7 +105,8 @@ def cursor_commit_replay(cursors: DataFrame, commits: DataFrame) -> tuple[DataFr
     known = reqs.where(F.col("status0").isNotNull())
 
     # The best request before each one: greatest key, earliest on ties. A
-    # running maximum is split into request-time buckets: the maximum of the
+    # running maximum is split into request-time buckets (sized from each
+    # watcher's range and count, see bucket_widths): the maximum of the
     # earlier buckets (a short window over one row per bucket) combined with
     # the running maximum inside the row's own bucket.
     item = F.struct(
@@ -112,8 +114,11 @@ def cursor_commit_replay(cursors: DataFrame, commits: DataFrame) -> tuple[DataFr
                  (-F.unix_micros("requested_at")).alias("t"),
                  (-F.col("commit_id")).alias("c")).alias("key"),
         F.struct("last_processed_pk", "idempotency_key", "last_processed_at").alias("val"))
-    bucket = F.floor(F.unix_micros("requested_at") / F.lit(REPLAY_BUCKET_US)).cast("long")
-    known = known.withColumn("_b", bucket).withColumn("_item", item)
+    widths = bucket_widths(known.select("watcher_id", F.unix_micros("requested_at").alias("v")),
+                           ["watcher_id"], per_bucket=per_bucket)
+    known = known.join(widths, "watcher_id", "inner")
+    bucket = F.floor((F.unix_micros("requested_at") - F.col("_lo")) / F.col("_w")).cast("long")
+    known = known.withColumn("_b", bucket).withColumn("_item", item).drop("_lo", "_w")
     per_bucket = known.groupBy("watcher_id", "_b").agg(F.max("_item").alias("_bmax"))
     earlier = Window.partitionBy("watcher_id").orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -115,7 +115,7 @@ def test_replay_matches_definition_including_blocked_raises(spark):
     # A raise blocked as a duplicate: w3 repeats its idempotency key with a higher key.
     req_rows.append(("w3", key(999), "dup"))
     per_request, final = ops.cursor_commit_replay(cursors(spark, cur_rows),
-                                                  commit_rows(spark, req_rows))
+                                                  commit_rows(spark, req_rows), per_bucket=7)
     got = {r["commit_id"]: (r["verdict"], r["mark_after"]) for r in per_request.collect()}
     assert got == sequential(cur_rows, req_rows)
     marks = {r["watcher_id"]: r["last_processed_pk"] for r in final.collect()}
