@@ -49,10 +49,6 @@ class CappedSink:
         batch.orderBy(*self.order).limit(remaining).write.mode("overwrite").parquet(target)
         self.reached = before + spark.read.parquet(target).count() >= self.cap
 
-    def total(self, spark: SparkSession) -> int:
-        done = read_if_exists(spark, self.path)
-        return 0 if done is None else done.count()
-
 
 def _bounded_run(stream: DataFrame, sink: CappedSink, checkpoint: str,
                  timeout_s: float | None, available_now: bool) -> DataFrame:
