@@ -143,3 +143,20 @@ def test_describe_unknown_table_is_an_error(spark):
                                  "rls_enabled boolean, replica_identity string")
     with pytest.raises(ops.InvalidTable):
         ops.describe_changes(cols, df, table="nope")
+
+
+def test_describe_counts_keys_and_skips_broken_images(spark):
+    df = log(spark, [(1, "INSERT", '{"a":1,"b":null}', None), (2, "UPDATE", '{"a":2}', '{"a":1}'),
+                     (2, "UPDATE", '{"a":2}', '{"a":1}'),
+                     # Made up for the test: an image repeating a key, and one that is not JSON.
+                     (3, "UPDATE", '{"a":1,"a":2}', None), (4, "UPDATE", "{oops", None)])
+    cols = spark.createDataFrame([("public", "t", "a", 1, "int", True, False, True, False, "default"),
+                                  ("public", "t", "z", 2, "int", True, False, False, False,
+                                   "default")],
+                                 "schema_name string, table_name string, column_name string, "
+                                 "ordinal int, data_type string, is_nullable boolean, "
+                                 "is_generated boolean, is_primary_key boolean, "
+                                 "rls_enabled boolean, replica_identity string")
+    got = {r["column_name"]: (r["new_present"], r["new_nonnull"], r["old_present"], r["ordinal"])
+           for r in ops.describe_changes(cols, df).collect()}
+    assert got == {"a": (2, 2, 1, 1), "b": (1, 0, 0, None), "z": (0, 0, 0, 2)}
