@@ -158,3 +158,25 @@ def test_order_statistics_refine_through_levels(spark):
              ("same", "a"): 250, ("tiny", "a"): 2}[(g, tag)]
         assert value == xs[r - 1]
     assert len(got) == 6
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_items_above_splits_bursts(spark, strict):
+    rng = random.Random(13)
+    spread = [v for v in (rng.randint(0, 100_000) for _ in range(3000))
+              if not 48_000 <= v <= 52_000][:1500]
+    items = [("a", v, rng.randint(0, 99)) for v in spread]
+    # A burst of one value, alone in its slice.
+    items += [("a", 50_000, rng.randint(0, 99)) for _ in range(900)]
+    items += [("a", 70_000 + rng.randint(0, 50), rng.randint(0, 99)) for _ in range(700)]
+    probes = [("a", i, v) for i, v in enumerate(
+        [-5, 0, 49_999, 50_000, 50_001, 70_000, 70_025, 70_050, 70_051, 100_001]
+        + [rng.randint(0, 100_000) for _ in range(30)])]
+    idf = spark.createDataFrame(items, "g string, v long, x long")
+    pdf = spark.createDataFrame(probes, "g string, pid long, v long")
+    got = {r["pid"]: (r["n"], r["x_min"])
+           for r in items_above(idf, pdf, ["g"], None, strict, per_bucket=50,
+                                heavy_limit=200).collect()}
+    for g, pid, v in probes:
+        sel = [x for gg, vv, x in items if gg == g and (vv > v if strict else vv >= v)]
+        assert got[pid] == (len(sel), min(sel) if sel else None)
