@@ -254,6 +254,7 @@ def cursor_lag(cursors: DataFrame, changes: DataFrame) -> DataFrame:
 #: this many, and about one per ``KEYS_PER_CHUNK`` distinct keys below that.
 TARGET_CHUNKS = 4096
 KEYS_PER_CHUNK = 200_000
+MAX_SLICES = 4096
 STEP_SCHEMA = ("watcher_id string, chunk long, change_seq long, page long, taken long, "
                "exit_fill long, exit_page long")
 TABLE_SCHEMA = "schema_name string, table_name string, chunk long, fill_out array<long>, closes array<long>"
@@ -357,15 +358,18 @@ def _compose(frame: pd.DataFrame) -> pd.DataFrame:
 
 def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
                 max_events: int = DEFAULT_MAX_EVENTS,
-                chunk_width: int | None = None) -> DataFrame:
+                chunk_width: int | None = None, keys_per_chunk: int = KEYS_PER_CHUNK,
+                heavy_keys: int | None = None) -> DataFrame:
     """Each watcher's call-and-resume loop replayed in one pass: pages of N
     changes above its mark, each with its cursor (greatest key) and reason.
 
     A page ends after N rows; the next page starts above its last key, so a
     copy split by a page end is dropped. Copies are folded into one
     ``(change_seq, copies)`` pair per key, and keys are cut into chunks of
-    ``change_seq`` (``chunk_width`` wide, or by default at most
-    ``TARGET_CHUNKS`` chunks per table). Each chunk's paging is summarised
+    ``change_seq`` (``chunk_width`` wide, or by default about one per
+    ``keys_per_chunk`` keys and at most ``TARGET_CHUNKS`` per table; a chunk
+    holding more than ``heavy_keys`` keys is cut again into slices of its
+    own range). Each chunk's paging is summarised
     once per table as a function of the fill it starts with; a watcher walks
     those small summaries to learn the fill and page it enters each chunk
     with, and each (watcher, chunk) is then paged in its own group. No task
@@ -380,24 +384,46 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
     tables_key = ["schema_name", "table_name"]
     if chunk_width is None:
         widths = bucket_widths(keys.withColumnRenamed("change_seq", "v"), tables_key,
-                               TARGET_CHUNKS, KEYS_PER_CHUNK)
+                               TARGET_CHUNKS, keys_per_chunk)
     else:
         widths = keys.select(*tables_key).distinct().select(
             *tables_key, F.lit(0).cast("long").alias("_lo"),
             F.lit(int(chunk_width)).cast("long").alias("_w"))
+    coarse = keys.join(widths, tables_key, "inner").withColumn(
+        "_b", F.floor((F.col("change_seq") - F.col("_lo")) / F.col("_w")).cast("long"))
+    # A coarse chunk holding a burst of keys is cut again into slices of its
+    # own range; chunk ids stay ordered by key: coarse * (slices + 1) + slice.
+    stats = (coarse.groupBy(*tables_key, "_b")
+             .agg(F.count(F.lit(1)).alias("_c"), F.min("change_seq").alias("_vmin"),
+                  F.max("change_seq").alias("_vmax"))
+             .where(F.col("_c") > int(heavy_keys if heavy_keys is not None
+                                      else 4 * keys_per_chunk)))
+    slices = F.least(F.lit(MAX_SLICES), F.ceil(F.col("_c") / F.lit(keys_per_chunk)))
+    span = (F.col("_vmax") - F.col("_vmin") + 1).cast("double") / slices
+
+    def chunk_id(value: Column) -> Column:
+        inside = F.least(F.floor((value - F.col("_vmin")).cast("double") / span), slices - 1)
+        part = (F.when(F.col("_c").isNull(), F.lit(0))
+                .when(value < F.col("_vmin"), F.lit(-1))
+                .when(value > F.col("_vmax"), slices)
+                .otherwise(inside))
+        return (F.col("_b") * (MAX_SLICES + 2) + part + 1).cast("long")
+
     # Read by three passes below: computed once.
-    folded = (keys.join(widths, tables_key, "inner")
-              .withColumn("chunk", F.floor((F.col("change_seq") - F.col("_lo")) / F.col("_w"))
-                          .cast("long"))
-              .drop("_lo", "_w")
+    folded = (coarse.join(stats, [*tables_key, "_b"], "left")
+              .withColumn("chunk", chunk_id(F.col("change_seq")))
+              .select(*tables_key, "change_seq", "copies", "chunk")
               .checkpoint())
     mark = F.col("_mark")
+    mark_value = mark.try_cast("decimal(20,0)")
     live = cursors.where(F.col("status") != "dlq").select(
         "watcher_id", "schema_name", "table_name", F.col("last_processed_pk").alias("_mark"))
-    live = live.join(widths, tables_key, "left").withColumn(
-        "mark_chunk", F.when(mark == "", F.lit(-1).cast("long")).otherwise(
-            F.floor((mark.cast("decimal(20,0)") - F.col("_lo")) / F.col("_w")).cast("long")))
-    live = live.drop("_lo", "_w")
+    live = (live.join(widths, tables_key, "left")
+            .withColumn("_b", F.floor((mark_value - F.col("_lo")) / F.col("_w")).cast("long"))
+            .join(stats, [*tables_key, "_b"], "left")
+            .withColumn("mark_chunk", F.when(mark == "", F.lit(-1).cast("long"))
+                        .otherwise(chunk_id(mark_value)))
+            .select("watcher_id", "schema_name", "table_name", "_mark", "mark_chunk"))
 
     tables = folded.groupBy("schema_name", "table_name", "chunk").applyInPandas(
         _chunk_table(size), TABLE_SCHEMA)

@@ -154,8 +154,9 @@ def brute_pages(seqs, mark, size):
 def test_watch_pages_drop_copies_split_by_a_page_end(spark):
     seqs = [1, 2, 2, 3, 4, 4, 4, 5, 6, 7, 7, 8, 9, 10, 11, 11, 12]
     c = cursors(spark, [("w", "", "", "idle"), ("m", key(4), "", "idle"), ("d", "", "", "dlq")])
-    for width in (3, 1000):
-        got = watch.watch_pages(changes(spark, seqs), c, "*", 3, chunk_width=width).collect()
+    for width, per_chunk, heavy in ((3, 200_000, None), (1000, 200_000, None), (1000, 2, 3)):
+        got = watch.watch_pages(changes(spark, seqs), c, "*", 3, chunk_width=width,
+                                keys_per_chunk=per_chunk, heavy_keys=heavy).collect()
         for w, mark in (("w", ""), ("m", key(4))):
             mine = sorted((r["page"], r["change_seq"]) for r in got if r["watcher_id"] == w)
             assert mine == sorted(brute_pages(seqs, mark, 3))
