@@ -369,11 +369,11 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
     ``change_seq`` (``chunk_width`` wide, or by default about one per
     ``keys_per_chunk`` keys and at most ``TARGET_CHUNKS`` per table; a chunk
     holding more than ``heavy_keys`` keys is cut again into slices of its
-    own range). Each chunk's paging is summarised
-    once per table as a function of the fill it starts with; a watcher walks
-    those small summaries to learn the fill and page it enters each chunk
-    with, and each (watcher, chunk) is then paged in its own group. No task
-    holds a watcher's whole key sequence."""
+    own range). Each chunk's paging is summarised once per table as a
+    function of the fill it starts with; a watcher walks those small
+    summaries to learn the fill and page it enters each chunk with, and each
+    (watcher, chunk) is then paged in its own group. No task holds a
+    watcher's whole key sequence."""
     check_limits(0, max_events)
     size = int(max_events)
     ship_with_tasks()
@@ -392,7 +392,9 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
     coarse = keys.join(widths, tables_key, "inner").withColumn(
         "_b", F.floor((F.col("change_seq") - F.col("_lo")) / F.col("_w")).cast("long"))
     # A coarse chunk holding a burst of keys is cut again into slices of its
-    # own range; chunk ids stay ordered by key: coarse * (slices + 1) + slice.
+    # own range. Chunk ids stay ordered by key: each coarse chunk owns a block
+    # of MAX_SLICES + 2 ids, one per slice plus one below and one above them
+    # for marks that fall outside the slices' keys.
     stats = (coarse.groupBy(*tables_key, "_b")
              .agg(F.count(F.lit(1)).alias("_c"), F.min("change_seq").alias("_vmin"),
                   F.max("change_seq").alias("_vmax"))
