@@ -126,3 +126,14 @@ SELECT id, destination, CASE WHEN status = 'sent' THEN 'forwarded' ELSE 'dead_le
        AS outcome, attempts, CASE WHEN status <> 'sent' THEN status END AS error
 FROM s
 """
+
+
+def ticket_triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets routed as their embeddings are filled, read from the change
+    stream; decisions, hand-offs and ticket versions are written per
+    micro-batch."""
+    root = new_work_dir(spark, "ticket_triage_stream")
+    return feeds.ticket_triage_stream(stream_table(spark, data_dir, "row_changes"),
+                                      read_table(spark, data_dir, "support_tickets"),
+                                      os.path.join(root, "work"),
+                                      os.path.join(root, "checkpoint"), STAMP_AT, WALL_TIMEOUT_S)

@@ -171,3 +171,11 @@ def test_triage_stream_routes_each_trigger(spark):
     assert [(r["ticket_id"], r["routing"]) for r in out.collect()] == [("new", "urgent")]
     msgs = spark.read.parquet(os.path.join(root, "work", "messages")).collect()
     assert [m["channel"] for m in msgs] == ["agent:triage:urgent"]
+
+
+def test_triage_stream_equals_batch_triage(spark, sf001):
+    from ebbflow.plans import retrieval, streams
+
+    live = {r["ticket_id"]: r["routing"] for r in streams.ticket_triage_stream(spark, sf001).collect()}
+    batch = {r["ticket_id"]: r["routing"] for r in retrieval.ticket_triage(spark, sf001).collect()}
+    assert live and live == batch
