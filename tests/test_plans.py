@@ -62,3 +62,15 @@ def test_replaying_a_log_twice_adds_nothing(spark, sf001):
     ch = read_table(spark, sf001, "row_changes")
     assert rows(change_ops.replay_to_snapshot(ch)) == rows(
         change_ops.replay_to_snapshot(ch.unionByName(ch)))
+
+
+def test_no_job_pairs_every_row_with_every_row(spark, sf001):
+    from ebbflow.plans import outbox, retrieval
+
+    jobs = [watch.bounded_watch, watch.cursor_lag, watch.cursor_high_water,
+            channels.tenant_leakage_audit, channels.tenant_fanout, channels.bounded_subscribe,
+            outbox.latency_asof, outbox.match_deliveries, retrieval.cosine_top_k]
+    for job in jobs:
+        plan = plan_of(job(spark, sf001))
+        assert "CartesianProduct" not in plan, job.__name__
+        assert "BroadcastNestedLoopJoin" not in plan, job.__name__
