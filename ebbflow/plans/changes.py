@@ -120,6 +120,29 @@ def filter_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.filter_transitions(read_table(spark, data_dir, "row_changes"), TRANSITION_COLUMN)
 
 
+_NUMBER_KINDS = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+
+CHANGED_VALUES_SQL = f"""
+WITH u AS (
+  SELECT change_seq, table_name, row_key, new_row, old_row,
+         {sql_kind('new_row', TRANSITION_COLUMN)} AS nk, {sql_kind('old_row', TRANSITION_COLUMN)} AS ok
+  FROM row_changes
+  WHERE event_type = 'UPDATE' AND {sql_has_keys('new_row')} AND {sql_has_keys('old_row')})
+SELECT change_seq, table_name, row_key,
+       CAST(json_extract(old_row, '$."{TRANSITION_COLUMN}"') AS VARCHAR) AS old_value,
+       CAST(json_extract(new_row, '$."{TRANSITION_COLUMN}"') AS VARCHAR) AS new_value
+FROM u
+WHERE nk IS NOT NULL AND ok IS NOT NULL AND NOT (
+  CASE WHEN nk IN {_NUMBER_KINDS} AND ok IN {_NUMBER_KINDS}
+         THEN json_extract(new_row, '$."{TRANSITION_COLUMN}"')::DOUBLE
+              = json_extract(old_row, '$."{TRANSITION_COLUMN}"')::DOUBLE
+       WHEN nk <> ok THEN false
+       WHEN nk = 'NULL' THEN true
+       ELSE CAST(json_extract(new_row, '$."{TRANSITION_COLUMN}"') AS VARCHAR)
+            = CAST(json_extract(old_row, '$."{TRANSITION_COLUMN}"') AS VARCHAR) END)
+"""
+
+
 def replica_identity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old images narrowed to the declared primary key (identity ``default``)."""
     return ops.replica_identity_view(read_table(spark, data_dir, "row_changes"),
