@@ -149,6 +149,21 @@ def replica_identity_view(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_table(spark, data_dir, "table_columns"), "default")
 
 
+KEY_ONLY_OLD_IMAGES_SQL = f"""
+WITH pk AS (SELECT DISTINCT schema_name, table_name, column_name FROM table_columns
+            WHERE is_primary_key),
+r AS (SELECT row_number() OVER () AS rid, * FROM row_changes),
+kv AS (SELECT r.rid, pk.column_name AS k,
+              json_extract(r.old_row, '$."' || pk.column_name || '"') AS v
+       FROM r JOIN pk USING (schema_name, table_name)
+       WHERE {sql_has_keys('r.old_row')}
+         AND json_type(r.old_row, '$."' || pk.column_name || '"') IS NOT NULL),
+o AS (SELECT rid, CAST(json_group_object(k, v) AS VARCHAR) AS old FROM kv GROUP BY rid)
+SELECT r.change_seq, r.event_type, r.table_name, r.new_row, o.old
+FROM r LEFT JOIN o USING (rid)
+"""
+
+
 def describe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared columns of every captured table with image key counts."""
     return ops.describe_changes(read_table(spark, data_dir, "table_columns"),
