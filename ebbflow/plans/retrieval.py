@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions.vectors import DIM
 from ebbflow.operators import retrieval as ops
 from ebbflow.operators.changes import replay_to_snapshot
+from ebbflow.plans.changes import CURRENT_ROWS_FROM_LOG_SQL
 from ebbflow.plans.common import STAMP_AT, sql_ts
 from ebbflow.session import new_work_dir
 from ebbflow.sources.tables import read_table
@@ -182,6 +183,22 @@ def corpus_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.corpus_union(stored, _replayed_tickets(spark, data_dir))
 
 
+MERGED_CORPUS_SQL = f"""
+WITH snap AS ({CURRENT_ROWS_FROM_LOG_SQL}),
+replayed AS (
+  SELECT json_extract_string(row_image, '$.id') AS id,
+         json_extract_string(row_image, '$.customer_id') AS customer_id,
+         json_extract_string(row_image, '$.subject') AS subject,
+         json_extract_string(row_image, '$.body') AS body,
+         json_extract_string(row_image, '$.status') AS status,
+         json_extract_string(row_image, '$.routing') AS routing
+  FROM snap WHERE schema_name = '{TICKETS_SCHEMA}' AND table_name = '{TICKETS_TABLE}'),
+stored AS (SELECT id, customer_id, subject, body, status, routing FROM support_tickets
+           WHERE id NOT IN (SELECT id FROM replayed WHERE id IS NOT NULL))
+SELECT * FROM replayed UNION ALL SELECT * FROM stored
+"""
+
+
 def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the routing corpus: merge stored and replayed tickets, keep the
     resolved, labelled ones, embed them, check vector lengths and store."""
