@@ -117,24 +117,36 @@ def gain(toxic: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.where(toxic > expected, toxic * np.log(toxic / expected) - toxic + expected, 0)
 
 
-def learn_terms(texts: list[Counter], toxic: np.ndarray, least_gain: float = 10.0,
+def counted_words(texts: list[str | None]) -> tuple[list[str], list[np.ndarray]]:
+    """All distinct words, and per text two rows: word numbers and their counts."""
+    numbers: dict[bytes, int] = {}
+    counted = []
+    for text in texts:
+        counts = Counter(words_of(text))
+        rows = [[numbers.setdefault(w, len(numbers)) for w in counts], list(counts.values())]
+        counted.append(np.array(rows, dtype=np.int32).reshape(2, -1))
+    return [w.decode("utf-8", "replace") for w in numbers], counted
+
+
+def learn_terms(words: list[str], texts: list[np.ndarray], toxic: np.ndarray, least_gain: float = 10.0,
                 most: int = 200) -> dict[str, float]:
     """{word beginning of 4 to 12 letters: weight} for those that mark toxic texts.
 
-    ``texts`` holds each text's words and their counts. Terms are taken one by
+    ``words`` and ``texts`` come from ``counted_words``. Terms are taken one by
     one by ``gain``; each one halves the say of the texts it stands in, so that
     copies of one toxic text do not bring in their other words. Of beginnings
     that tell the same the longest is taken, and none that extends or shortens
     another. A weight is the log of how much more often the term stands in toxic
     texts than in clean ones; a text counts a term three times at most.
     """
-    def begin_counts(text: Counter) -> Counter[str]:
+    def begin_counts(text: np.ndarray) -> Counter[str]:
         counts: Counter[str] = Counter()
-        for word, times in text.items():
-            if word not in cuts:
-                cuts[word] = [c for n in range(4, min(len(word), 12) + 1) if not word.isdigit()
-                              and (begins is None or word[:n] in begins) and (c := word[:n])]
-            for cut in cuts[word]:
+        for number, times in text.T.tolist():
+            if number not in cuts:
+                word = words[number]
+                cuts[number] = [c for n in range(4, min(len(word), 12) + 1) if not word.isdigit()
+                                and (begins is None or word[:n] in begins) and (c := word[:n])]
+            for cut in cuts[number]:
                 counts[cut] += times
         return counts
 
@@ -144,7 +156,7 @@ def learn_terms(texts: list[Counter], toxic: np.ndarray, least_gain: float = 10.
         return np.array(found, dtype=np.int64).reshape(-1, 3)
 
     begins: dict[str, int] | None = None
-    cuts: dict[str, list[str]] = {}
+    cuts: dict[int, list[str]] = {}
     texts_with: Counter[str] = Counter()
     for row in np.flatnonzero(toxic):
         texts_with.update(begin_counts(texts[row]).keys())
@@ -204,20 +216,17 @@ def learn_lexicon(texts: list[str | None], toxic: list[int]) -> Lexicon:
     A misspelled form has the weight that its own counts give, or half the
     term's where no text holds it. Without toxic texts nothing is toxic."""
     marks = np.array(toxic, dtype=np.int64)
-    words = [Counter(b.decode("utf-8", "replace") for b in words_of(t)) for t in texts]
-    terms = learn_terms(words, marks)
+    words, counted = counted_words(texts)
+    terms = learn_terms(words, counted, marks)
     automaton = TermAutomaton(terms)
-    known: dict[str, tuple[str, int] | None] = {}
+    form_of = {n: form for n, word in enumerate(words) if (form := automaton.find(word))}
     found: list[Counter] = []
     counts = {(t, 1): [0, 0] for t in terms}
-    for counted, y in zip(words, marks):
-        for word in counted:
-            if word not in known:
-                known[word] = automaton.find(word)
+    for text, y in zip(counted, marks):
         forms: Counter = Counter()
-        for word, times in counted.items():
-            if form := known[word]:
-                forms[form] += times
+        for number, times in text.T.tolist():
+            if number in form_of:
+                forms[form_of[number]] += times
         for form, times in forms.items():
             if form[1]:
                 counts[form][int(y > 0)] += min(times, 3)
@@ -228,8 +237,8 @@ def learn_lexicon(texts: list[str | None], toxic: list[int]) -> Lexicon:
         weight = np.log((yes + 0.5) / (share * (no + 0.5))) if yes + no else terms[form[0]] / 2
         if weight >= 1.5:
             weights[form] = float(weight)
-    evidence = np.array([sum(weights.get(f, 0) * n for f, n in forms.items()) for forms in found])
-    lengths = np.array([sum(w.values()) for w in words])
+    evidence = np.array([sum(weights.get(f, 0) * n for f, n in forms.items()) for forms in found], dtype=float)
+    lengths = np.array([text[1].sum() for text in counted], dtype=float)
     return Lexicon(weights, fit_curve(evidence_features(evidence, lengths), marks > 0))
 
 
