@@ -9,6 +9,7 @@ tells the JSON type of a value without coercing it.
 
 from __future__ import annotations
 
+import json
 import re
 
 import pandas as pd
@@ -33,8 +34,15 @@ def has_keys(text: Column | str) -> Column:
 
 
 def is_object(text: Column | str) -> Column:
-    """True when the text is a JSON object, empty or not. Never null."""
-    return F.json_object_keys(col_of(text)).isNotNull()
+    """True when the text is one whole JSON object, empty or not, with nothing
+    after it. A key may occur twice. Never null.
+
+    JSON functions stop reading where the first value ends, so the text is read
+    as a member of another object, whose closing part must be found too."""
+    t = col_of(text)
+    enclosed = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit(',"end":0}')))
+    return F.coalesce(F.json_object_keys(t).isNotNull()
+                      & (enclosed == F.array(F.lit("v"), F.lit("end"))), F.lit(False))
 
 
 def present_image(text: Column | str) -> Column:
@@ -174,14 +182,38 @@ def _unescape_pairs(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else _SURROGATE_PAIR.sub(_join_pair, t))
 
 
+#: Marks a number's own characters while a value is written back as text.
+_NUMBER_MARK = "\ue000"
+_MARKED_NUMBER = re.compile(f'"{_NUMBER_MARK}([^"]*)"')
+
+
+def _with_own_numbers(text: str | None, key: str) -> str | None:
+    """Compact text of the value under ``key``, every number as it was written."""
+    def as_written(number: str) -> str:
+        return _NUMBER_MARK + number
+
+    if text is None:
+        return None
+    value = json.loads(text, parse_float=as_written, parse_int=as_written)[key]
+    return _MARKED_NUMBER.sub(r"\1", json.dumps(value, ensure_ascii=False, separators=(",", ":")))
+
+
 def compact_value_text(text: Column, key: str) -> Column:
     """Compact JSON text of the value under ``key``: numbers written as in the
-    image (``1.0`` stays ``1.0``), objects with their key order, characters
+    image (``1.50`` stays ``1.50``), objects with their key order, characters
     outside the basic plane written as themselves; null when the key is
-    missing. Only texts holding an escaped surrogate pair go through Python."""
+    missing. Only texts holding an escaped surrogate pair, and values with
+    decimals or exponents, go through Python."""
     ship_with_tasks()
     value = value_at(text, key)
     raw = F.get_json_object(text, f"$['{key}']")
     kind = json_kind(value)
     raw = F.when(raw.rlike(r"\\u[dD][89abAB]"), _unescape_pairs(raw)).otherwise(raw)
-    return F.when(kind.isin("number", "object", "array"), raw).otherwise(F.to_json(value))
+
+    @pandas_udf(StringType())
+    def own_numbers(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: _with_own_numbers(t, key))
+
+    nested = kind.isin("number", "object", "array")
+    exact = own_numbers(F.when(nested & raw.rlike("[0-9][.eE]") & is_object(text), text))
+    return F.when(nested, F.coalesce(exact, raw)).otherwise(F.to_json(value))

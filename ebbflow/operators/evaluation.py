@@ -53,6 +53,13 @@ def score_routings(trials: DataFrame) -> DataFrame:
                          "expected_routing", correct.alias("correct"))
 
 
+def scored_trials(trials: DataFrame) -> DataFrame:
+    """Trial outcomes for metrics, where an action without an answer text
+    counts as the default routing."""
+    return score_routings(trials.withColumn(
+        "response_text", F.coalesce("response_text", F.lit(""))))
+
+
 def _rate_cols(k: Column, n: Column, prefix: str) -> list[Column]:
     return [rate(k, n).alias(f"{prefix}_rate"), wilson_low(k, n).alias(f"{prefix}_low"),
             wilson_high(k, n).alias(f"{prefix}_high")]
@@ -61,7 +68,7 @@ def _rate_cols(k: Column, n: Column, prefix: str) -> list[Column]:
 def outcome_metrics(trials: DataFrame) -> DataFrame:
     """Per experiment and arm: nearest-rank p50 and p95 of observed
     latencies, and missed, spurious and correct rates with Wilson bounds."""
-    scored = score_routings(trials)
+    scored = scored_trials(trials)
     keys = ["experiment_id", "arm"]
     counts = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -122,7 +129,7 @@ def run_report(trials: DataFrame, checks: tuple[Check, ...] = DEFAULT_CHECKS) ->
 
 def routing_breakdown(trials: DataFrame) -> DataFrame:
     """Per experiment, arm and expected label: where the routings went."""
-    scored = score_routings(trials)
+    scored = scored_trials(trials)
     keys = ["experiment_id", "arm", "expected_routing"]
     counts = scored.groupBy(*keys, "chosen").agg(F.count(F.lit(1)).alias("trials"))
     w = Window.partitionBy(*keys)
@@ -152,7 +159,7 @@ def mcnemar_exact(a_only: Column, b_only: Column) -> Column:
 def paired_comparison(trials: DataFrame) -> DataFrame:
     """Per experiment: pairs of the same fixture in arms a and b, their 2x2
     correctness counts, rate difference and exact McNemar p-value."""
-    scored = score_routings(trials).select("experiment_id", "arm", "fixture_id", "correct")
+    scored = scored_trials(trials).select("experiment_id", "arm", "fixture_id", "correct")
     a = scored.where(F.col("arm") == "a").select("experiment_id", "fixture_id",
                                                   F.col("correct").alias("ca"))
     b = scored.where(F.col("arm") == "b").select("experiment_id", "fixture_id",
@@ -219,31 +226,30 @@ def timeout_budget(calls: DataFrame) -> DataFrame:
                       .cast("bigint").alias("budget_ms"))
 
 
-def drain_reconcile(observed: DataFrame, expected: DataFrame, min_rate: float = 0.95,
+def drain_reconcile(scenarios: DataFrame, outcomes: DataFrame, min_rate: float = 0.95,
                     advisory_low: float = 0.92) -> DataFrame:
-    """Per drain scenario: correct when its forwarded, dead-lettered and
-    failed counts equal the expected ones and its close reason is allowed;
-    with the share of correct scenarios, its Wilson interval, and the gate
-    (rate at least ``min_rate``; the lower bound check is advisory)."""
-    cols = ["forwarded", "dead_lettered", "failed"]
-    o = observed.select("scenario_id", *[F.col(c).alias(f"o_{c}") for c in cols],
-                        F.col("closed_reason").alias("o_reason"))
-    e = expected.select("scenario_id", *[F.col(c).alias(f"e_{c}") for c in cols],
-                        "closed_reason_one_of")
-    j = e.join(o, "scenario_id", "left")
-    match = F.lit(True)
-    for c in cols:
-        match = match & (F.col(f"o_{c}") == F.col(f"e_{c}"))
-    match = match & F.array_contains("closed_reason_one_of", F.col("o_reason"))
-    j = j.withColumn("correct", F.coalesce(match, F.lit(False)))
-    k, n = F.col("k"), F.col("n")
-    totals = j.agg(F.count_if("correct").alias("k"), F.count(F.lit(1)).alias("n")).select(
-        F.lit(1).alias("_one"), rate(k, n).alias("rate"), wilson_low(k, n).alias("ci_low"),
-        wilson_high(k, n).alias("ci_high"),
-        F.coalesce(rate(k, n) >= min_rate, F.lit(False)).alias("pass"),
-        F.coalesce(wilson_low(k, n) >= advisory_low, F.lit(False)).alias("advisory_low_ok"))
-    # The totals are a single row.
-    out = j.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one", "inner").drop("_one")
-    return out.select("scenario_id", *[f"e_{c}" for c in cols], *[f"o_{c}" for c in cols],
-                      "o_reason", "correct", "rate", "ci_low", "ci_high", "pass",
-                      "advisory_low_ok")
+    """Judges every drain scenario by the outcomes that were logged for it.
+
+    A drained row counts once, by its latest outcome. A scenario is correct when
+    its forwarded, dead-lettered and failed counts are the expected ones and its
+    close reason is an allowed one. Each run's share of correct scenarios, the
+    lower end of its Wilson interval and the gate stand on all of its rows; the
+    check of the lower end is advisory."""
+    last = outcomes.groupBy("scenario_id", "source_id").agg(
+        F.max_by("outcome", "outcome_id").alias("outcome"))
+    kinds = ("forwarded", "dead_lettered", "failed")
+    counts = last.groupBy("scenario_id").agg(
+        *[F.count_if(F.col("outcome") == kind).alias(kind) for kind in kinds])
+    joined = scenarios.join(counts, "scenario_id", "left").fillna(0, list(kinds))
+    right = F.array_contains("expected_reasons", F.col("closed_reason"))
+    for kind in kinds:
+        right = right & (F.col(kind) == F.col(f"expected_{kind}"))
+    judged = joined.withColumn("correct", F.coalesce(right, F.lit(False)))
+    k, n = F.col("_k"), F.col("_n")
+    runs = judged.groupBy("run_id").agg(
+        F.count_if("correct").alias("_k"), F.count(F.lit(1)).alias("_n")).select(
+        F.col("run_id").alias("_run"), rate(k, n).alias("run_rate"), wilson_low(k, n).alias("run_ci_low"))
+    return judged.join(runs, F.col("run_id").eqNullSafe(F.col("_run"))).select(
+        "scenario_id", "run_id", *kinds, "correct", "run_rate", "run_ci_low",
+        (F.col("run_rate") >= min_rate).alias("run_pass"),
+        (F.col("run_ci_low") >= advisory_low).alias("ci_ok"))

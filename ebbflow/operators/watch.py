@@ -430,12 +430,11 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
     tables = folded.groupBy("schema_name", "table_name", "chunk").applyInPandas(
         _chunk_table(size), TABLE_SCHEMA)
 
-    first = (live.join(folded, ["schema_name", "table_name"], "left")
-             .where(F.col("chunk").isNull() | ((F.col("chunk") == F.col("mark_chunk"))
-                                               & (change_key() > mark)))
-             .select("watcher_id", F.col("mark_chunk").alias("chunk"),
-                     F.when(F.col("chunk").isNotNull(), F.col("change_seq")).alias("change_seq"),
-                     "copies", F.lit(0).cast("long").alias("fill_in"),
+    first = (live.withColumnRenamed("mark_chunk", "chunk")
+             .join(folded, ["schema_name", "table_name", "chunk"])
+             .where(change_key() > mark)
+             .select("watcher_id", "chunk", "change_seq", "copies",
+                     F.lit(0).cast("long").alias("fill_in"),
                      F.lit(0).cast("long").alias("page_in")))
     first = first.unionByName(live.select(
         "watcher_id", F.col("mark_chunk").alias("chunk"),

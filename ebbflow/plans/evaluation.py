@@ -31,6 +31,13 @@ SELECT trial_id, experiment_id, arm, fixture_id, observed, latency_ms, action_ta
        expected_routing, correct FROM ({_SCORED_SQL})
 """
 
+# For metrics, an action without an answer text counts as the default routing.
+_JUDGED_SQL = f"""
+SELECT *, CASE WHEN action_taken THEN {sql_label()} END AS chosen,
+       coalesce(observed AND action_taken AND {sql_label()} = expected_routing, false) AS correct
+FROM triage_trials
+"""
+
 
 def outcome_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment and arm: latency percentiles and rates."""
@@ -38,7 +45,7 @@ def outcome_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _METRICS_SQL = f"""
-WITH s AS ({_SCORED_SQL}),
+WITH s AS ({_JUDGED_SQL}),
 l AS (SELECT experiment_id, arm, latency_ms,
              row_number() OVER (PARTITION BY experiment_id, arm ORDER BY latency_ms) AS rk,
              count(*) OVER (PARTITION BY experiment_id, arm) AS m
@@ -128,7 +135,7 @@ def routing_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTING_CONFUSION_SQL = f"""
-WITH s AS ({_SCORED_SQL}),
+WITH s AS ({_JUDGED_SQL}),
 g AS (SELECT experiment_id, arm, expected_routing, chosen, count(*) AS trials FROM s GROUP BY ALL)
 SELECT *, trials / sum(trials) OVER (PARTITION BY experiment_id, arm, expected_routing) AS share FROM g
 """
@@ -140,7 +147,7 @@ def paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARM_PAIRS_SQL = f"""
-WITH s AS ({_SCORED_SQL}),
+WITH s AS ({_JUDGED_SQL}),
 p AS (SELECT a.experiment_id, a.correct AS ca, b.correct AS cb
       FROM s a JOIN s b ON a.experiment_id = b.experiment_id AND a.fixture_id = b.fixture_id
       WHERE a.arm = 'a' AND b.arm = 'b'),

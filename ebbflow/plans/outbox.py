@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.functions.times import utc_date
-from ebbflow.operators import delivery, outbox as ops
+from ebbflow.operators import delivery, evaluation, outbox as ops
 from ebbflow.plans.common import (
     STAMP_AT,
     WINDOW_START,
@@ -315,48 +315,31 @@ FROM g
 
 
 
-RECONCILE_CAP = 5
-
-
 def drain_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check one drain pass per day of owed outbox rows: the counts the
-    sending machinery produced against those the stand-in sender's rules
-    predict, and the close reason against the number of owed rows; then the
-    share of correct passes and the gate."""
-    from pyspark.sql.window import Window
-
-    from ebbflow.operators.evaluation import drain_reconcile as reconcile
-    from ebbflow.operators.outbox import with_validity
-
-    owed = ops.outbox_pending(_outbox(spark, data_dir), _dead(spark, data_dir)).withColumn(
-        "scenario_id", utc_date("inserted_at").cast("string"))
-    w = Window.partitionBy("scenario_id").orderBy("inserted_at", "id")
-    ranked = owed.withColumn("_rn", F.row_number().over(w))
-    batch = ranked.where(F.col("_rn") <= RECONCILE_CAP).drop("_rn")
-    sender = ops.TestSender(DEAD_DESTINATIONS, FLAKY_DESTINATIONS)
-    out = new_work_dir(spark, "drain_reconcile")
-    statuses = ops.deliver_with_retry(batch, sender)
-    ops.settle(statuses, True).join(batch.select("id", "scenario_id"), "id").write.mode(
-        "overwrite").parquet(out)
-    outcomes = spark.read.parquet(out)
-    observed = outcomes.groupBy("scenario_id").agg(
-        F.count_if(F.col("outcome") == "forwarded").alias("forwarded"),
-        F.count_if(F.col("outcome") == "dead_lettered").alias("dead_lettered"),
-        F.count_if(F.col("outcome") == "failed").alias("failed"),
-        F.count(F.lit(1)).alias("taken")).withColumn(
-        "closed_reason", F.when(F.col("taken") == RECONCILE_CAP, F.lit("max_events"))
-        .otherwise(F.lit("timeout")))
-    predicted = with_validity(batch).withColumn(
-        "ok", F.col("_valid") & ~F.col("destination").isin(sorted(DEAD_DESTINATIONS)))
-    available = owed.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("owed"))
-    expected = (predicted.groupBy("scenario_id").agg(
-        F.count_if("ok").alias("forwarded"), F.count_if(~F.col("ok")).alias("dead_lettered"))
-        .withColumn("failed", F.lit(0).cast("bigint"))
-        .join(available, "scenario_id")
-        .withColumn("closed_reason_one_of", F.when(
-            F.col("owed") >= RECONCILE_CAP, F.array(F.lit("max_events")))
-            .otherwise(F.array(F.lit("timeout")))))
-    return reconcile(observed, expected)
+    """Every evaluated drain scenario, judged by its logged outcomes."""
+    return evaluation.drain_reconcile(read_table(spark, data_dir, "drain_scenarios"),
+                                      read_table(spark, data_dir, "drain_outcomes"))
+
+
+JUDGED_DRAIN_SCENARIOS_SQL = f"""
+WITH last AS (SELECT scenario_id, source_id, arg_max(outcome, outcome_id) AS outcome
+              FROM drain_outcomes GROUP BY ALL),
+c AS (SELECT s.scenario_id, s.run_id, s.closed_reason, s.expected_reasons,
+             s.expected_forwarded, s.expected_dead_lettered, s.expected_failed,
+             count(*) FILTER (WHERE l.outcome = 'forwarded') AS forwarded,
+             count(*) FILTER (WHERE l.outcome = 'dead_lettered') AS dead_lettered,
+             count(*) FILTER (WHERE l.outcome = 'failed') AS failed
+      FROM drain_scenarios s LEFT JOIN last l USING (scenario_id) GROUP BY ALL),
+j AS (SELECT *, coalesce(forwarded = expected_forwarded AND dead_lettered = expected_dead_lettered
+                         AND failed = expected_failed
+                         AND list_contains(expected_reasons, closed_reason), false) AS correct FROM c),
+r AS (SELECT run_id, count(*)::DOUBLE AS n, (count(*) FILTER (WHERE correct))::DOUBLE AS k
+      FROM j GROUP BY run_id),
+w AS (SELECT run_id, k / n AS run_rate, {sql_wilson("k", "n", "-")} AS run_ci_low FROM r)
+SELECT scenario_id, j.run_id, forwarded, dead_lettered, failed, correct, run_rate, run_ci_low,
+       run_rate >= 0.95 AS run_pass, run_ci_low >= 0.92 AS ci_ok
+FROM j JOIN w ON j.run_id IS NOT DISTINCT FROM w.run_id
+"""
 
 
 def outbox_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,18 +11,20 @@ RESOLVED_SCHEMA = "id string, subject string, body string, routing string"
 
 
 def corpus_load(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Load a ticket corpus.
+    """Load a ticket corpus from a folder of JSON files and its subfolders.
 
-    ``labelled``: JSON objects, one per line, each an ``id``, the ticket text
-    (nested under ``ticket`` or flat) and its ``expected_routing``; returns
-    ``id, subject, body, expected_routing`` with the nested text preferred.
-    ``resolved``: files each holding a JSON array of ``id, subject, body,
-    routing`` objects."""
+    ``labelled``: files each holding one object, laid out over any number of
+    lines, with an ``id``, the ticket text (nested under ``ticket`` or flat) and
+    its ``expected_routing``; returns ``id, subject, body, expected_routing``
+    with the nested text preferred. ``resolved``: files each holding an array of
+    ``id, subject, body, routing`` objects. Files that are cut off or not JSON
+    are left out, as are objects without an id."""
+    reader = (spark.read.option("multiLine", "true").option("mode", "DROPMALFORMED")
+              .option("recursiveFileLookup", "true"))
     if kind == "labelled":
-        raw = spark.read.schema(LABELLED_SCHEMA).json(path)
-        return raw.select(
+        return reader.schema(LABELLED_SCHEMA).json(path).where("id IS NOT NULL").select(
             "id", F.coalesce(F.col("ticket.subject"), F.col("subject")).alias("subject"),
             F.coalesce(F.col("ticket.body"), F.col("body")).alias("body"), "expected_routing")
     if kind == "resolved":
-        return spark.read.schema(RESOLVED_SCHEMA).option("multiLine", "true").json(path)
+        return reader.schema(RESOLVED_SCHEMA).json(path).where("id IS NOT NULL")
     raise ValueError(f"unknown corpus kind: {kind}")

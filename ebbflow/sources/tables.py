@@ -53,6 +53,17 @@ SCHEMAS: dict[str, str] = {
         "wall_ms double, insert_offsets_ms array<double>, delivered_n int, "
         "closed_reason string, events_returned int, http_status int, error_message string"
     ),
+    "drain_scenarios": (
+        "scenario_id bigint, run_id string, fixture_id string, max_events int, "
+        "dead_letter_on boolean, closed_reason string, expected_forwarded int, "
+        "expected_dead_lettered int, expected_failed int, expected_reasons array<string>, "
+        "started_at timestamp"
+    ),
+    "drain_outcomes": (
+        "outcome_id bigint, scenario_id bigint, source_id string, destination string, "
+        "outcome string, attempts int, error string, settled_at timestamp"
+    ),
+    "ticket_files": "path string, content string",
     "table_columns": (
         "schema_name string, table_name string, column_name string, ordinal int, "
         "data_type string, is_nullable boolean, is_generated boolean, "

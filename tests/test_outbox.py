@@ -127,9 +127,18 @@ def test_publish_stores_long_channel_names(spark):
     assert stored == [("a", 255), ("b", 200), ("c", 5)]
 
 
-def test_drain_reconcile_agrees_with_predicted_end_states(spark, sf001):
-    from ebbflow.plans import outbox as jobs
-
-    rows = jobs.drain_reconcile(spark, sf001).collect()
-    assert rows and all(r["correct"] for r in rows)
-    assert rows[0]["rate"] == 1.0 and rows[0]["pass"]
+def test_drain_reconcile_counts_latest_outcomes(spark):
+    from ebbflow.operators.evaluation import drain_reconcile
+
+    scenarios = spark.createDataFrame(
+        [(1, "r", "timeout", 1, 1, 0, ["timeout"]), (2, "r", None, 0, 0, 0, ["timeout"]),
+         (3, "s", "max_events", 0, 0, 0, ["max_events", "timeout"])],
+        "scenario_id long, run_id string, closed_reason string, expected_forwarded int, "
+        "expected_dead_lettered int, expected_failed int, expected_reasons array<string>")
+    outcomes = spark.createDataFrame(
+        [(1, 1, "a", "failed"), (2, 1, "a", "forwarded"), (3, 1, "b", "dead_lettered"), (4, 9, "a", "failed")],
+        "outcome_id long, scenario_id long, source_id string, outcome string")
+    rows = {r["scenario_id"]: r for r in drain_reconcile(scenarios, outcomes).collect()}
+    assert [(rows[i]["forwarded"], rows[i]["dead_lettered"], rows[i]["failed"], rows[i]["correct"])
+            for i in (1, 2, 3)] == [(1, 1, 0, True), (0, 0, 0, False), (0, 0, 0, True)]
+    assert (rows[1]["run_rate"], rows[1]["run_pass"], rows[3]["run_pass"]) == (0.5, False, True)
