@@ -37,34 +37,49 @@ class SortedLines:
         self.order = np.argsort(placed, axis=0, kind="stable").T.copy()
         self.places = np.sort(placed, axis=0).T.copy()
         self.first_reach = max(float(placed.std(axis=0).mean()) / 8, 1e-12)
+        # Single-precision copies sort out candidates before exact distances are taken.
+        self.rough = vectors.astype(np.float32)
+        self.squares = np.square(self.rough).sum(axis=1)
+        self.some = vectors[::max(1, len(vectors) // 256)]
+
+    def closest(self, places: np.ndarray, query: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """The exact ``k`` nearest among the vectors at ``places``."""
+        if len(places) > k:
+            rough = self.squares[places] - 2 * (self.rough[places] @ query.astype(np.float32))
+            room = 1e-4 * float(self.squares[places].max() + np.square(query).sum())
+            places = places[rough <= np.partition(rough, k - 1)[k - 1] + room]
+        far = np.sqrt(np.square(self.vectors[places] - query).sum(axis=1))
+        order = np.lexsort((self.ids[places], far))[:k]
+        return [(float(far[i]), int(self.ids[places[i]])) for i in order]
 
     def nearest(self, own_id: int, query: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` nearest found: (distance, id), nearest first.
 
         A vector within the current reach is missed only if chance sets it far
-        away on over half of the lines. If fewer than ``k`` are near, the windows
-        grow until they hold the whole block.
+        away on over half of the lines. Windows start a little below the distance
+        of the nearest of a few vectors. If fewer than ``k`` are near, they grow
+        until they hold the whole block.
         """
         at = query @ self.lines
         low = np.array([np.searchsorted(p, x) for p, x in zip(self.places, at)])
-        high, reach = low.copy(), self.first_reach
-        hits = np.zeros(len(self.ids), dtype=np.int16)
+        known = float(np.sqrt(np.square(self.some - query).sum(axis=1).min()))
+        high, reach = low.copy(), max(self.first_reach, 0.8 * known)
+        hits = np.zeros(len(self.ids), dtype=np.int64)
         checked = self.ids == own_id
         best: list[tuple[float, int]] = []
         while True:
+            fallen = []
             for line in range(LINES):
                 places, order = self.places[line], self.order[line]
                 start, end = np.searchsorted(places, (at[line] - reach, at[line] + reach))
                 start, end = min(start, low[line]), max(end, high[line])
-                hits[order[start:low[line]]] += 1
-                hits[order[high[line]:end]] += 1
+                fallen += [order[start:low[line]], order[high[line]:end]]
                 low[line], high[line] = start, end
+            hits += np.bincount(np.concatenate(fallen), minlength=len(hits))
             new = np.flatnonzero((hits >= THRESHOLD * LINES) & ~checked)
             if len(new):
                 checked[new] = True
-                far = np.sqrt(np.square(self.vectors[new] - query).sum(axis=1))
-                near = np.lexsort((self.ids[new], far))[:k]
-                best = sorted(best + [(float(far[i]), int(self.ids[new[i]])) for i in near])[:k]
+                best = sorted(best + self.closest(new, query, k))[:k]
             if (len(best) == k and best[-1][0] <= reach) or (high - low).min() == len(self.ids):
                 return best
             reach *= GROWTH
