@@ -273,15 +273,15 @@ def replay_to_snapshot(changes: DataFrame) -> DataFrame:
 
 def suppress_echoes(changes: DataFrame, own_writes: DataFrame, window_ms: int = 3000) -> DataFrame:
     """Drop changes to rows this session wrote in the last ``window_ms``: a
-    change whose table and row key match an own write committed from the
-    write's time up to ``window_ms`` after it is the echo of that write.
+    change whose table and row key match an own write, received from the
+    write's time up to ``window_ms`` after it, is the echo of that write.
     ``own_writes`` carries ``schema_name``, ``table_name``, ``row_key`` and
     ``written_at``."""
     w = own_writes.select(F.col("schema_name").alias("_s"), F.col("table_name").alias("_t"),
                           F.col("row_key").alias("_k"), "written_at")
     cond = ((changes["schema_name"] == w["_s"]) & (changes["table_name"] == w["_t"])
             & (changes["row_key"] == w["_k"])
-            & (changes["commit_timestamp"] >= w["written_at"])
-            & (F.unix_micros(changes["commit_timestamp"])
+            & (changes["received_at"] >= w["written_at"])
+            & (F.unix_micros(changes["received_at"])
                <= F.unix_micros(w["written_at"]) + F.lit(int(window_ms) * 1000)))
     return changes.join(w, cond, "left_anti")

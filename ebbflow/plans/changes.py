@@ -254,18 +254,22 @@ FROM ranked WHERE rn = 1 AND event_type <> 'DELETE'
 
 
 def suppress_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes without the echoes of this service's own outbox inserts: a
-    ``public.queue`` change of an outbox row committed within three seconds
-    of the row's insert is dropped."""
-    own = read_table(spark, data_dir, "outbox").select(
-        F.lit("public").alias("schema_name"), F.lit("queue").alias("table_name"),
-        F.col("id").alias("row_key"), F.col("inserted_at").alias("written_at"))
+    """Changes as the session with the most writes should see them: without the
+    echoes of what it wrote itself in the three seconds before."""
+    writes = read_table(spark, data_dir, "session_writes")
+    busiest = (writes.where("session_id IS NOT NULL").groupBy("session_id")
+               .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "session_id").limit(1).select("session_id"))
+    own = writes.join(F.broadcast(busiest), "session_id", "left_semi")
     return ops.suppress_echoes(read_table(spark, data_dir, "row_changes"), own, 3000)
 
 
 CHANGES_WITHOUT_ECHOES_SQL = """
+WITH x AS (SELECT session_id FROM session_writes WHERE session_id IS NOT NULL
+           GROUP BY session_id ORDER BY count(*) DESC, session_id LIMIT 1),
+own AS (SELECT w.* FROM session_writes w JOIN x USING (session_id))
 SELECT r.* FROM row_changes r
-WHERE NOT EXISTS (SELECT 1 FROM outbox o WHERE r.schema_name = 'public' AND r.table_name = 'queue'
-                  AND r.row_key = o.id AND r.commit_timestamp >= o.inserted_at
-                  AND epoch_us(r.commit_timestamp) <= epoch_us(o.inserted_at) + 3000000)
+WHERE NOT EXISTS (SELECT 1 FROM own w WHERE r.schema_name = w.schema_name
+                  AND r.table_name = w.table_name AND r.row_key = w.row_key
+                  AND r.received_at >= w.written_at
+                  AND epoch_us(r.received_at) <= epoch_us(w.written_at) + 3000000)
 """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.functions.times import utc_date
 from ebbflow.operators import delivery, evaluation, outbox as ops
 from ebbflow.plans.common import (
     STAMP_AT,

@@ -63,6 +63,10 @@ SCHEMAS: dict[str, str] = {
         "outcome_id bigint, scenario_id bigint, source_id string, destination string, "
         "outcome string, attempts int, error string, settled_at timestamp"
     ),
+    "session_writes": (
+        "write_id bigint, session_id string, schema_name string, table_name string, "
+        "row_key string, written_at timestamp"
+    ),
     "ticket_files": "path string, content string",
     "table_columns": (
         "schema_name string, table_name string, column_name string, ordinal int, "

@@ -160,3 +160,15 @@ def test_describe_counts_keys_and_skips_broken_images(spark):
     got = {r["column_name"]: (r["new_present"], r["new_nonnull"], r["old_present"], r["ordinal"])
            for r in ops.describe_changes(cols, df).collect()}
     assert got == {"a": (2, 2, 1, 1), "b": (1, 0, 0, None), "z": (0, 0, 0, 2)}
+
+
+def test_echoes_of_own_writes_are_dropped(spark):
+    from ebbflow.operators.changes import suppress_echoes
+
+    changes = spark.createDataFrame(
+        [(n, "s", "t", key, f"2026-03-01 00:00:{at}") for n, key, at in
+         [(1, "a", "10"), (2, "a", "13"), (3, "a", "13.001"), (4, "a", "09.999"), (5, "b", "10"), (6, "a", "10")]],
+        "change_seq long, schema_name string, table_name string, row_key string, at string").selectExpr(
+        "change_seq", "schema_name", "table_name", "row_key", "CAST(at AS timestamp) AS received_at")
+    writes = changes.where("change_seq = 1").withColumnRenamed("received_at", "written_at")
+    assert sorted(r["change_seq"] for r in suppress_echoes(changes, writes).collect()) == [3, 4, 5]
