@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ebbflow.functions.json_values import (
     compact_value_text,
@@ -271,6 +272,40 @@ def replay_to_snapshot(changes: DataFrame) -> DataFrame:
                     "changes"))
 
 
+def row_history(changes: DataFrame) -> DataFrame:
+    """Every version of every captured row with the time it held: from its
+    commit until the row's next change, or still open. A DELETE ends a version
+    and starts none; late arrivals take their place by commit time.
+
+    A row's changes are ordered per UTC day, and one small record per row and
+    day carries the version count and the next day's first change across, so a
+    row that changes all the time is spread over its days."""
+    row = ["schema_name", "table_name", "row_key"]
+    starts = F.col("event_type") != "DELETE"
+    relevant = (changes
+                .where((F.col("event_type") == "DELETE")
+                       | (F.col("event_type").isin("INSERT", "UPDATE") & has_keys("new_row")))
+                .withColumn("_day", utc_date("commit_timestamp"))
+                .repartition(*row, "_day").dropDuplicates([*row, "_day", "change_seq"]))
+    in_day = Window.partitionBy(*row, "_day").orderBy("commit_timestamp", "change_seq")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = relevant.select(
+        *row, "_day", "event_type", "change_seq", "new_row", "commit_timestamp",
+        F.count_if(starts).over(so_far).alias("_n"),
+        F.lead("commit_timestamp").over(in_day).alias("_next"))
+    by_day = Window.partitionBy(*row).orderBy("_day")
+    days = (relevant.groupBy(*row, "_day")
+            .agg(F.count_if(starts).alias("_started"), F.min("commit_timestamp").alias("_first"))
+            .select(*row, "_day",
+                    F.sum("_started").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+                    .alias("_before"),
+                    F.lead("_first").over(by_day).alias("_later")))
+    return ordered.where(starts).join(days, [*row, "_day"]).select(
+        *row, (F.col("_n") + F.coalesce("_before", F.lit(0))).alias("version"), "change_seq",
+        F.col("new_row").alias("row_image"), F.col("commit_timestamp").alias("valid_from"),
+        F.coalesce("_next", "_later").alias("valid_to"))
+
+
 def suppress_echoes(changes: DataFrame, own_writes: DataFrame, window_ms: int = 3000) -> DataFrame:
     """Drop changes to rows this session wrote in the last ``window_ms``: a
     change whose table and row key match an own write, received from the

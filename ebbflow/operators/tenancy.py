@@ -7,13 +7,23 @@ skip the check. Ids are compared as exact text.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ebbflow.functions.json_values import as_string, effective_image, json_kind, value_at
 from ebbflow.functions.ordered import items_above
 from ebbflow.functions.times import utc_date
 from ebbflow.functions.topics import tenant_topic, topic_tenant
+from ebbflow.operators.changes import ChangePredicate
+from ebbflow.operators.watch import (
+    DEFAULT_MAX_EVENTS,
+    DEFAULT_TIMEOUT_MS,
+    check_limits,
+    in_window,
+)
 
 AUDIT_SCHEMA, AUDIT_TABLE = "public", "audit_events"
 
@@ -55,6 +65,37 @@ def tenant_visible_rows(changes: DataFrame, memberships: DataFrame, user_id: str
         "change_seq", "event_type", "row_key", "tenant_id", "commit_timestamp")
 
 
+def tenant_watch(changes: DataFrame, memberships: DataFrame, start: dt.datetime,
+                 timeout_ms: int = DEFAULT_TIMEOUT_MS, max_events: int = DEFAULT_MAX_EVENTS,
+                 predicate: ChangePredicate | None = None) -> DataFrame:
+    """For every member, the first N matching audit changes of the member's own
+    tenants in the window, with the close reason. Hidden changes take no place.
+
+    A member's first N lie among the first N of each of its tenants, so the log
+    is cut to N changes a tenant before it meets the members."""
+    check_limits(timeout_ms, max_events)
+    value = value_at(effective_image(), "tenant_id")
+    order = ["change_seq", "received_at"]
+
+    def first(rows: DataFrame, group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return rows.withColumn("_place", place).where(F.col("_place") <= int(max_events))
+
+    visible = (changes.where((F.col("schema_name") == AUDIT_SCHEMA)
+                             & (F.col("table_name") == AUDIT_TABLE)
+                             & in_window("received_at", start, timeout_ms))
+               .where((predicate or ChangePredicate()).column_expr())
+               .select("change_seq", "event_type", "row_key", "new_row", "old_row", "received_at",
+                       F.when(json_kind(value) == "string", as_string(value)).alias("tenant_id"))
+               .where("tenant_id IS NOT NULL"))
+    members = member_pairs(memberships).select("user_id", "tenant_id")
+    taken = first(first(visible, "tenant_id").join(members, "tenant_id"), "user_id")
+    full = F.max("_place").over(Window.partitionBy("user_id")) == int(max_events)
+    return taken.select("user_id", "change_seq", "event_type", "row_key", "new_row", "old_row",
+                        "received_at", F.when(full, F.lit("max_events"))
+                        .otherwise(F.lit("timeout")).alias("closed_reason"))
+
+
 def _authorize(requests: DataFrame, memberships: DataFrame, user_col: str) -> DataFrame:
     t = topic_tenant("channel")
     private = F.coalesce(F.col("private"), F.lit(False))

@@ -273,3 +273,24 @@ WHERE NOT EXISTS (SELECT 1 FROM own w WHERE r.schema_name = w.schema_name
                   AND r.received_at >= w.written_at
                   AND epoch_us(r.received_at) <= epoch_us(w.written_at) + 3000000)
 """
+
+
+def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every captured row, written as a table."""
+    out = new_work_dir(spark, "row_history")
+    ops.row_history(read_table(spark, data_dir, "row_changes")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+ROW_VERSIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM row_changes
+           WHERE event_type = 'DELETE'
+              OR (event_type IN ('INSERT', 'UPDATE') AND {sql_has_keys('new_row')})),
+o AS (SELECT *, count(*) FILTER (WHERE event_type <> 'DELETE') OVER w AS version,
+             lead(commit_timestamp) OVER w AS valid_to
+      FROM c WINDOW w AS (PARTITION BY schema_name, table_name, row_key
+                          ORDER BY commit_timestamp, change_seq))
+SELECT schema_name, table_name, row_key, version, change_seq, new_row AS row_image,
+       commit_timestamp AS valid_from, valid_to
+FROM o WHERE event_type <> 'DELETE'
+"""

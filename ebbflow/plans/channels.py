@@ -321,3 +321,24 @@ SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, tenant_id, count(*) A
        count(*) FILTER (WHERE NOT allowed) / count(*) AS denied_share
 FROM j GROUP BY ALL
 """
+
+
+def tenant_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's first 50 audit changes of its own tenants over the three
+    days from 10 March."""
+    return tenancy.tenant_watch(read_table(spark, data_dir, "row_changes"),
+                                read_table(spark, data_dir, "memberships"),
+                                WINDOW_START, CHANNEL_WINDOW_MS)
+
+
+MEMBERS_FIRST_CHANGES_SQL = f"""
+WITH v AS (SELECT *, {_sql_effective_tenant()} AS tenant_id FROM row_changes
+           WHERE schema_name = 'public' AND table_name = 'audit_events'
+             AND {sql_window('received_at', WINDOW_START, CHANNEL_WINDOW_MS)}),
+p AS (SELECT m.user_id, v.*, row_number() OVER (PARTITION BY m.user_id ORDER BY change_seq) AS n
+      FROM v JOIN (SELECT DISTINCT user_id, tenant_id FROM memberships) m USING (tenant_id))
+SELECT user_id, change_seq, event_type, row_key, new_row, old_row, received_at,
+       CASE WHEN max(n) OVER (PARTITION BY user_id) >= 50 THEN 'max_events' ELSE 'timeout' END
+       AS closed_reason
+FROM p WHERE user_id IS NOT NULL QUALIFY n <= 50
+"""
