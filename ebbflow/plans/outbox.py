@@ -166,8 +166,9 @@ def deliver_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "deliver_with_retry")
     rows = ops.outbox_pending(_outbox(spark, data_dir), _dead(spark, data_dir))
     sender = ops.TestSender(DEAD_DESTINATIONS, FLAKY_DESTINATIONS)
-    ops.deliver_with_retry(rows, sender).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    (ops.deliver_with_retry(rows, sender, sent_path=f"{out}/sent")
+     .write.parquet(f"{out}/statuses"))
+    return spark.read.parquet(f"{out}/statuses")
 
 
 DELIVERY_STATUSES_SQL = f"""
@@ -359,3 +360,33 @@ SELECT destination, to_timestamp(floor(epoch_us(inserted_at) / 3600000000) * 360
          FILTER (WHERE NOT dead AND forwarded_at IS NOT NULL) AS mean_forward_lag_ms
 FROM t GROUP BY ALL
 """
+
+
+def private_queue_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every queued row on the change feed forwarded as a private message of the
+    member of most tenants (the least id of those), or settled with its error."""
+    memberships = read_table(spark, data_dir, "memberships")
+    sender = (memberships.where("user_id IS NOT NULL").groupBy("user_id")
+              .agg(F.count_distinct("tenant_id").alias("n"))
+              .orderBy(F.col("n").desc(), "user_id").limit(1).collect())
+    run_dir = new_work_dir(spark, "private_queue_forward")
+    result = ops.forward_privately(read_table(spark, data_dir, "row_changes"), memberships,
+                                   sender[0]["user_id"] if sender else None, run_dir, STAMP_AT)
+    result.summary.write.json(f"{run_dir}/summary")
+    return result.outcomes
+
+
+PRIVATELY_FORWARDED_SQL = f"""
+WITH u AS (SELECT user_id FROM memberships WHERE user_id IS NOT NULL GROUP BY user_id
+           ORDER BY count(DISTINCT tenant_id) DESC, user_id LIMIT 1),
+q AS (SELECT DISTINCT ON (source_id) *, channel AS destination, event AS event_type
+      FROM ({QUEUE_MESSAGES_SQL}) ORDER BY source_id, change_seq),
+e AS (SELECT *, CASE WHEN NOT mapped THEN NULL WHEN NOT {_SQL_VALID} THEN 'INVALID_PAYLOAD'
+                     WHEN split_part(channel, ':', 1) <> 'tenant' OR split_part(channel, ':', 2)
+                          NOT IN (SELECT tenant_id FROM memberships JOIN u USING (user_id))
+                     THEN 'RLS_DENIED' END AS error FROM q)
+SELECT source_id, channel, event,
+       CASE WHEN NOT mapped THEN 'failed' WHEN error IS NULL THEN 'forwarded' ELSE 'dead_lettered' END
+       AS outcome, CASE WHEN mapped AND error IS NULL THEN 1 ELSE 0 END AS attempts, error
+FROM e
+"""

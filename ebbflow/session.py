@@ -65,10 +65,11 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "ebbflow", job, uuid.uuid4().hex)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+def read_if_exists(spark: SparkSession, path: str, json_schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path`` (JSON lines when a schema is given), or
+    None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(json_schema).json(path) if json_schema else spark.read.parquet(path)
     except AnalysisException:
         return None
 

@@ -142,3 +142,81 @@ def test_drain_reconcile_counts_latest_outcomes(spark):
     assert [(rows[i]["forwarded"], rows[i]["dead_lettered"], rows[i]["failed"], rows[i]["correct"])
             for i in (1, 2, 3)] == [(1, 1, 0, True), (0, 0, 0, False), (0, 0, 0, True)]
     assert (rows[1]["run_rate"], rows[1]["run_pass"], rows[3]["run_pass"]) == (0.5, False, True)
+
+
+class NotingSender:
+    """A stand-in that appends every row it is asked to send to a file."""
+
+    def __init__(self, path, dies_at=None):
+        self.path, self.dies_at = path, dies_at
+
+    def open(self):
+        def send(message_id, channel, event, payload, attempt):
+            if message_id == self.dies_at:
+                raise SystemExit("the task is lost")
+            with open(self.path, "a") as out:
+                out.write(message_id + "\n")
+            return True
+        return send
+
+
+def sent_ids(path):
+    with open(path) as lines:
+        return lines.read().split()
+
+
+def test_second_pass_takes_the_next_rows(spark):
+    run_dir, log = tempfile.mkdtemp(prefix="drain-"), tempfile.mkdtemp(prefix="sent-") + "/log"
+    ob = outbox(spark, [("a", "c", "e", GOOD), ("b", "c", "e", "[]"), ("c", "c", "e", GOOD),
+                        ("d", "c", "e", GOOD)])
+    none = spark.createDataFrame([], DEAD)
+    passes = [ops.queue_drain(ob, none, NotingSender(log), run_dir, T0, T0, 60_000, 2)
+              for _ in range(3)]
+    assert [sorted(r["id"] for r in p.outcomes.collect()) for p in passes] == [
+        ["a", "b"], ["c", "d"], []]
+    assert sent_ids(log) == ["a", "c", "d"]
+    letters = spark.read.parquet(f"{run_dir}/dead_letters").collect()
+    assert [(r["source_id"], r["payload"]) for r in letters] == [("b", "[]")]
+    assert sorted(r["id"] for r in spark.read.parquet(f"{run_dir}/acks").collect()) == list("abcd")
+
+
+def test_noted_rows_are_not_sent_again_after_a_lost_task(spark):
+    work = tempfile.mkdtemp(prefix="send-")
+    ob = outbox(spark, [(i, "c", "e", GOOD) for i in "abcde"])
+
+    def deliver(sender):
+        return ops.deliver_with_retry(ob, sender, sent_path=f"{work}/sent", chunk=2).collect()
+
+    with pytest.raises(Exception):
+        deliver(NotingSender(f"{work}/log", dies_at="e"))
+    got = deliver(NotingSender(f"{work}/log"))
+    assert {(r["id"], r["status"], r["attempts"]) for r in got} == {(i, "sent", 1) for i in "abcde"}
+    assert sent_ids(f"{work}/log") == list("abcde")
+
+
+def test_private_forwarding_settles_each_row_once(spark):
+    rows = [("ok", '{"destination":"tenant:t1:feed","event_type":"e","payload":{"n":1.50}}'),
+            ("other", '{"destination":"tenant:t2:feed","event_type":"e","payload":{}}'),
+            ("public", '{"destination":"news","event_type":"e","payload":{}}'),
+            ("list", '{"destination":"tenant:t1:feed","event_type":"e","payload":[]}'),
+            ("unmapped", '{"destination":7,"event_type":"e","payload":{}}'),
+            ("down", '{"destination":"tenant:t1:down","event_type":"e","payload":{}}')]
+    changes = spark.createDataFrame(
+        [(n, "INSERT", "public", "queue", k, img, None) for n, (k, img) in enumerate(rows)],
+        "change_seq long, event_type string, schema_name string, table_name string, "
+        "row_key string, new_row string, old_row string")
+    members = spark.createDataFrame([("u", "t1"), ("v", "t2")], "user_id string, tenant_id string")
+    run_dir = tempfile.mkdtemp(prefix="forward-")
+    for _ in range(2):
+        done = ops.forward_privately(changes, members, "u", run_dir, T0, {"tenant:t1:down"})
+    assert {r["source_id"]: (r["outcome"], r["attempts"], r["error"])
+            for r in done.outcomes.collect()} == {
+        "ok": ("forwarded", 1, None), "other": ("dead_lettered", 0, "RLS_DENIED"),
+        "public": ("dead_lettered", 0, "RLS_DENIED"), "list": ("dead_lettered", 0, INVALID_PAYLOAD),
+        "unmapped": ("failed", 0, None), "down": ("dead_lettered", 3, UPSTREAM_ERROR)}
+    assert done.summary.collect()[0].asDict() == {"forwarded": 1, "dead_lettered": 4, "failed": 1,
+                                                  "rows": 6}
+    sent = spark.read.parquet(f"{run_dir}/messages").collect()
+    assert [(r["message_id"], r["payload"], r["private"]) for r in sent] == [
+        ("ok", '{"n":1.50}', True)]
+    assert spark.read.parquet(f"{run_dir}/dead_letters").count() == 4
