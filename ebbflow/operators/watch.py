@@ -20,8 +20,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from ebbflow.functions.json_values import as_string, effective_image, json_kind, value_at
 from ebbflow.functions.ordered import bucket_widths, items_above
+from ebbflow.functions.quantiles import interpolated
 from ebbflow.operators.changes import ChangePredicate
 from ebbflow.session import ship_with_tasks, work_root
 
@@ -467,3 +470,66 @@ def watch_pages(changes: DataFrame, cursors: DataFrame, event: str = "*",
         F.when(F.col("rows") == size, F.lit("max_events")).otherwise(F.lit("timeout"))
         .alias("closed_reason"),
         F.explode(F.array_repeat(F.lit(1), F.col("taken").cast("int"))).alias("_c")).drop("_c")
+
+
+def page_latency(changes: DataFrame, cursors: DataFrame, event: str = "*",
+                 max_events: int = DEFAULT_MAX_EVENTS) -> DataFrame:
+    """Per watcher outside ``dlq``: the time from each change's commit to the
+    page that delivered it, over the replayed call-and-resume loop. A page is
+    delivered when its last row was received. Latencies are in milliseconds,
+    null for a watcher without changes."""
+    times = changes.groupBy("change_seq").agg(F.min("commit_timestamp").alias("committed"),
+                                              F.min("received_at").alias("received"))
+    timed = (watch_pages(changes, cursors, event, max_events)
+             .select("watcher_id", "page", "change_seq").join(times, "change_seq"))
+    page = Window.partitionBy("watcher_id", "page")
+    # Read by the counts and by each quantile: computed once.
+    waits = timed.select("watcher_id", "page", (
+        (F.unix_micros(F.max("received").over(page)) - F.unix_micros("committed")) / F.lit(1000.0))
+        .alias("v")).checkpoint()
+    totals = waits.groupBy("watcher_id").agg((F.max("page") + 1).alias("pages"),
+                                             F.max("v").alias("max_ms"))
+    spread = interpolated(waits.select("watcher_id", "v"), ["watcher_id"],
+                          {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    return (cursors.where(F.col("status") != "dlq").select("watcher_id")
+            .join(totals, "watcher_id", "left").join(spread, "watcher_id", "left")
+            .select("watcher_id", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("changes"),
+                    "p50", "p95", "p99", "max_ms"))
+
+
+def keyed_watch(changes: DataFrame, schema: str, table: str, key_column: str, start: dt.datetime,
+                mark: str = "", idempotency_column: str | None = None,
+                predicate: ChangePredicate | None = None, timeout_ms: int = DEFAULT_TIMEOUT_MS,
+                max_events: int = DEFAULT_MAX_EVENTS) -> DataFrame:
+    """A resumable watch whose position is a text column of the watched rows
+    instead of the log position: the first N matching changes with a key above
+    ``mark`` (an empty mark passes all; a row without a text key has key '').
+
+    Every row carries ``next_mark``, the greatest key taken, its row's
+    ``next_idempotency_key``, and the ``closed_reason``; an empty batch is one
+    row of nulls carrying these. Write the batch first and save the mark after."""
+    check_limits(timeout_ms, max_events)
+
+    def text(column: str) -> Column:
+        value = value_at(effective_image(), column)
+        return F.coalesce(F.when(json_kind(value) == "string", as_string(value)), F.lit(""))
+
+    columns = ["change_seq", "event_type", "row_key", "key", "new_row", "old_row", "received_at"]
+    found = (changes.where((F.col("schema_name") == schema) & (F.col("table_name") == table)
+                           & in_window("received_at", start, timeout_ms))
+             .where((predicate or ChangePredicate()).column_expr())
+             .withColumn("key", text(key_column))
+             .withColumn("_once", text(idempotency_column or key_column)))
+    if mark:
+        found = found.where(F.col("key") > mark)
+    packed = first_n(found, ["change_seq"], max_events).agg(
+        F.collect_list(F.struct(*columns)).alias("_r"),
+        F.max_by(F.struct("key", "_once"), F.struct("key", -F.col("change_seq"))).alias("_last"))
+    return packed.select(
+        F.explode_outer("_r").alias("_x"),
+        F.coalesce("_last.key", F.lit(mark)).alias("next_mark"),
+        F.coalesce("_last._once", F.lit("")).alias("next_idempotency_key"),
+        F.when(F.size("_r") == int(max_events), F.lit("max_events"))
+        .otherwise(F.lit("timeout")).alias("closed_reason")).select(
+        "_x.*", "next_mark", "next_idempotency_key", "closed_reason")

@@ -232,3 +232,8 @@ def ticket_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     ops.handoff_messages(routed).write.mode("overwrite").parquet(f"{out}/messages")
     return decisions.select("ticket_id", "routing",
                             F.concat(F.lit(ops.TRIAGE_PREFIX), F.col("routing")).alias("channel"))
+
+
+def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved tickets whose nearest tickets agree on another label."""
+    return ops.label_audit(read_table(spark, data_dir, "support_tickets"))
