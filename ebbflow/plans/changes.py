@@ -196,8 +196,8 @@ def change_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Land the raw feed as a typed log partitioned by schema, table and commit
     date, with malformed records in a quarantine table; return the landed log.
 
-    Reruns are idempotent: rows whose ``change_seq`` is already landed are not
-    appended again."""
+    Reruns are idempotent: rows whose ``change_seq`` is already landed, and
+    records already in quarantine, are not appended again."""
     out_dir = out_dir or new_work_dir(spark, "change_feed_ingest")
     good, quarantined = ops.change_feed_typed(read_table(spark, data_dir, "row_changes"))
     log_path = f"{out_dir}/log"
@@ -207,8 +207,12 @@ def change_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     parts = ["schema_name", "table_name", "commit_date"]
     (clustered_for_write(good, parts, "change_seq").write.mode("append").partitionBy(*parts)
      .parquet(log_path))
+    refused = read_if_exists(spark, f"{out_dir}/quarantine")
+    if refused is not None:
+        quarantined = quarantined.exceptAll(refused.select(*quarantined.columns))
     quarantined.write.mode("append").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(log_path).select(
+    # A declared schema keeps names such as 007 from being read as numbers.
+    return spark.read.schema(good.schema).parquet(log_path).select(
         "change_seq", "event_type", "schema_name", "table_name", "row_key", "new_row", "old_row",
         "commit_timestamp", "received_at", F.col("commit_date").cast("date").alias("commit_date"))
 
@@ -233,7 +237,7 @@ def replay_to_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     parts = ["schema_name", "table_name"]
     (clustered_for_write(snap, parts, "row_key").write.mode("overwrite").partitionBy(*parts)
      .parquet(out_dir))
-    return spark.read.parquet(out_dir).select(
+    return spark.read.schema(snap.schema).parquet(out_dir).select(
         "schema_name", "table_name", "row_key", "row_image", "last_change_seq",
         "last_commit_timestamp", "changes")
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.functions.vectors import DIM
+from ebbflow.functions.vectors import DIM, unit, usable
 from ebbflow.operators import retrieval as ops
+from ebbflow.operators import ticket_index as index
 from ebbflow.operators.changes import replay_to_snapshot
+from ebbflow.operators.watch import ts_lit
 from ebbflow.plans.changes import CURRENT_ROWS_FROM_LOG_SQL
-from ebbflow.plans.common import STAMP_AT, sql_ts
+from ebbflow.plans.common import STAMP_AT, WINDOW_START, sql_ts
 from ebbflow.session import new_work_dir
 from ebbflow.sources.tables import read_table
 
@@ -48,6 +50,19 @@ def cosine_top_k_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cosine_top_k_indexed(_tickets(spark, data_dir))
 
 
+def ticket_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five nearest resolved tickets of every other ticket, from a stored index
+    that was built at the window's start and grew by the tickets since."""
+    tickets = _tickets(spark, data_dir)
+    path = new_work_dir(spark, "ticket_index")
+    early = F.coalesce(F.col("updated_at") < ts_lit(WINDOW_START), F.lit(False))
+    for batch in (tickets.where(early), tickets.where(~early)):
+        index.add_tickets(path, ops.resolved_corpus(batch))
+    unresolved = tickets.where(~F.col("status").eqNullSafe("resolved") & usable("embedding"))
+    return index.nearest_tickets(path, unresolved.select(F.col("id").alias("query_id"),
+                                                         unit("embedding").alias("u")))
+
+
 def route_by_neighbor_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open ticket labelled by the vote of its five nearest."""
     return ops.route_by_neighbor_vote(_tickets(spark, data_dir))

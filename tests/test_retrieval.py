@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ebbflow.functions.vectors import unit
 from ebbflow.operators import retrieval as ops
+from ebbflow.operators import ticket_index
 from ebbflow.sources.files import corpus_load
 
 T0 = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
@@ -79,6 +81,49 @@ def test_indexed_search_recall(tickets):
     assert recall >= 0.9
 
 
+def test_search_in_small_blocks_matches_brute_force(tickets, monkeypatch):
+    df, rows = tickets
+    monkeypatch.setattr(ops, "MEMBERS_PER_BLOCK", 7)
+    monkeypatch.setattr(ops, "QUERIES_PER_BLOCK", 5)
+    got = {}
+    for r in ops.cosine_top_k(df).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["neighbor_id"])
+    assert got == brute_force(rows)
+
+
+@pytest.mark.parametrize("first", [0, 3, 150, 1000])
+def test_index_grows_and_finds_the_nearest(spark, tickets, first):
+    df, rows = tickets
+    path = os.path.join(tempfile.mkdtemp(prefix="index-"), "index")
+    corpus = ops.resolved_corpus(df)
+    ids = sorted(r["neighbor_id"] for r in corpus.select("neighbor_id").collect())
+    early = F.col("neighbor_id").isin(ids[:first])
+    ticket_index.add_tickets(path, corpus.where(early))
+    ticket_index.add_tickets(path, corpus.where(~early))
+    ticket_index.add_tickets(path, corpus)  # an addition that is repeated changes nothing
+    queries = ops.open_queries(df)
+    want = brute_force(rows)
+    found = {}
+    for r in ticket_index.nearest_tickets(path, queries, exact=True).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["neighbor_id"])
+    assert found == want
+    near = {(r["query_id"], r["neighbor_id"]) for r in ticket_index.nearest_tickets(path, queries).collect()}
+    assert np.mean([(q, n) in near for q, ns in want.items() for n in ns]) >= 0.9
+
+
+def test_index_passes_over_an_addition_that_was_cut_short(spark, tickets):
+    df, _ = tickets
+    path = os.path.join(tempfile.mkdtemp(prefix="index-"), "index")
+    queries = ops.open_queries(df)
+    assert ticket_index.nearest_tickets(path, queries).isEmpty()
+    ticket_index.add_tickets(path, ops.resolved_corpus(df).where("neighbor_id < 't0100'"))
+    before = ticket_index.nearest_tickets(path, queries).orderBy("query_id", "rank").collect()
+    copy = spark.createDataFrame([("stray", "general", [1.0] * 384)], "neighbor_id string, routing string, e array<float>")
+    (copy.select("neighbor_id", "routing", unit("e").alias("u"), F.lit(0).alias("cell"), F.lit(1.0).alias("sim"))
+     .write.parquet(os.path.join(path, "members", "part=pstray")))
+    assert ticket_index.nearest_tickets(path, queries).orderBy("query_id", "rank").collect() == before
+
+
 def test_vote_ties_go_to_best_ranked(spark):
     nb = spark.createDataFrame(
         [("q", 1, "n1", 0.1, "billing"), ("q", 2, "n2", 0.2, "urgent"),

@@ -74,6 +74,27 @@ def test_snapshot_merge_ignores_late_older_change(spark):
     assert sorted(got) == sorted(f"keep{i}" for i in range(40))
 
 
+def test_snapshot_survives_a_stop_while_it_is_copied(spark):
+    root, src = run_dirs()
+    snap, ckpt = os.path.join(root, "snap"), os.path.join(root, "ckpt")
+
+    def merged():
+        rows = feeds.snapshot_merge_stream(stream_table(spark, src, "row_changes", 1), snap, ckpt,
+                                           merge_every=2).collect()
+        return {r["row_key"]: r["row_image"] for r in rows}
+
+    for i in range(1, 4):
+        drop_file(spark, src, f"row_changes-{i}.parquet",
+                  [change(i, "UPDATE", f'{{"v":{i}}}', key="k"), change(10 + i, key=f"only{i}"),
+                   change(10 + i, key=f"only{i}")], CHANGES)
+        assert merged() == {"k": f'{{"v":{i}}}', **{f"only{j}": '{"a":1}' for j in range(1, i + 1)}}
+    # What a copy that was cut short leaves behind: files, but no mark.
+    spark.createDataFrame([("x",)], "row_key string").write.parquet(os.path.join(snap, "copies", "batch_id=3"))
+    drop_file(spark, src, "row_changes-4.parquet", [change(4, "DELETE", None, key="k")], CHANGES)
+    assert merged() == {f"only{j}": '{"a":1}' for j in (1, 2, 3)}
+    assert sorted(r["copied"] for r in spark.read.parquet(os.path.join(snap, "complete")).collect()) == [1, 3]
+
+
 def test_watch_stream_caps_across_batches_and_restarts(spark):
     root, src = run_dirs()
     drop_file(spark, src, "row_changes-1.parquet", [change(s) for s in (1, 2, 3)], CHANGES)
