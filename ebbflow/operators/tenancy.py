@@ -49,8 +49,7 @@ def user_tenant_ids(memberships: DataFrame, joins: DataFrame, messages: DataFram
 
 def tenant_visible_rows(changes: DataFrame, memberships: DataFrame, user_id: str | None) -> DataFrame:
     """Audit changes whose effective image carries a string ``tenant_id`` of one
-    of the user's tenants. The user's tenants are at most the number of
-    tenants, a small broadcast side."""
+    of the user's tenants."""
     audit = changes.where((F.col("schema_name") == AUDIT_SCHEMA)
                           & (F.col("table_name") == AUDIT_TABLE))
     value = value_at(effective_image(), "tenant_id")
@@ -61,7 +60,7 @@ def tenant_visible_rows(changes: DataFrame, memberships: DataFrame, user_id: str
     if user_id is None:
         return tagged.where(F.lit(False))
     own = memberships.where(F.col("user_id") == user_id).select("tenant_id").distinct()
-    return tagged.join(F.broadcast(own), "tenant_id", "left_semi").select(
+    return tagged.join(own, "tenant_id", "left_semi").select(
         "change_seq", "event_type", "row_key", "tenant_id", "commit_timestamp")
 
 

@@ -132,10 +132,11 @@ def resumable_watch(changes: DataFrame, cursors: DataFrame, sink_path: str, chec
 
     def step(batch: DataFrame, batch_id: int) -> None:
         marks = marks_before(batch_id)
-        passed = (batch.withColumn("k", change_key())
+        # Copies go before changes meet the watchers, so each is shuffled once.
+        passed = (batch.select("schema_name", "table_name", *PASSED_COLS[1:])
+                  .dropDuplicates(["change_seq"]).withColumn("k", change_key())
                   .join(marks, ["schema_name", "table_name"], "inner")
                   .where((F.col("mark") == "") | (F.col("k") > F.col("mark")))
-                  .dropDuplicates(["watcher_id", "change_seq"])
                   .select(*PASSED_COLS, "k"))
         target = os.path.join(sink_path, f"batch_id={batch_id}")
         passed.write.mode("overwrite").parquet(target)
