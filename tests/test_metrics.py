@@ -172,6 +172,7 @@ def test_items_above_splits_bursts(spark, strict):
     probes = [("a", i, v) for i, v in enumerate(
         [-5, 0, 49_999, 50_000, 50_001, 70_000, 70_025, 70_050, 70_051, 100_001]
         + [rng.randint(0, 100_000) for _ in range(30)])]
+    probes += [("without items", 100 + i, i) for i in range(5)]
     idf = spark.createDataFrame(items, "g string, v long, x long")
     pdf = spark.createDataFrame(probes, "g string, pid long, v long")
     got = {r["pid"]: (r["n"], r["x_min"])
