@@ -124,6 +124,18 @@ def test_repeated_lines_go_from_later_documents(spark, none):
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+def test_repeated_passages_go_wherever_they_start_and_end(spark):
+    passage = prose(50, 60).split()
+    one, same = " ".join(passage), "\n".join([" ".join(passage[:7]), "  ".join(passage[7:])])
+    rows = [(1, f"{prose(51, 9)} {one} {prose(52, 9)}"), (2, f"{prose(53, 70)} {same} {prose(54, 70)}\nend"),
+            (3, f"{prose(55, 9)} {' '.join(passage[:49])} {prose(56, 9)}"), (4, "é " + "ha " * 120 + "ho"),
+            (5, f"{prose(57, 5)}\n{' '.join(passage[5:55])}\n{prose(58, 5)}")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"{prose(53, 70)}\n{prose(54, 70)}\nend", 0), 3: (rows[2][1], 0),
+                   4: ("é " + "ha " * 50 + "ho", 0), 5: (f"{prose(57, 5)}\n{prose(58, 5)}", 1)}
+
+
 def test_near_duplicates_match_brute_force(docs, none):
     rows = near_dedup.group_near_duplicates(docs, width=4).collect()
     groups = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows)
