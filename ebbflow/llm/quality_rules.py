@@ -22,8 +22,10 @@ LEAST_SPREAD = {"symbol_share": 0.05, "capital_share": 0.15, "dup_line_share": 0
                 "repeat_share": 0.3, "word_length": 2.0}
 #: Distance from the middle half, in widths of it, beyond which a value is unusual.
 REACH = 6.0
-#: Documents that a language and source need for limits of their own.
-LEAST_DOCUMENTS = 200
+#: Documents at which a group's own limits weigh as much as those around it.
+EVEN_DOCUMENTS = 200
+#: How far a source's limits may lie outside its language's, in least spreads.
+MARGIN = 0.5
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -85,12 +87,14 @@ def shares(measures: DataFrame) -> DataFrame:
 
 
 def usual_ranges(measured: DataFrame, reach: float = REACH,
-                 least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+                 even_documents: int = EVEN_DOCUMENTS, margin: float = MARGIN) -> DataFrame:
     """Per ``lang`` and ``source``, the ``<measure>_low`` and ``_high`` limits.
 
     Sketches are built per language and source and merged per language and over
-    all; a group with fewer than ``least_documents`` takes the limits of its
-    language, and a small language those of the corpus.
+    all. A language's limits are its own blended with the corpus's, and a
+    source's are its own blended with its language's; the more documents a group
+    has, the more its own count. A source full of poor text would find such text
+    usual, so its limits end ``margin`` least spreads outside its language's.
     """
     names = list(LEAST_SPREAD)
     groups = stored(measured.groupBy("lang", "source").agg(
@@ -100,14 +104,22 @@ def usual_ranges(measured: DataFrame, reach: float = REACH,
     languages = groups.groupBy(F.col("lang").alias("_lang")).agg(F.sum("n").alias("n_"), *merged)
     whole = groups.agg(*[F.kll_merge_agg_double(name).alias(f"{name}__") for name in names])
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang"))).join(whole)
-    limits = []
-    for name, spread in LEAST_SPREAD.items():
-        sketch = (F.when(F.col("n") >= least_documents, F.col(name))
-                  .when(F.col("n_") >= least_documents, F.col(f"{name}_"))
-                  .otherwise(F.col(f"{name}__")))
+
+    def own(sketch: str, spread: float) -> tuple[Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         room = F.greatest(reach * (high - low), F.lit(spread))
-        limits += [(low - room).alias(f"{name}_low"), (high + room).alias(f"{name}_high")]
+        return low - room, high + room
+
+    def blended(inner: tuple[Column, Column], outer: tuple[Column, Column], n: str) -> list[Column]:
+        share = F.col(n) / (F.col(n) + even_documents)
+        return [share * a + (1 - share) * b for a, b in zip(inner, outer)]
+
+    limits = []
+    for name, spread in LEAST_SPREAD.items():
+        language = blended(own(f"{name}_", spread), own(f"{name}__", spread), "n_")
+        low, high = blended(own(name, spread), language, "n")
+        limits += [F.greatest(low, language[0] - margin * spread).alias(f"{name}_low"),
+                   F.least(high, language[1] + margin * spread).alias(f"{name}_high")]
     return joined.select("lang", "source", *limits)
 
 

@@ -114,6 +114,15 @@ def test_quality_counts_match_plain_python(docs, none):
     assert quality_rules.judge_quality(none).count() == 0
 
 
+def test_a_source_half_full_of_poor_text_does_not_find_it_usual(spark):
+    # Made-up junk: every second word of it is a row of symbols.
+    junk = [(i, prose(i, 60).replace(" ", " #### "), "en", "a") for i in range(220)]
+    good = [(i, prose(i, 60), "en", "a" if i < 440 else "b") for i in range(220, 1400)]
+    rows = quality_rules.judge_quality(
+        spark.createDataFrame(junk + good, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(220))
+
+
 def test_repeated_lines_go_from_later_documents(spark, none):
     rows = [(1, "a\nb\nc\nd", 1), (2, "x\na\nb\nc\ny", 2), (3, "a\nb\nz", 3), (4, None, 4), (5, "q", 5), (6, "q", 6),
             (7, "k\nl\nm\nk\nl\nm", 7), (8, "b\nc\nd\nx\na\nb\nc", 8)]
