@@ -23,6 +23,8 @@ from ebbflow.session import ship_with_tasks
 
 #: How byte-level BPE cuts text into the units it merges within.
 UNIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Markers that are one token each wherever they stand in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Encoded chunks remembered per task before the memory is cleared.
 REMEMBERED = 600_000
 
@@ -40,10 +42,10 @@ def chunk_encoder(ranks_path: str):
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("corpus", pat_str=UNIT_PATTERN, mergeable_ranks=ranks,
-                                 special_tokens={})
+                                 special_tokens=SPECIAL_TOKENS)
 
     def ids(text: str) -> bytes:
-        return np.asarray(encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.asarray(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
     class Chunks(dict):
         def __missing__(self, chunk: str) -> bytes:

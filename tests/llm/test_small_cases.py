@@ -46,7 +46,6 @@ def test_packing_round_trip(docs, none):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     rows = packing.pack_pieces(packing.cut_documents(docs, ranks())).collect()
     sequences = {}
     for r in rows:
@@ -63,6 +62,15 @@ def test_packing_round_trip(docs, none):
     assert packing.pack_pieces(packing.cut_documents(none, ranks())).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|>\n b", "x<|endoftext|>y z "])
+def test_markers_are_single_tokens(text):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = np.frombuffer(packing.chunk_encoder(ranks())(text), "<u4").tolist()
+    assert got == reference.encode(text, add_special_tokens=False).ids and 50256 in got
+
+
 @pytest.mark.parametrize("text", ["a  b", " a \n b", "a  b  \t c ", "x\n\n  y", "", " ", "don't 12 3!"])
 def test_chunked_encoding_equals_whole(text):
     import base64
