@@ -10,7 +10,11 @@ tells the JSON type of a value without coercing it.
 from __future__ import annotations
 
 import json
+import operator
 import re
+from collections.abc import Callable
+from decimal import Decimal
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column
@@ -20,7 +24,12 @@ from pyspark.sql.types import StringType
 
 from ebbflow.session import ship_with_tasks
 
-NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+WHOLE_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+NUMBER_TYPES = (*WHOLE_TYPES, "DOUBLE", "FLOAT")
+#: Parser options that refuse what JSON itself does not allow.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Digits that a whole number may have to be compared exactly.
+WHOLE_DIGITS = 38
 
 
 def col_of(c: Column | str) -> Column:
@@ -35,14 +44,18 @@ def has_keys(text: Column | str) -> Column:
 
 def is_object(text: Column | str) -> Column:
     """True when the text is one whole JSON object, empty or not, with nothing
-    after it. A key may occur twice. Never null.
+    after it. A key may occur twice; quotes must be double and line breaks
+    within texts escaped. Never null.
 
     JSON functions stop reading where the first value ends, so the text is read
-    as a member of another object, whose closing part must be found too."""
+    as a member of another object, whose closing part must be found too. That
+    part is named by a hash of the text, so no text can hold it."""
     t = col_of(text)
-    enclosed = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit(',"end":0}')))
-    return F.coalesce(F.json_object_keys(t).isNotNull()
-                      & (enclosed == F.array(F.lit("v"), F.lit("end"))), F.lit(False))
+    end = F.xxhash64(t).cast("string")
+    enclosed = F.from_json(F.concat(F.lit('{"v":'), t, F.lit(',"'), end, F.lit('":0}')),
+                           "map<string,string>", STRICT)
+    return F.coalesce(t.rlike(r"^[ \t\r\n]*\{") & (F.map_keys(enclosed) == F.array(F.lit("v"), end)),
+                      F.lit(False))
 
 
 def present_image(text: Column | str) -> Column:
@@ -90,6 +103,13 @@ def as_double(value: Column) -> Column:
     return F.try_variant_get(value, "$", "double")
 
 
+def as_whole(value: Column) -> Column:
+    """A variant number without decimals, exactly; null for any other value."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin(*WHOLE_TYPES) | kind.rlike(r"^DECIMAL\(\d+,0\)$"),
+                  F.try_variant_get(value, "$", f"decimal({WHOLE_DIGITS},0)"))
+
+
 def as_string(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
@@ -102,6 +122,20 @@ def _is_number(v: object) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
+def compare_number(value: Column, op: Callable, literal: float) -> Column:
+    """``op`` on a variant number and a Python number: as decimals when both are
+    whole, since large ids differ in digits that a double cannot hold."""
+    near = op(as_double(value), F.lit(float(literal)))
+    if literal != int(literal) or abs(literal) >= 10 ** WHOLE_DIGITS:
+        return near
+    return F.coalesce(op(as_whole(value), F.lit(Decimal(int(literal))).cast(f"decimal({WHOLE_DIGITS},0)")), near)
+
+
+def same_number(a: Column, b: Column) -> Column:
+    """Whether two variant numbers are equal, whole ones compared exactly."""
+    return F.coalesce(as_whole(a) == as_whole(b), as_double(a) == as_double(b))
+
+
 def strict_equals(value: Column, literal: object) -> Column:
     """Strict JSON equality of a variant value with a Python literal. Never
     null: a missing value is simply not equal. Objects and lists never match."""
@@ -111,7 +145,7 @@ def strict_equals(value: Column, literal: object) -> Column:
     elif isinstance(literal, bool):
         cond = (kind == "boolean") & (as_boolean(value) == F.lit(literal))
     elif _is_number(literal):
-        cond = (kind == "number") & (as_double(value) == F.lit(float(literal)))
+        cond = (kind == "number") & compare_number(value, operator.eq, literal)
     elif isinstance(literal, str):
         cond = (kind == "string") & (as_string(value) == F.lit(literal))
     else:
@@ -125,12 +159,13 @@ def strict_in(value: Column, members: object) -> Column:
     if not isinstance(members, (list, tuple)):
         return F.lit(False)
     kind = json_kind(value)
-    nums = sorted({float(m) for m in members if _is_number(m)})
+    nums = sorted({m for m in members if _is_number(m)})
     strs = sorted({m for m in members if isinstance(m, str)})
     bools = sorted({m for m in members if isinstance(m, bool)})
     parts = []
     if nums:
-        parts.append((kind == "number") & as_double(value).isin(nums))
+        equal = [compare_number(value, operator.eq, n) for n in nums]
+        parts.append((kind == "number") & reduce(operator.or_, equal))
     if strs:
         parts.append((kind == "string") & as_string(value).isin(strs))
     if bools:
@@ -145,7 +180,7 @@ def strict_in(value: Column, members: object) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-RANGE_OPS = {"gt": "__gt__", "gte": "__ge__", "lt": "__lt__", "lte": "__le__"}
+RANGE_OPS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
 
 
 def numeric_compare(value: Column, op: str, literal: object) -> Column:
@@ -154,7 +189,7 @@ def numeric_compare(value: Column, op: str, literal: object) -> Column:
         raise ValueError(f"unknown range operator: {op}")
     if not _is_number(literal):
         return F.lit(False)
-    cmp = getattr(as_double(value), RANGE_OPS[op])(F.lit(float(literal)))
+    cmp = compare_number(value, RANGE_OPS[op], literal)
     return F.coalesce((json_kind(value) == "number") & cmp, F.lit(False))
 
 

@@ -22,6 +22,7 @@ from ebbflow.functions.json_values import (
     is_object,
     json_kind,
     present_image,
+    same_number,
     value_at,
     value_predicate,
 )
@@ -138,8 +139,7 @@ def filter_transitions(changes: DataFrame, column: str) -> DataFrame:
     old_v = value_at("old_row", column)
     new_k, old_k = json_kind(new_v), json_kind(old_v)
     same = F.when(new_k != old_k, F.lit(False)).when(
-        new_k == "number", F.try_variant_get(new_v, "$", "double")
-        == F.try_variant_get(old_v, "$", "double")).when(
+        new_k == "number", same_number(new_v, old_v)).when(
         new_k == "null", F.lit(True)).otherwise(F.to_json(new_v) == F.to_json(old_v))
     return (changes
             .where((F.col("event_type") == "UPDATE") & has_keys("new_row") & has_keys("old_row"))

@@ -106,7 +106,7 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     summary as JSON and the scored trials as Parquet."""
     out_dir = out_dir or new_work_dir(spark, "run_report")
     trials = _trials(spark, data_dir)
-    ops.score_routings(trials).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
+    ops.scored_trials(trials).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     ops.run_report(trials).write.mode("overwrite").parquet(f"{out_dir}/summary_table")
     summary = spark.read.parquet(f"{out_dir}/summary_table")
     summary.write.mode("overwrite").json(f"{out_dir}/summary")

@@ -91,13 +91,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table: every Parquet file named ``name*.parquet``
-    in ``source_dir`` (new files are picked up as they land)."""
-    reader = (spark.readStream.schema(schema_of(name))
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Streaming read of one table, stored as a file or as a folder of part
+    files; files added to the folder are picked up as they land."""
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    # A stream opens a single file only through a pattern; this one fits one name.
+    return reader.parquet(f"{table_path(source_dir, name)[:-1]}[t]")
 
 
 def clustered_for_write(df: DataFrame, partition_cols: list[str], order_col: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streams equal their batch forms across micro-batches and restarts."""
 
 import datetime as dt
+import glob
 import os
+import shutil
 import tempfile
 
 from ebbflow.operators import outbox as outbox_ops
@@ -23,11 +25,10 @@ def at(s):
     return T0 + dt.timedelta(seconds=s)
 
 
-def drop_file(spark, folder, name, rows, schema):
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(folder, "_staging"))
-    staged = [f for f in os.listdir(os.path.join(folder, "_staging")) if f.endswith(".parquet")]
-    os.rename(os.path.join(folder, "_staging", staged[0]), os.path.join(folder, name))
+def add_part(spark, folder, table, rows, schema):
+    """One more part file in the table's folder."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+        os.path.join(folder, f"{table}.parquet"))
 
 
 def change(seq, event="INSERT", new='{"a":1}', key=None, commit=None, table="t"):
@@ -46,10 +47,10 @@ def test_resumable_watch_restart_drops_replays(spark):
     root, src = run_dirs()
     cursors = spark.createDataFrame([("w", "public", "t", "", None, "", "idle", 0, T0)], CURSOR)
     sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
-    drop_file(spark, src, "row_changes-1.parquet", [change(s) for s in (1, 2, 3)], CHANGES)
+    add_part(spark, src, "row_changes", [change(s) for s in (1, 2, 3)], CHANGES)
     first = live.resumable_watch(stream_table(spark, src, "row_changes", 1), cursors, sink, ckpt)
     assert sorted(r["change_seq"] for r in first.collect()) == [1, 2, 3]
-    drop_file(spark, src, "row_changes-2.parquet", [change(s) for s in (2, 3, 4, 5)], CHANGES)
+    add_part(spark, src, "row_changes", [change(s) for s in (2, 3, 4, 5)], CHANGES)
     both = live.resumable_watch(stream_table(spark, src, "row_changes", 1), cursors, sink, ckpt)
     assert sorted(r["change_seq"] for r in both.collect()) == [1, 2, 3, 4, 5]
     marks = spark.read.parquet(os.path.join(root, "marks")).collect()
@@ -58,12 +59,12 @@ def test_resumable_watch_restart_drops_replays(spark):
 
 def test_snapshot_merge_ignores_late_older_change(spark):
     root, src = run_dirs()
-    drop_file(spark, src, "row_changes-1.parquet",
+    add_part(spark, src, "row_changes",
               [change(2, "UPDATE", '{"v":2}', key="k", commit=20),
                change(3, "INSERT", '{"v":3}', key="gone", commit=5)]
               + [change(100 + i, "INSERT", '{"v":9}', key=f"keep{i}") for i in range(40)],
               CHANGES)
-    drop_file(spark, src, "row_changes-2.parquet",
+    add_part(spark, src, "row_changes",
               [change(1, "UPDATE", '{"v":1}', key="k", commit=10),
                change(4, "DELETE", None, key="gone", commit=6),
                change(5, "INSERT", '{"v":0}', key="gone", commit=1)], CHANGES)
@@ -84,21 +85,21 @@ def test_snapshot_survives_a_stop_while_it_is_copied(spark):
         return {r["row_key"]: r["row_image"] for r in rows}
 
     for i in range(1, 4):
-        drop_file(spark, src, f"row_changes-{i}.parquet",
+        add_part(spark, src, "row_changes",
                   [change(i, "UPDATE", f'{{"v":{i}}}', key="k"), change(10 + i, key=f"only{i}"),
                    change(10 + i, key=f"only{i}")], CHANGES)
         assert merged() == {"k": f'{{"v":{i}}}', **{f"only{j}": '{"a":1}' for j in range(1, i + 1)}}
     # What a copy that was cut short leaves behind: files, but no mark.
     spark.createDataFrame([("x",)], "row_key string").write.parquet(os.path.join(snap, "copies", "batch_id=3"))
-    drop_file(spark, src, "row_changes-4.parquet", [change(4, "DELETE", None, key="k")], CHANGES)
+    add_part(spark, src, "row_changes", [change(4, "DELETE", None, key="k")], CHANGES)
     assert merged() == {f"only{j}": '{"a":1}' for j in (1, 2, 3)}
     assert sorted(r["copied"] for r in spark.read.parquet(os.path.join(snap, "complete")).collect()) == [1, 3]
 
 
 def test_watch_stream_caps_across_batches_and_restarts(spark):
     root, src = run_dirs()
-    drop_file(spark, src, "row_changes-1.parquet", [change(s) for s in (1, 2, 3)], CHANGES)
-    drop_file(spark, src, "row_changes-2.parquet", [change(s) for s in (4, 5, 6)], CHANGES)
+    add_part(spark, src, "row_changes", [change(s) for s in (1, 2, 3)], CHANGES)
+    add_part(spark, src, "row_changes", [change(s) for s in (4, 5, 6)], CHANGES)
     sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
     args = ("public", "t", ChangePredicate("INSERT"), T0, 3_600_000, 4, sink, ckpt)
     summary = live.watch_stream(stream_table(spark, src, "row_changes", 1), *args)
@@ -110,7 +111,7 @@ def test_watch_stream_caps_across_batches_and_restarts(spark):
 
 def test_watch_stream_reports_timeout_when_nothing_arrives(spark):
     root, src = run_dirs()
-    drop_file(spark, src, "row_changes-1.parquet", [change(1, table="other")], CHANGES)
+    add_part(spark, src, "row_changes", [change(1, table="other")], CHANGES)
     summary = live.watch_stream(stream_table(spark, src, "row_changes"), "public", "t",
                                 ChangePredicate(), T0, 60_000, 5, os.path.join(root, "sink"),
                                 os.path.join(root, "ckpt"))
@@ -130,8 +131,8 @@ def test_inbox_dedup_stream_equals_batch(spark):
     second = [(4, "m1", "c", "e", "{}", False, "u", at(0), at(hour + 5)),
               (5, "m2", "c", "e", "{}", False, "u", at(0), at(hour + 10)),
               (6, "m3", "c", "e", "{}", False, "u", at(0), at(hour + 30))]
-    drop_file(spark, src, "channel_messages-1.parquet", first, MSGS)
-    drop_file(spark, src, "channel_messages-2.parquet", second, MSGS)
+    add_part(spark, src, "channel_messages", first, MSGS)
+    add_part(spark, src, "channel_messages", second, MSGS)
     kept = feeds.inbox_dedup_stream(stream_table(spark, src, "channel_messages", 1),
                                     os.path.join(root, "sink"), os.path.join(root, "ckpt"))
     batch = feeds.inbox_dedup_batch(spark.createDataFrame(first + second, MSGS))
@@ -149,13 +150,13 @@ def test_queue_drain_stream_settles_each_row_once(spark):
     rows1 = [("a", "c", "e", '{"n":1}', at(1), None), ("b", "down", "e", '{"n":1}', at(2), None)]
     rows2 = [("c", "c", "e", "[1]", at(3), None), ("a", "c", "e", '{"n":1}', at(1), None),
              ("d", "c", "e", '{"n":1}', at(4), at(5))]
-    drop_file(spark, src, "outbox-1.parquet", rows1, OUTBOX)
+    add_part(spark, src, "outbox", rows1, OUTBOX)
     sender = outbox_ops.TestSender(frozenset({"down"}))
     work, ckpt = os.path.join(root, "work"), os.path.join(root, "ckpt")
     dead = spark.createDataFrame([], DEAD)
     feeds.queue_drain_stream(stream_table(spark, src, "outbox", 1), dead, sender, work, ckpt, T0,
                              sleep=lambda _: None)
-    drop_file(spark, src, "outbox-2.parquet", rows2, OUTBOX)
+    add_part(spark, src, "outbox", rows2, OUTBOX)
     out = feeds.queue_drain_stream(stream_table(spark, src, "outbox", 1), dead, sender, work,
                                    ckpt, T0, sleep=lambda _: None)
     got = sorted((r["id"], r["outcome"]) for r in out.collect())
@@ -185,8 +186,8 @@ def test_triage_stream_routes_each_trigger(spark):
     written_back = (2, "UPDATE", "public", "support_tickets", "new",
                     '{"id":"new","embedding":"' + vec + '","routing":"urgent"}', None, at(2),
                     at(2))
-    drop_file(spark, src, "row_changes-1.parquet", [trigger], CHANGES)
-    drop_file(spark, src, "row_changes-2.parquet", [written_back], CHANGES)
+    add_part(spark, src, "row_changes", [trigger], CHANGES)
+    add_part(spark, src, "row_changes", [written_back], CHANGES)
     out = feeds.ticket_triage_stream(stream_table(spark, src, "row_changes", 1), tdf,
                                      os.path.join(root, "work"), os.path.join(root, "ckpt"), T0)
     assert [(r["ticket_id"], r["routing"]) for r in out.collect()] == [("new", "urgent")]
@@ -200,3 +201,18 @@ def test_triage_stream_equals_batch_triage(spark, sf001):
     live = {r["ticket_id"]: r["routing"] for r in streams.ticket_triage_stream(spark, sf001).collect()}
     batch = {r["ticket_id"]: r["routing"] for r in retrieval.ticket_triage(spark, sf001).collect()}
     assert live and live == batch
+
+
+def test_streams_read_files_and_folders(spark):
+    root, src = run_dirs()
+    rows = spark.createDataFrame([change(s) for s in range(20)], CHANGES)
+    rows.repartition(3).write.parquet(f"{src}/row_changes.parquet")
+    rows.write.parquet(f"{src}/row_changes_old.parquet")
+    one = os.path.join(root, "one")
+    os.makedirs(one)
+    rows.coalesce(1).write.parquet(f"{one}/parts")
+    part, = glob.glob(f"{one}/parts/*.parquet")
+    shutil.copy(part, f"{one}/row_changes.parquet")
+    for folder in (src, one):
+        found = feeds.snapshot_merge_stream(stream_table(spark, folder, "row_changes"), f"{folder}/snap", f"{folder}/ckpt")
+        assert found.count() == 20

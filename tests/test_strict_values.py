@@ -9,21 +9,52 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.json_values import compact_value_text
 from ebbflow.functions.messages import invalid_reason
+from ebbflow.operators import changes
 from ebbflow.operators.evaluation import outcome_metrics, score_routings
+from ebbflow.plans import evaluation
 from ebbflow.sources.files import corpus_load
+from ebbflow.sources.tables import schema_of
 from ebbflow.streaming.feeds import inbox_dedup_stream
 
 
 def test_payload_must_be_one_whole_object(spark):
     texts = {'{"a":1}': None, "{}": None, '{"a":1,"a":2}': None, '{"a":1} x': "payload_type",
              '{"a":1}}': "payload_type", '1,"b":2': "payload_type", "[1]": "payload_type", '{"a":': "payload_type",
-             '{"a":1},"end":0,"z":{"b":1}': "payload_type", None: "payload_type",
+             '{"a":1},"end":0,"z":{"b":1}': "payload_type", '{"a":1},"end":0}': "payload_type",
+             "{'a':1}": "payload_type", '{"a":"x\ny"}': "payload_type", '{"a":NaN}': "payload_type", "{a:1}": "payload_type",
+             ' {"a":"x\\ny"}\n': None, None: "payload_type",
              '{"a":"' + "x" * 32768 + '"}': "payload_size"}
     rows = spark.createDataFrame([(t,) for t in texts], "p string").select(
         "p", invalid_reason(F.lit("c"), F.lit("e"), "p").alias("why")).collect()
     assert {r["p"]: r["why"] for r in rows} == texts
 
 
+def test_large_ids_differ_in_their_last_digit(spark):
+    near, exact = 9007199254740992, 9007199254740993
+    images = spark.createDataFrame(
+        [(1, "UPDATE", "t", "k", f'{{"n":{exact}}}', f'{{"n":{near}}}'), (2, "UPDATE", "t", "k", '{"n":1.0}', '{"n":1}'),
+         (3, "UPDATE", "t", "k", f'{{"n":{10 ** 30 + 1}}}', f'{{"n":{10 ** 30}}}')],
+        "change_seq long, event_type string, table_name string, row_key string, new_row string, old_row string")
+
+    def found(rows):
+        return sorted(r["change_seq"] for r in rows.collect())
+
+    assert found(changes.filter_equality(images, "n", "eq", near)) == []
+    assert found(changes.filter_equality(images, "n", "eq", exact)) == [1]
+    assert found(changes.filter_range(images, "n", "gt", near)) == [1, 3]
+    assert found(changes.filter_in(images, "n", [near, 1, 10 ** 30 + 1])) == [2, 3]
+    assert found(changes.filter_transitions(images, "n")) == [1, 3]
+
+
+def test_saved_outcomes_add_up_to_the_report(spark):
+    root = tempfile.mkdtemp(prefix="report-")
+    spark.createDataFrame([(n, "x", "a", "m", f"s-v{n}", True, 5.0, True, None, "general", None) for n in range(4)],
+                          schema_of("triage_trials")).write.parquet(f"{root}/triage_trials.parquet")
+    row = evaluation.run_report(spark, root, f"{root}/report").first()
+    saved = spark.read.parquet(f"{root}/report/outcomes")
+    assert row["correct_rate"] == saved.where("correct").count() / saved.count() == 1.0
+
+
 def test_numbers_keep_their_characters(spark):
     images = {'{"k": 1.50}': "1.50", '{"k": 1e3}': "1e3", '{"k": 12345678901234567890.125}': "12345678901234567890.125",
               '{"k": {"a": [1.0, "1.0", 2]}}': '{"a":[1.0,"1.0",2]}', '{"k": 7}': "7", '{"k": "2.50"}': '"2.50"',
