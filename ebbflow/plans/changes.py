@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.operators import changes as ops
+from ebbflow.operators import typed_log
 from ebbflow.plans.common import (
+    WINDOW_START,
     sql_effective,
     sql_has_keys,
     sql_is_object,
     sql_kind,
     sql_strict_eq,
+    sql_window,
 )
 from ebbflow.session import new_work_dir, read_if_exists
 from ebbflow.sources.tables import clustered_for_write, read_table
@@ -217,6 +220,37 @@ def change_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         "commit_timestamp", "received_at", F.col("commit_date").cast("date").alias("commit_date"))
 
 
+def typed_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every captured table's changes with their declared column types, and
+    list the values that do not fit."""
+    return typed_log.land_typed_log(read_table(spark, data_dir, "row_changes"), read_table(spark, data_dir, "table_columns"),
+                                    out_dir or new_work_dir(spark, "typed_change_log"))
+
+
+def typed_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 job updates with progress above 50 within one day, read from the
+    typed log: only that day's folder, and only row groups that can match."""
+    root = new_work_dir(spark, "typed_watch")
+    columns = read_table(spark, data_dir, "table_columns")
+    typed_log.land_typed_log(read_table(spark, data_dir, "row_changes"), columns, root)
+    return typed_log.watch_typed_log(
+        typed_log.typed_log(spark, root, "ops", "job_status"), typed_log.declared_tables(columns)["ops", "job_status"],
+        ops.ChangePredicate("UPDATE", "progress", "gt", 50), WINDOW_START, 24 * 3600 * 1000, 50).select(
+        "change_seq", "row_key", "new.state", F.col("new.progress").cast("double").alias("progress"), "received_at")
+
+
+FIRST_JOB_UPDATES_OF_A_DAY_SQL = f"""
+SELECT DISTINCT change_seq, row_key, json_extract_string(new_row, '$.state') AS state,
+       json_extract(new_row, '$.progress')::DOUBLE AS progress, received_at
+FROM row_changes
+WHERE schema_name = 'ops' AND table_name = 'job_status' AND event_type = 'UPDATE'
+  AND {sql_window('received_at', WINDOW_START, 24 * 3600 * 1000)}
+  AND coalesce({sql_kind(sql_effective(), 'progress')} IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+               AND json_extract({sql_effective()}, '$.progress')::DOUBLE > 50, false)
+ORDER BY change_seq LIMIT 50
+"""
+
+
 LANDED_CHANGE_LOG_SQL = f"""
 SELECT DISTINCT ON (change_seq) change_seq, event_type, schema_name, table_name, row_key,
        CASE WHEN {sql_has_keys('new_row')} THEN new_row END AS new_row,

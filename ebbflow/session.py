@@ -21,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.speculation": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

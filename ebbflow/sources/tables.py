@@ -84,8 +84,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last one counting, as their senders'
+    parsers do. Spark refuses such objects otherwise."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one stored table with its declared schema."""
+    accept_repeated_keys(spark)
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
@@ -93,6 +100,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table, stored as a file or as a folder of part
     files; files added to the folder are picked up as they land."""
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
