@@ -223,8 +223,9 @@ def change_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def typed_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every captured table's changes with their declared column types, and
     list the values that do not fit."""
-    return typed_log.land_typed_log(read_table(spark, data_dir, "row_changes"), read_table(spark, data_dir, "table_columns"),
-                                    out_dir or new_work_dir(spark, "typed_change_log"))
+    root, columns = out_dir or new_work_dir(spark, "typed_change_log"), read_table(spark, data_dir, "table_columns")
+    typed_log.land_typed_log(read_table(spark, data_dir, "row_changes"), columns, root)
+    return typed_log.misfits(spark, columns, root)
 
 
 def typed_watch(spark: SparkSession, data_dir: str) -> DataFrame:
