@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -253,3 +254,38 @@ def drain_reconcile(scenarios: DataFrame, outcomes: DataFrame, min_rate: float =
         "scenario_id", "run_id", *kinds, "correct", "run_rate", "run_ci_low",
         (F.col("run_rate") >= min_rate).alias("run_pass"),
         (F.col("run_ci_low") >= advisory_low).alias("ci_ok"))
+
+
+# ---------------------------------------------------------------- rates by level
+
+
+def rates_by_level(rows: DataFrame, measures: dict[str, tuple[Column, Column]], levels: list[str],
+                   confidence: float = 0.95) -> DataFrame:
+    """Rates with Wilson intervals at every level, from all rows down to the finest
+    groups of ``levels``; columns that a level does not group by are null.
+
+    A measure is a pair of conditions: which rows count as trials, and which of
+    those as successes. One pass counts all of them at all levels."""
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    counted = rows.rollup(*levels).agg(*[
+        F.struct(F.count_if(trial & success).alias("successes"), F.count_if(trial).alias("trials")).alias(name)
+        for name, (trial, success) in measures.items()])
+    each = counted.select(*levels, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(name)["successes"].alias("successes"),
+                 F.col(name)["trials"].alias("trials")) for name in measures])).alias("m")).select("m.*", *levels)
+    k, n = F.col("successes"), F.col("trials")
+    return each.select("measure", *levels, k, n, rate(k, n).alias("rate"), wilson_low(k, n, z).alias("ci_low"),
+                       wilson_high(k, n, z).alias("ci_high"))
+
+
+def slice_rates(trials: DataFrame, confidence: float = 0.95, flags: tuple[str, ...] = ()) -> DataFrame:
+    """How often routing missed an event, acted without one, or chose the right
+    label: over all trials, then by experiment, arm, expected label and seed ticket.
+    ``flags`` names further boolean columns to measure over all trials."""
+    scored = scored_trials(trials).join(trials.select("trial_id", *flags), "trial_id") if flags else scored_trials(trials)
+    every = F.lit(True)
+    measures = {"missed": (every, ~F.col("observed")), "spurious": (every, F.col("action_taken") & ~F.col("observed")),
+                "correct": (F.col("action_taken"), F.col("correct")), **{name: (every, F.col(name)) for name in flags}}
+    seed = F.regexp_replace("fixture_id", "-v[0-9]+$", "")
+    return rates_by_level(scored.withColumn("seed", seed), measures,
+                          ["experiment_id", "arm", "expected_routing", "seed"], confidence)

@@ -14,7 +14,9 @@ everything.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ from ebbflow.functions.json_values import as_string, effective_image, json_kind,
 from ebbflow.functions.ordered import bucket_widths, items_above
 from ebbflow.functions.quantiles import interpolated
 from ebbflow.operators.changes import ChangePredicate
-from ebbflow.session import ship_with_tasks, work_root
+from ebbflow.session import read_if_exists, ship_with_tasks, work_root
 
 DEFAULT_TIMEOUT_MS = 60_000
 DEFAULT_MAX_EVENTS = 50
@@ -510,17 +512,12 @@ def keyed_watch(changes: DataFrame, schema: str, table: str, key_column: str, st
     ``next_idempotency_key``, and the ``closed_reason``; an empty batch is one
     row of nulls carrying these. Write the batch first and save the mark after."""
     check_limits(timeout_ms, max_events)
-
-    def text(column: str) -> Column:
-        value = value_at(effective_image(), column)
-        return F.coalesce(F.when(json_kind(value) == "string", as_string(value)), F.lit(""))
-
     columns = ["change_seq", "event_type", "row_key", "key", "new_row", "old_row", "received_at"]
     found = (changes.where((F.col("schema_name") == schema) & (F.col("table_name") == table)
                            & in_window("received_at", start, timeout_ms))
              .where((predicate or ChangePredicate()).column_expr())
-             .withColumn("key", text(key_column))
-             .withColumn("_once", text(idempotency_column or key_column)))
+             .withColumn("key", image_text(key_column))
+             .withColumn("_once", image_text(idempotency_column or key_column)))
     if mark:
         found = found.where(F.col("key") > mark)
     packed = first_n(found, ["change_seq"], max_events).agg(
@@ -533,3 +530,85 @@ def keyed_watch(changes: DataFrame, schema: str, table: str, key_column: str, st
         F.when(F.size("_r") == int(max_events), F.lit("max_events"))
         .otherwise(F.lit("timeout")).alias("closed_reason")).select(
         "_x.*", "next_mark", "next_idempotency_key", "closed_reason")
+
+
+# ---------------------------------------------------------------- saved watch
+
+TAKEN = ("change_seq long, call long, event_type string, row_key string, key string, once string, "
+         "mark_after string, closed_reason string")
+#: Matching changes that one step of a saved watch looks at.
+STEP_CHANGES = 200_000
+
+
+def image_text(column: str) -> Column:
+    """A column of the image that filters read, if it holds a text, else ''."""
+    value = value_at(effective_image(), column)
+    return F.coalesce(F.when(json_kind(value) == "string", as_string(value)), F.lit(""))
+
+
+def take_calls(batches: Iterator[pd.DataFrame], mark: str, call: int, max_events: int,
+               step: int) -> Iterator[pd.DataFrame]:
+    """Cuts changes in order into calls of ``max_events`` with a key above the mark
+    that the call before left. The last call stays open if all ``step`` changes
+    asked for came, as more may follow; then it is left to the next step."""
+    held: list[tuple] = []
+    seen = 0
+
+    def closed(reason: str) -> pd.DataFrame:
+        taken = pd.DataFrame(held, columns=["change_seq", "event_type", "row_key", "key", "once"])
+        return taken.assign(call=call, mark_after=max(taken["key"]), closed_reason=reason)[
+            ["change_seq", "call", "event_type", "row_key", "key", "once", "mark_after", "closed_reason"]]
+
+    for batch in batches:
+        seen += len(batch)
+        for row in batch.itertuples(index=False, name=None):
+            if mark and row[3] <= mark:
+                continue
+            held.append(row)
+            if len(held) == max_events:
+                full = closed("max_events")
+                yield full
+                mark, call, held = full["mark_after"].iloc[0], call + 1, []
+    if held and seen < step:
+        yield closed("timeout")
+
+
+def saved_watch(changes: DataFrame, schema: str, table: str, key_column: str, run_dir: str,
+                predicate: ChangePredicate | None = None, idempotency_column: str | None = None,
+                max_events: int = DEFAULT_MAX_EVENTS, step: int = STEP_CHANGES) -> DataFrame:
+    """Run a watch call after call until it has caught up with the log, and save
+    where it stands in ``run_dir``.
+
+    Each call takes the first ``max_events`` matching changes whose ``key_column``,
+    a text of the caller's own, lies above the saved mark; the mark then becomes the
+    greatest key taken. Steps of at most ``step`` changes are paged in one task each,
+    as every call depends on the one before. A step writes its changes first and the
+    mark after, so a stop between the two only repeats the step into the same
+    folder. Returns all changes taken so far, by this run and earlier ones."""
+    ship_with_tasks()
+    check_limits(0, max_events)
+    spark, step = changes.sparkSession, max(step, int(max_events))
+    found = (changes.where((F.col("schema_name") == schema) & (F.col("table_name") == table))
+             .where((predicate or ChangePredicate()).column_expr())
+             .select("change_seq", "event_type", "row_key", image_text(key_column).alias("key"),
+                     image_text(idempotency_column or key_column).alias("once")))
+    while True:
+        saved = read_if_exists(spark, f"{run_dir}/cursor")
+        last = saved.orderBy(F.desc("call")).first() if saved is not None else None
+        mark, call, seq = (last["mark"], last["call"] + 1, last["change_seq"]) if last else ("", 0, None)
+        after = found if seq is None else found.where(F.col("change_seq") > seq)
+        above = after.where(F.col("key") > mark) if mark else after
+        target = f"{run_dir}/taken/first_call={call}"
+        (above.dropDuplicates(["change_seq"]).orderBy("change_seq").limit(step)
+         .mapInPandas(partial(take_calls, mark=mark, call=call, max_events=int(max_events), step=step), TAKEN)
+         .write.mode("overwrite").parquet(target))
+        end = spark.read.schema(TAKEN).parquet(target).groupBy("call").agg(
+            F.max("change_seq").alias("change_seq"), F.first("mark_after").alias("mark"),
+            F.max_by("once", F.struct("key", -F.col("change_seq"))).alias("idempotency_key"),
+            F.first("closed_reason").alias("closed_reason")).orderBy(F.desc("call")).limit(1)
+        if (closing := end.first()) is None:
+            break
+        end.write.mode("append").parquet(f"{run_dir}/cursor")
+        if closing["closed_reason"] == "timeout":
+            break
+    return spark.read.schema(TAKEN).parquet(f"{run_dir}/taken/*").drop("once")

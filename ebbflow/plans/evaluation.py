@@ -206,3 +206,24 @@ SELECT run_id, delivered, p99,
             ELSE least(30000, greatest(12000, ceil(1.5 * p99 / 1000) * 1000)) END::BIGINT AS budget_ms
 FROM g
 """
+
+
+def slice_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed, spurious and correct rates from all trials down to single seed tickets."""
+    return ops.slice_rates(_trials(spark, data_dir))
+
+
+RATES_AT_EVERY_LEVEL_SQL = f"""
+WITH s AS (SELECT *, regexp_replace(fixture_id, '-v[0-9]+$', '') AS seed FROM ({_JUDGED_SQL})),
+m AS (SELECT 'missed' AS measure, NOT observed AS ok, * EXCLUDE (correct) FROM s
+      UNION ALL SELECT 'spurious', action_taken AND NOT observed, * EXCLUDE (correct) FROM s
+      UNION ALL SELECT 'correct', correct, * EXCLUDE (correct) FROM s),
+g AS (SELECT measure, experiment_id, arm, expected_routing, seed,
+             count(*) FILTER (WHERE ok) AS successes,
+             count(*) FILTER (WHERE measure <> 'correct' OR action_taken) AS trials
+      FROM m GROUP BY GROUPING SETS ((measure), (measure, experiment_id), (measure, experiment_id, arm),
+        (measure, experiment_id, arm, expected_routing), (measure, experiment_id, arm, expected_routing, seed)))
+SELECT *, CASE WHEN trials > 0 THEN successes / trials END AS rate,
+       {sql_wilson('successes', 'trials', '-')} AS ci_low, {sql_wilson('successes', 'trials', '+')} AS ci_high
+FROM g
+"""
