@@ -10,6 +10,7 @@ from ebbflow.plans.common import (
     STAMP_AT,
     WINDOW_START,
     sql_has_keys,
+    sql_kind,
     sql_small_object,
     sql_ts,
     sql_wilson,
@@ -390,3 +391,31 @@ SELECT source_id, channel, event,
        AS outcome, CASE WHEN mapped AND error IS NULL THEN 1 ELSE 0 END AS attempts, error
 FROM e
 """
+
+
+def mapped_drain(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every audit event on the change feed, sent to its tenant's private feed."""
+    run_dir = run_dir or new_work_dir(spark, "mapped_drain")
+    mapping = ops.MessageMapping("tenant:{tenant_id}:audit-feed", "{event_type}", "payload")
+    result = ops.drain_table(read_table(spark, data_dir, "row_changes"), "public", "audit_events", mapping,
+                             run_dir, STAMP_AT)
+    result.summary.write.mode("overwrite").json(f"{run_dir}/summary")
+    return result.outcomes.select("change_seq", "row_key", "channel", "event", "outcome", "attempts", "error")
+
+
+AUDIT_EVENTS_AS_MESSAGES_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM row_changes
+           WHERE schema_name = 'public' AND table_name = 'audit_events' AND event_type = 'INSERT'),
+m AS (SELECT *, {sql_has_keys('new_row')} AND {sql_kind('new_row', 'tenant_id')} = 'VARCHAR'
+                AND {sql_kind('new_row', 'event_type')} = 'VARCHAR' AS mapped FROM c),
+t AS (SELECT * EXCLUDE (event_type), mapped IS TRUE AS ok,
+             CASE WHEN mapped THEN 'tenant:' || json_extract_string(new_row, '$.tenant_id') || ':audit-feed' END
+             AS destination,
+             CASE WHEN mapped THEN json_extract_string(new_row, '$.event_type') END AS event_type,
+             CASE WHEN mapped THEN CAST(json_extract(new_row, '$.payload') AS VARCHAR) END AS payload FROM m)
+SELECT change_seq, row_key, destination AS channel, event_type AS event,
+       CASE WHEN NOT ok THEN 'failed' WHEN {_SQL_VALID} THEN 'forwarded' ELSE 'dead_lettered' END AS outcome,
+       CASE WHEN ok AND {_SQL_VALID} THEN 1 ELSE 0 END AS attempts,
+       CASE WHEN ok AND NOT {_SQL_VALID} THEN 'INVALID_PAYLOAD' END AS error
+FROM t
+"""

@@ -3,6 +3,7 @@ behaviour and settlement ledgers, with a stand-in sender that never sleeps."""
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
 
@@ -62,18 +63,59 @@ def test_drain_ledgers_and_counts_sum(spark):
     assert sum(got[:3]) == 3
 
 
+class Row:
+    event_type, payload = "e", GOOD
+
+    def __init__(self, row_id, destination):
+        self.id, self.destination = row_id, destination
+
+
 def test_retry_counts_attempts_and_waits():
     waits = []
 
-    class Row:
-        id, destination, event_type, payload = "a", "d", "e", GOOD
+    def sent(sender):
+        waits.clear()
+        return list(ops.send_when_due([Row("a", "d")], sender.open(), sleep=lambda s: (waits.append(s), time.sleep(s))))
+
+    assert sent(ops.TestSender(frozenset({"d"}))) == [(0, UPSTREAM_ERROR, 3)]
+    assert waits == pytest.approx([0.2, 0.4], abs=0.05)
+    assert sent(ops.TestSender(flaky=frozenset({"d"}))) == [(0, "sent", 3)]
+
+
+def test_a_dead_destination_delays_no_other():
+    tries = []
 
-    send = ops.TestSender(frozenset({"d"})).open()
-    assert ops.send_with_retry(send, Row, sleep=waits.append) == (UPSTREAM_ERROR, 3)
-    assert waits == [0.2, 0.4]
-    flaky = ops.TestSender(flaky=frozenset({"d"})).open()
-    waits.clear()
-    assert ops.send_with_retry(flaky, Row, sleep=waits.append) == ("sent", 3)
+    def send(row_id, destination, event, payload, attempt):
+        tries.append((row_id, attempt))
+        return destination != "down"
+
+    rows = [Row(n, "down" if n < 100 else "up") for n in range(200)]
+    begun = time.monotonic()
+    settled = list(ops.send_when_due(rows, send))
+    assert time.monotonic() - begun < 5  # one after the other, the waits would take a minute
+    assert [place for place, *_ in settled][:100] == list(range(100, 200))
+    assert [row_id for row_id, attempt in tries if attempt == 1] == list(range(200))
+    assert len(settled) == 200 and len(tries) == 400
+
+
+def test_any_table_drains_by_its_mapping(spark, tmp_path):
+    images = {1: '{"to":"a","kind":"k","n":1.50,"at":"x"}', 2: '{"to":7,"kind":"k"}', 3: '{"kind":"k"}', 4: "{}", 5: None,
+              6: '{"to":"down","kind":"k","n":2}', 7: '{"to":"a","kind":"","n":1}', 8: '{"to":"b","kind":"k"}'}
+    changes = spark.createDataFrame(
+        [(n, "UPDATE", "s", "t", f"r{n}", image) for n, image in images.items()] * 2 + [(9, "INSERT", "s", "t", "r9", images[1])],
+        "change_seq long, event_type string, schema_name string, table_name string, row_key string, new_row string")
+    mapping = ops.MessageMapping("room:{to}", "{kind}", ("n", "at"))
+    for _ in range(2):
+        done = ops.drain_table(changes, "s", "t", mapping, str(tmp_path), T0, "UPDATE", False, True, {"room:down"})
+    assert {r["change_seq"]: (r["channel"], r["event"], r["outcome"], r["attempts"], r["error"])
+            for r in done.outcomes.collect()} == {
+        1: ("room:a", "k", "forwarded", 1, None), 2: (None, None, "failed", 0, None), 3: (None, None, "failed", 0, None),
+        4: (None, None, "failed", 0, None), 5: (None, None, "failed", 0, None),
+        6: ("room:down", "k", "dead_lettered", 3, UPSTREAM_ERROR), 7: ("room:a", "", "dead_lettered", 0, INVALID_PAYLOAD),
+        8: ("room:b", "k", "forwarded", 1, None)}
+    messages = {r["message_id"]: (r["payload"], r["private"]) for r in spark.read.parquet(f"{tmp_path}/messages").collect()}
+    assert messages == {"1": ('{"n":1.50,"at":"x"}', False), "8": ("{}", False)}
+    assert spark.read.parquet(f"{tmp_path}/dead_letters").count() == 2
 
 
 def test_validation_limits(spark):
