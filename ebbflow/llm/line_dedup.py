@@ -38,9 +38,11 @@ def repeated_lines(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
     ``window`` lines that an earlier place holds."""
     runs = stored(line_windows(keyed, window), "runs")
     place = F.struct("_id", "_key", "_at")
-    firsts = runs.groupBy("_h1", "_h2").agg(
-        F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    later = runs.join(firsts, ["_h1", "_h2"]).where(~place.eqNullSafe(F.col("_first")))
+    # Most runs occur once; counting them first leaves few places to compare.
+    again = stored(runs.groupBy("_h1", "_h2").count().where("count > 1").select("_h1", "_h2"), "repeated-runs")
+    found = stored(runs.join(again, ["_h1", "_h2"]), "found-runs")
+    firsts = stored(found.groupBy("_h1", "_h2").agg(F.min(place).alias("_first")), "first-runs")
+    later = found.join(firsts, ["_h1", "_h2"]).where(~place.eqNullSafe(F.col("_first")))
     return later.select("_id", "_key", F.array("_at", F.col("_at") + window).alias("_lines"))
 
 
@@ -62,7 +64,8 @@ def repeated_words(keyed: DataFrame) -> DataFrame:
     leads = stored(spans.groupBy("_lead").count().where("count > 1").select("_lead"), "leads")
     shared = stored(spans.join(leads, "_lead"), "shared-spans")
     firsts = stored(shared.groupBy("_lead", "_span").agg(F.min(place).alias("_first")), "first-spans")
-    kinds = firsts.groupBy("_lead").agg(F.count(F.lit(1)).alias("_kinds"))
+    # Stored, so that Spark can split the join where one lead is very common.
+    kinds = stored(firsts.groupBy("_lead").agg(F.count(F.lit(1)).alias("_kinds")), "kinds")
     judged = stored(shared.join(firsts, ["_lead", "_span"]).join(kinds, "_lead").select(
         "_id", "_key", "_at", "_n", "_kinds", apart.alias("_repeat")), "judged-spans")
     wanted = stored(judged.where("NOT _repeat AND _kinds > 1").groupBy(

@@ -64,6 +64,15 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
             np.searchsorted(ends, starts, side="right"))
 
 
+def least_around(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` hashes in a row, from windows that double."""
+    found, covered = hashes, 1
+    while 2 * covered <= width:
+        found = np.minimum(found[:-covered], found[covered:])
+        covered *= 2
+    return np.minimum(found[:len(found) - (width - covered)], found[width - covered:])
+
+
 def runs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """For every run in the column ``_text``: the row, the word it starts at, its
     lead's hash, its own, and whether it is the first of its span."""
@@ -80,11 +89,10 @@ def runs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
             if len(at):
                 groups = joined_hashes(joined_hashes(words, (0, 1, 2, 3)), (0, 4, 8, 12))
                 runs = joined_hashes(groups, (0, GROUP, 2 * GROUP, RUN - GROUP))
-                around = np.lib.stride_tricks.sliding_window_view(groups, RUN - GROUP + 1)
-                lead = (np.arange(len(around)) + around.argmin(axis=1))[at]
-                new = np.append(True, (np.diff(lead) != 0) | (np.diff(text[at]) != 0))
+                lead = least_around(groups, RUN - GROUP + 1)[at]
+                new = np.append(True, (lead[1:] != lead[:-1]) | (np.diff(text[at]) != 0))
                 yield (row + text[at], at - np.searchsorted(text, text[at]),
-                       groups[lead].view(np.int64), runs[at].view(np.int64), new)
+                       lead.view(np.int64), runs[at].view(np.int64), new)
         row = stop
 
 
