@@ -66,7 +66,7 @@ def repeated_words(keyed: DataFrame) -> DataFrame:
     firsts = stored(shared.groupBy("_lead", "_span").agg(F.min(place).alias("_first")), "first-spans")
     # Stored, so that Spark can split the join where one lead is very common.
     kinds = stored(firsts.groupBy("_lead").agg(F.count(F.lit(1)).alias("_kinds")), "kinds")
-    judged = stored(shared.join(firsts, ["_lead", "_span"]).join(kinds, "_lead").select(
+    judged = stored(shared.join(firsts.join(kinds, "_lead"), ["_lead", "_span"]).select(
         "_id", "_key", "_at", "_n", "_kinds", apart.alias("_repeat")), "judged-spans")
     wanted = stored(judged.where("NOT _repeat AND _kinds > 1").groupBy(
         F.col("_id").alias("_cid"), F.col("_key").alias("_ckey")).agg(
@@ -135,10 +135,10 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                              for t, a, b in zip(text, lines, words)], columns=["text", "n_removed"])
 
     found = F.col("_ckey").isNotNull()
-    joined = (keyed.join(starts, F.col("_id").eqNullSafe(F.col("_cid"))
+    joined = (keyed.drop("_text").join(starts, F.col("_id").eqNullSafe(F.col("_cid"))
                          & (F.col("_key") == F.col("_ckey")), "left")
-              .withColumn("n_lines", F.size(F.split("_text", "\n")))
-              .withColumn("_cut", cut(F.when(found, F.col("_text")), "_lines", "_words")))
+              .withColumn("n_lines", F.size(F.split(text, "\n")))
+              .withColumn("_cut", cut(F.when(found, text), "_lines", "_words")))
     return (joined.withColumn("text", F.when(found, F.col("_cut.text")).otherwise(F.col("text")))
             .withColumn("n_removed", F.col("_cut.n_removed"))
             .select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")],

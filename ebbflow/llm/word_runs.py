@@ -65,12 +65,19 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def least_around(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` hashes in a row, from windows that double."""
-    found, covered = hashes, 1
+    """Where the first least of every ``width`` hashes in a row stands, from windows
+    that double."""
+    def merged(apart: int) -> tuple[np.ndarray, np.ndarray]:
+        left = least[:-apart] <= least[apart:]
+        return np.where(left, least[:-apart], least[apart:]), np.where(left, at[:-apart], at[apart:])
+
+    if len(hashes) < width:
+        return np.empty(0, dtype=np.int64)
+    least, at, covered = hashes, np.arange(len(hashes)), 1
     while 2 * covered <= width:
-        found = np.minimum(found[:-covered], found[covered:])
+        least, at = merged(covered)
         covered *= 2
-    return np.minimum(found[:len(found) - (width - covered)], found[width - covered:])
+    return merged(width - covered)[1] if covered < width else at
 
 
 def runs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -92,7 +99,7 @@ def runs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
                 lead = least_around(groups, RUN - GROUP + 1)[at]
                 new = np.append(True, (lead[1:] != lead[:-1]) | (np.diff(text[at]) != 0))
                 yield (row + text[at], at - np.searchsorted(text, text[at]),
-                       lead.view(np.int64), runs[at].view(np.int64), new)
+                       groups[lead].view(np.int64), runs[at].view(np.int64), new)
         row = stop
 
 
