@@ -166,7 +166,6 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 10, segment_ter
     a null ``item_id`` stays null. Empty tables give an empty table; other columns
     are ignored.
     """
-    spark = docs.sparkSession
     numbered = stored(queries.select("item_id", "text").distinct().withColumn(
         "query", F.monotonically_increasing_id()), "queries")
     n_blocks = max(1, -(-numbered.count() // block_queries))
@@ -174,11 +173,12 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 10, segment_ter
     asked = stored(numbered.select("query", F.explode(F.regexp_extract_all(
         lowered, F.lit(f"({TERM})"), F.lit(1))).alias("term")).groupBy("query", "term").agg(
         F.count(F.lit(1)).alias("times")).withColumn("block", F.pmod(F.xxhash64("query"), F.lit(n_blocks))), "terms")
-    every = spark.createDataFrame([(EVERY_DOCUMENT,)], "term string")
+    # A small vocabulary is broadcast by its size, so the postings stay where they are.
+    known = asked.select(F.explode(F.array("term", F.lit(EVERY_DOCUMENT))).alias("term")).distinct()
     index = stored(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInPandas(
         lambda batches: index_segments(batches, segment_terms), POSTINGS).join(
-        asked.select("term").distinct().unionByName(every), "term", "left_semi"), "postings")
+        known, "term", "left_semi"), "postings")
 
     n_docs, n_terms = index.where(F.col("term") == EVERY_DOCUMENT).agg(F.sum("n_docs"), F.sum("n_terms")).first()
     n_docs, n_terms = n_docs or 0, n_terms or 0
