@@ -95,15 +95,16 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10, seed: i
     Both tables have ``vec_id`` and ``embedding``; a query does not find its own
     id. Vectors that are null, zero or not finite take no part, and only vectors
     of equal length are compared. Equal distances go to the smaller id; rows
-    with a null id are left out. Vectors lie in blocks of about ``BLOCK``; every
+    with a null id are left out. A row stored twice counts once, as query and as
+    neighbour; an empty table gives an empty table. Vectors lie in blocks of about ``BLOCK``; every
     block gives each query its ``k`` nearest, of which the nearest stay.
     """
     ship_with_tasks()
 
     def clean(table: DataFrame) -> DataFrame:
         wide = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-        return wide.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).withColumn(
-            "size", F.size("embedding"))
+        return wide.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).dropDuplicates(
+            ["vec_id", "embedding"]).withColumn("size", F.size("embedding"))
 
     kept = stored(clean(vectors), "vectors")
     blocks = max(1, -(-kept.count() // BLOCK))
