@@ -9,6 +9,8 @@ from ebbflow.llm.common import BLANKS, read_table, stored
 
 #: Weights given to sources in the order of their names, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
+#: Draws tried for each source.
+DRAWS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -45,13 +47,30 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
                     F.least(cap, F.coalesce(F.col("_level") * F.col("_weight"), cap)).alias("target")))
 
 
-def copies(rate: Column, seed: int, *keys: Column) -> Column:
+def copies(rate: Column, seed: Column, *keys: Column) -> Column:
     """floor(rate) copies, and one more with the probability of the fraction,
     drawn from a hash of ``keys`` so that every run draws alike."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(2 ** 53))
+    draw = F.shiftrightunsigned(F.xxhash64(seed, *keys), 11) / F.lit(float(2 ** 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
+def source_rates(sizes: DataFrame, targets: DataFrame, seed: int, most: float, draws: int = DRAWS) -> DataFrame:
+    """``targets`` with each source's ``_rate`` and the ``_seed`` of its draw.
+
+    The words of one draw scatter around the target, by much where a source has few
+    documents. So ``draws`` of them are tried at once, and each source keeps the one
+    that comes nearest."""
+    rate = F.when(F.col("source_size") > 0,
+                  F.least(F.col("target") / F.col("source_size"), F.lit(most))).otherwise(0.0)
+    rated = targets.withColumn("_rate", rate).withColumnRenamed("source", "_source")
+    tried = sizes.join(rated, F.col("source").eqNullSafe(F.col("_source"))).groupBy(*rated.columns).agg(F.array(*[
+        F.sum(F.col("size") * copies(F.col("_rate"), F.lit(seed + n), F.col("doc_id"), F.col("size")))
+        for n in range(draws)]).alias("_taken"))
+    nearest = F.array_min(F.transform("_taken", lambda taken, n: F.struct(
+        F.abs(taken - F.col("target")).alias("missed"), (n + seed).alias("seed"))))
+    return tried.withColumn("_seed", nearest["seed"]).drop("_taken")
+
+
 def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[float, ...] = WEIGHTS,
                 share: float = 1.5, most: float = 2.0) -> DataFrame:
     """Every document with the number of times the mix takes it.
@@ -59,17 +78,15 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
     Adds ``size`` (words), ``source_size``, ``target`` (of its source) and
     ``copies`` to the columns of ``docs``, replacing columns of those names. A
     null text has no words; a null source is a source of its own. Rows repeated
-    whole are drawn alike. Only ``source`` and ``size`` are read to find the
-    rates.
+    whole are drawn alike. An empty table gives an empty table.
     """
     sized = docs.withColumn("size", word_count(F.col("text")))
-    targets = stored(source_targets(sized.select("source", "size"), weights, share, most), "targets")
-    targets = targets.withColumnRenamed("source", "_source")
-    rate = F.when(F.col("source_size") > 0,
-                  F.least(F.col("target") / F.col("source_size"), F.lit(most))).otherwise(0.0)
+    sizes = stored(sized.select("doc_id", "source", "size"), "sizes")
+    rates = stored(source_rates(sizes, source_targets(sizes, weights, share, most), seed, most), "rates")
     return (sized.drop("source_size", "target", "copies")
-            .join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("copies", copies(rate, seed, F.col("doc_id"), F.col("size"))))
+            .join(rates, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("copies", copies(F.col("_rate"), F.col("_seed"), F.col("doc_id"), F.col("size")))
+            .drop("_source", "_rate", "_seed"))
 
 
 def repeat_documents(mixed: DataFrame, columns: list[str]) -> DataFrame:

@@ -103,6 +103,22 @@ def test_mixing_targets_and_copies(spark, docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, "w " * int(n), "en", f"s{i % 6}", None) for i, n in enumerate(rng.lognormal(5, 1, 300))]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    for source in {r.source for r in mixed}:
+        own = [r for r in mixed if r.source == source]
+        assert sum(r["size"] * r.copies for r in own) == pytest.approx(own[0].target, rel=0.02)
+
+
+def test_repeated_vectors_count_once(spark):
+    vectors = [(n, [float(n), 1.0]) for n in range(1, 6)]
+    table = spark.createDataFrame(vectors * 2, "vec_id long, embedding array<double>")
+    got = [(r.query_id, r["rank"], r.vec_id) for r in neighbors.nearest_vectors(table.where("vec_id = 1"), table, k=3).collect()]
+    assert sorted(got) == [(1, 1, 2), (1, 2, 3), (1, 3, 4)]
+
+
 def test_quality_counts_match_plain_python(docs, none):
     def counts(text):
         text = text or ""
