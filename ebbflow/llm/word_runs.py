@@ -1,9 +1,9 @@
 """Hashes of runs of words, worked out over whole Arrow batches.
 
 A run is ``RUN`` words in a row, whatever blanks stand between them. Its lead is
-the group of ``GROUP`` words in it with the smallest hash. Equal runs have equal
-leads, and neighbouring runs mostly share theirs. All runs of one lead make up a
-span; inside a repeated passage whole spans repeat, so single runs matter only
+the smallest hash of ``GROUP`` words in it. Equal runs have equal leads, and
+neighbouring runs mostly share theirs. Up to ``RUN`` neighbours of one lead make up
+a span; inside a repeated passage whole spans repeat, so single runs matter only
 at its edges.
 """
 
@@ -65,19 +65,14 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def least_around(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where the first least of every ``width`` hashes in a row stands, from windows
-    that double."""
-    def merged(apart: int) -> tuple[np.ndarray, np.ndarray]:
-        left = least[:-apart] <= least[apart:]
-        return np.where(left, least[:-apart], least[apart:]), np.where(left, at[:-apart], at[apart:])
-
+    """The least of every ``width`` hashes in a row, from windows that double."""
     if len(hashes) < width:
-        return np.empty(0, dtype=np.int64)
-    least, at, covered = hashes, np.arange(len(hashes)), 1
+        return hashes[:0]
+    covered = 1
     while 2 * covered <= width:
-        least, at = merged(covered)
+        hashes = np.minimum(hashes[:-covered], hashes[covered:])
         covered *= 2
-    return merged(width - covered)[1] if covered < width else at
+    return np.minimum(hashes[:-(width - covered)], hashes[width - covered:]) if covered < width else hashes
 
 
 def runs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -98,8 +93,11 @@ def runs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
                 runs = joined_hashes(groups, (0, GROUP, 2 * GROUP, RUN - GROUP))
                 lead = least_around(groups, RUN - GROUP + 1)[at]
                 new = np.append(True, (lead[1:] != lead[:-1]) | (np.diff(text[at]) != 0))
+                # A text that repeats itself has long spans; cut, they are found to repeat.
+                first = np.flatnonzero(new)
+                new |= (np.arange(len(new)) - first[np.cumsum(new) - 1]) % RUN == 0
                 yield (row + text[at], at - np.searchsorted(text, text[at]),
-                       groups[lead].view(np.int64), runs[at].view(np.int64), new)
+                       lead.view(np.int64), runs[at].view(np.int64), new)
         row = stop
 
 

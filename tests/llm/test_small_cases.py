@@ -238,3 +238,21 @@ def test_neighbours(spark):
         right += len({i for _, i in want} & {i for _, i in mine})
     assert right >= 18
     assert neighbors.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_no_run_of_fifty_words_stands_twice(spark):
+    """Brute force over texts made up of shared passages, some of which repeat themselves."""
+    pick = np.random.default_rng(9)
+    passages = [prose(100 + n, int(pick.integers(20, 120))) for n in range(12)] + ["so it goes " * 40, "la " * 90]
+    texts = [" ".join(passages[n] if n < len(passages) else prose(int(n) * 1000 + i, 30) for n in pick.integers(0, 18, 5))
+             for i in range(60)]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    seen, gone = {}, {i: set() for i in range(len(texts))}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 49):
+            first = seen.setdefault(tuple(words[at:at + 50]), (i, at))
+            if first[0] != i or at >= first[1] + 50:
+                gone[i].update(range(at, at + 50))
+    left = {i: [w for n, w in enumerate(text.split()) if n not in gone[i]] for i, text in enumerate(texts)}
+    assert {r.doc_id: r.text.split() for r in rows} == left
