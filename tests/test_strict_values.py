@@ -14,7 +14,7 @@ from ebbflow.operators.evaluation import outcome_metrics, score_routings
 from ebbflow.plans import evaluation
 from ebbflow.sources.files import corpus_load
 from ebbflow.sources.tables import schema_of
-from ebbflow.streaming.feeds import inbox_dedup_stream
+from ebbflow.streaming.feeds import inbox_dedup_batch, inbox_dedup_stream
 
 
 def test_payload_must_be_one_whole_object(spark):
@@ -95,3 +95,20 @@ def test_late_receipts_are_neither_lost_nor_repeated(spark):
                               schema).coalesce(1).write.mode("append").parquet(source)
         kept = inbox_dedup_stream(spark.readStream.schema(schema).parquet(source), f"{store}/out", f"{store}/check")
     assert sorted(r["msg_seq"] for r in kept.collect()) == [1, 2, 3, 7]
+
+
+def test_receipts_in_any_order_within_the_horizon(spark):
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "msg_seq long, message_id string, channel string, event string, payload string, received_at timestamp"
+    # Made-up receipts: each file brings some that are older than those of the file before.
+    files = [[(1, "a", 50), (2, "b", 40)], [(3, "a", 10), (4, "c", 45)], [(5, "b", 95), (6, "a", 75), (7, "d", 60)],
+             [(8, "a", 69), (9, "d", 121)], [(10, "c", 300)]]
+    source, store = tempfile.mkdtemp(prefix="order-"), tempfile.mkdtemp(prefix="kept-")
+    everything = []
+    for rows in files:
+        made = [(n, m, "c", "e", "{}", start + dt.timedelta(minutes=t)) for n, m, t in rows]
+        everything += made
+        spark.createDataFrame(made, schema).coalesce(1).write.mode("append").parquet(source)
+        kept = inbox_dedup_stream(spark.readStream.schema(schema).parquet(source), f"{store}/out", f"{store}/check")
+        want = inbox_dedup_batch(spark.createDataFrame(everything, schema))
+        assert sorted(r["msg_seq"] for r in kept.collect()) == sorted(r["msg_seq"] for r in want.collect())
