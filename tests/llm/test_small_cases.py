@@ -187,6 +187,30 @@ def test_shards_are_even_and_whole(spark, docs, none):
     assert sharding.shard_documents(none).count() == 0
 
 
+def test_equal_texts_share_a_shard_and_sizes_stay_even(spark):
+    # Copies: one group of nearly a whole shard, some smaller ones, and many empty texts.
+    copies = [(prose(1, 40), 38), (prose(2, 40), 12), (prose(3, 40), 12), (prose(4, 40), 2), ("", 90)]
+    texts = [text for text, n in copies for _ in range(n)] + [prose(i, 40) for i in range(10, 146)]
+    got = sharding.shard_documents(spark.createDataFrame(
+        [(i, text, "en", f"s{i % 3}", None) for i, text in enumerate(texts)], SCHEMA).repartition(4), shards=5).collect()
+    homes = {text: {r.shard for r in got if texts[r.doc_id] == text} for text in texts}
+    assert len(got) == len(texts) and all(len(h) == 1 for h in homes.values())
+    size = [sum(r["size"] for r in got if r.shard == s) for s in range(5)]
+    assert max(size) - min(size) < 0.05 * sum(size) / 5
+
+    half = sharding.shard_documents(spark.createDataFrame(
+        [(i, "the same words" if i % 2 else prose(i, 3), "en", "a", None) for i in range(2000)], SCHEMA), shards=5).collect()
+    size = [sum(r["size"] for r in half if r.shard == s) for s in range(5)]
+    assert len(half) == 2000 and max(size) - min(size) < 0.05 * sum(size) / 5
+
+
+def test_room_left_levels_the_shards():
+    held = np.array([50, 0, 10, 0])
+    assert sharding.room_left(held, 50).tolist() == [0, 20, 10, 20]
+    assert sharding.room_left(held, 0).tolist() == [0, 0, 0, 0]
+    assert sharding.room_left(held, 140).tolist() == [0, 50, 40, 50]
+
+
 def test_licences(docs, none, spark):
     texts = [(1, "Under the MIT license, under the mit-license"), (2, "under the old MIT license"), (3, None),
              (4, "Apache License, Version 2.0 and CC BY-NC"),
