@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.operators.changes import ChangePredicate
@@ -105,60 +105,92 @@ def subscribe_stream(messages: DataFrame, memberships: DataFrame, user_id: str |
 PASSED_COLS = ["watcher_id", "change_seq", "event_type", "row_key", "commit_timestamp"]
 
 
+#: Micro-batches after which the marks of all watchers are written again.
+FULL_MARKS_EVERY = 16
+
+
+class SavedMarks:
+    """The mark of every watcher before and after each micro-batch.
+
+    A micro-batch adds the marks it raised; every ``FULL_MARKS_EVERY``th also
+    repeats all others. So a micro-batch writes what changed and reads a bounded
+    number of folders, however many watchers there are and however long the
+    stream runs. A replayed micro-batch replaces its own folder.
+    """
+
+    def __init__(self, path: str, cursors: DataFrame):
+        self.path = path
+        self.initial = cursors.where(F.col("status") != "dlq").select(
+            "watcher_id", "schema_name", "table_name", F.col("last_processed_pk").alias("mark"),
+            F.col("last_processed_at").alias("mark_at"))
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The marks that ``batch_id`` starts from. A watcher without a saved mark,
+        such as one added between two runs, starts from the cursor table."""
+        saved = read_if_exists(self.initial.sparkSession, self.path)
+        if batch_id == 0 or saved is None:
+            return self.initial
+        full = (batch_id - 1) // FULL_MARKS_EVERY * FULL_MARKS_EVERY
+        latest = saved.where(F.col("batch_id").between(full, batch_id - 1)).groupBy("watcher_id").agg(
+            F.max_by(F.struct("mark", "mark_at"), "batch_id").alias("saved"))
+        known = F.col("saved").isNotNull()
+        return self.initial.join(latest, "watcher_id", "left").select(
+            "watcher_id", "schema_name", "table_name",
+            F.when(known, F.col("saved.mark")).otherwise(F.col("mark")).alias("mark"),
+            F.when(known, F.col("saved.mark_at")).otherwise(F.col("mark_at")).alias("mark_at"))
+
+    def save(self, batch_id: int, passed: DataFrame) -> None:
+        """Raises marks to the greatest key ``k`` passed in this micro-batch."""
+        marks = passed.groupBy("watcher_id").agg(
+            F.max("k").alias("mark"), F.max_by("commit_timestamp", "k").alias("mark_at"))
+        if batch_id % FULL_MARKS_EVERY == 0:
+            others = self.before(batch_id).join(marks, "watcher_id", "left_anti")
+            marks = marks.unionByName(others.select("watcher_id", "mark", "mark_at"))
+        marks.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+
+    def final(self) -> DataFrame:
+        saved = read_if_exists(self.initial.sparkSession, self.path)
+        last = saved.agg(F.max("batch_id")).first()[0] if saved is not None else None
+        return self.before(0 if last is None else last + 1)
+
+
 def resumable_watch(changes: DataFrame, cursors: DataFrame, sink_path: str, checkpoint: str,
-                    wall_timeout_s: float | None = None, available_now: bool = True) -> DataFrame:
+                    wall_timeout_s: float | None = None, available_now: bool = True,
+                    key: Column | None = None, predicate: ChangePredicate | None = None) -> DataFrame:
     """Follow every live watcher's table as a stream, dropping replays.
 
-    The marks are a small table with one row per watcher, written as one
-    version per micro-batch id: micro-batch b reads version b - 1 (the cursor
-    table before the first), passes the changes whose key is above the mark
-    it began with, once per change, and writes version b with each mark
-    raised to the greatest key passed. A replayed micro-batch reads the same
-    version and overwrites its own output, so a restart adds no rows.
-    Returns the passed rows after the run and writes the final marks."""
+    ``key`` orders the changes of a table and tells replays apart: by default the
+    padded change number, or any text of the caller's own, such as a column of the
+    row image. Keys compare as text; a change without one is left out.
+    ``predicate`` keeps matching changes only.
+
+    A micro-batch passes the changes whose key is above the mark it began with,
+    once per key, and raises each mark to the greatest key passed (see
+    ``SavedMarks``). A replayed micro-batch starts from the same marks and
+    overwrites its own output, so a restart adds no rows. Returns the passed rows
+    after the run and writes the final marks."""
     spark = changes.sparkSession
     root = os.path.dirname(sink_path.rstrip("/"))
-    versions = os.path.join(root, "mark_versions")
-    initial = cursors.where(F.col("status") != "dlq").select(
-        "watcher_id", "schema_name", "table_name", F.col("last_processed_pk").alias("mark"),
-        F.col("last_processed_at").alias("mark_at"))
-
-    def marks_before(batch_id: int) -> DataFrame:
-        if batch_id > 0:
-            prev = read_if_exists(spark, os.path.join(versions, f"batch_id={batch_id - 1}"))
-            if prev is not None:
-                return prev
-        return initial
+    marks = SavedMarks(os.path.join(root, "mark_versions"), cursors)
+    keyed = changes if predicate is None else changes.where(predicate.column_expr())
+    keyed = keyed.select("schema_name", "table_name", *PASSED_COLS[1:],
+                         (change_key() if key is None else key).alias("k")).where("k IS NOT NULL")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        marks = marks_before(batch_id)
         # Copies go before changes meet the watchers, so each is shuffled once.
-        passed = (batch.select("schema_name", "table_name", *PASSED_COLS[1:])
-                  .dropDuplicates(["change_seq"]).withColumn("k", change_key())
-                  .join(marks, ["schema_name", "table_name"], "inner")
+        passed = (batch.dropDuplicates(["schema_name", "table_name", "k"])
+                  .join(marks.before(batch_id), ["schema_name", "table_name"], "inner")
                   .where((F.col("mark") == "") | (F.col("k") > F.col("mark")))
                   .select(*PASSED_COLS, "k"))
         target = os.path.join(sink_path, f"batch_id={batch_id}")
         passed.write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target)
-        raised = written.groupBy("watcher_id").agg(
-            F.max_by(F.struct("k", "commit_timestamp"), "k").alias("top"))
-        nxt = marks.join(raised, "watcher_id", "left").select(
-            "watcher_id", "schema_name", "table_name",
-            F.coalesce(F.col("top.k"), F.col("mark")).alias("mark"),
-            F.when(F.col("top").isNotNull(), F.col("top.commit_timestamp"))
-            .otherwise(F.col("mark_at")).alias("mark_at"))
-        nxt.write.mode("overwrite").parquet(os.path.join(versions, f"batch_id={batch_id}"))
+        marks.save(batch_id, spark.read.parquet(target))
 
-    run_to_end(for_each_batch(changes, step, checkpoint, available_now=available_now,
+    run_to_end(for_each_batch(keyed, step, checkpoint, available_now=available_now,
                               processing_time="1 second"), wall_timeout_s)
-    all_marks = read_if_exists(spark, versions)
-    if all_marks is not None:
-        last = all_marks.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-        (all_marks.where(F.col("batch_id") == last)
-         .select("watcher_id", F.col("mark").alias("last_processed_pk"),
-                 F.col("mark_at").alias("last_processed_at"))
-         .write.mode("overwrite").parquet(os.path.join(root, "marks")))
+    (marks.final().select("watcher_id", F.col("mark").alias("last_processed_pk"),
+                          F.col("mark_at").alias("last_processed_at"))
+     .write.mode("overwrite").parquet(os.path.join(root, "marks")))
     out = read_if_exists(spark, sink_path)
     if out is None:
         return spark.createDataFrame(

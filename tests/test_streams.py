@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ebbflow.operators import outbox as outbox_ops
 from ebbflow.operators.changes import ChangePredicate
 from ebbflow.sources.tables import stream_table
@@ -57,6 +59,56 @@ def test_resumable_watch_restart_drops_replays(spark):
     assert [(m["watcher_id"], m["last_processed_pk"]) for m in marks] == [("w", "5".zfill(20))]
 
 
+def test_resumable_watch_by_the_callers_own_key(spark):
+    def job(seq, name, state="running", table="t"):
+        return change(seq, "UPDATE", f'{{"name":"{name}","state":"{state}"}}', table=table)
+
+    root, src = run_dirs()
+    ahead = ("ahead", "public", "t", "b", T0, "", "idle", 0, T0)
+    cursors = [("all", "public", "t", "", None, "", "idle", 0, T0), ahead,
+               ("stopped", "public", "t", "", None, "", "dlq", 0, T0)]
+
+    def watch(rows):
+        found = live.resumable_watch(
+            stream_table(spark, src, "row_changes", 1), spark.createDataFrame(rows, CURSOR),
+            os.path.join(root, "sink"), os.path.join(root, "ckpt"),
+            key=F.get_json_object("new_row", "$.name"),
+            predicate=ChangePredicate("UPDATE", "state", "eq", "running"))
+        return sorted((r["watcher_id"], r["change_seq"]) for r in found.collect())
+
+    # The other table has the same keys; one change has no key and one does not match.
+    add_part(spark, src, "row_changes", [job(9, "a"), job(8, "c"), job(7, "d", "done"), job(6, "a", table="u"),
+                                         change(5, "UPDATE", '{"state":"running"}')], CHANGES)
+    first = [("ahead", 8), ("all", 8), ("all", 9)]
+    assert watch(cursors) == first
+    # Keys seen before come again under new numbers; a watcher joins between the runs.
+    add_part(spark, src, "row_changes", [job(10, "c"), job(11, "b"), job(12, "ca")], CHANGES)
+    late = ("late", "public", "t", "b", None, "", "idle", 0, T0)
+    both = sorted(first + [("ahead", 12), ("all", 12), ("late", 10), ("late", 12)])
+    assert watch(cursors + [late]) == both
+    assert watch(cursors + [late]) == both
+    marks = spark.read.parquet(os.path.join(root, "marks")).collect()
+    assert {m["watcher_id"]: m["last_processed_pk"] for m in marks} == {"all": "ca", "ahead": "ca", "late": "ca"}
+
+
+def test_marks_hold_over_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(live, "FULL_MARKS_EVERY", 2)
+    cursors = spark.createDataFrame([(w, "public", "t", "0", None, "", "idle", 0, T0) for w in "ab"], CURSOR)
+    marks = live.SavedMarks(os.path.join(run_dirs()[0], "marks"), cursors)
+    passed = "watcher_id string, k string, commit_timestamp timestamp"
+    steps = [[("a", "1", at(1))], [("b", "5", at(2))], [], [("a", "3", at(3)), ("a", "2", at(4))], []]
+    for batch_id, rows in enumerate(steps):
+        marks.save(batch_id, spark.createDataFrame(rows, passed))
+
+    def held(frame):
+        return {r["watcher_id"]: r["mark"] for r in frame.collect()}
+
+    assert [held(marks.before(b)) for b in range(6)] == [
+        {"a": "0", "b": "0"}, {"a": "1", "b": "0"}, {"a": "1", "b": "5"}, {"a": "1", "b": "5"},
+        {"a": "3", "b": "5"}, {"a": "3", "b": "5"}]
+    assert held(marks.final()) == {"a": "3", "b": "5"}
+
+
 def test_snapshot_merge_ignores_late_older_change(spark):
     root, src = run_dirs()
     add_part(spark, src, "row_changes",
@@ -193,6 +245,11 @@ def test_triage_stream_routes_each_trigger(spark):
     assert [(r["ticket_id"], r["routing"]) for r in out.collect()] == [("new", "urgent")]
     msgs = spark.read.parquet(os.path.join(root, "work", "messages")).collect()
     assert [m["channel"] for m in msgs] == ["agent:triage:urgent"]
+    # Only the routed ticket is written; the table read back has all others as they were.
+    work = os.path.join(root, "work")
+    assert spark.read.parquet(os.path.join(work, "tickets")).count() == 1
+    now = {r["id"]: r["routing"] for r in feeds.written_back_tickets(tdf, work).collect()}
+    assert now == {t[0]: t[5] for t in tickets} | {"new": "urgent"}
 
 
 def test_triage_stream_equals_batch_triage(spark, sf001):
