@@ -91,6 +91,29 @@ def test_resumable_watch_by_the_callers_own_key(spark):
     assert {m["watcher_id"]: m["last_processed_pk"] for m in marks} == {"all": "ca", "ahead": "ca", "late": "ca"}
 
 
+def test_fanout_compares_only_changes_that_came_again(spark, capsys):
+    root, src = run_dirs()
+    joins = spark.createDataFrame(
+        [(i, user, "tenant:t1:audit-feed", True, at(0)) for i, user in enumerate("aab")],
+        "join_id long, user_id string, channel string, private boolean, requested_at timestamp")
+    members = spark.createDataFrame([("a", "t1", "", at(0)), ("b", "t1", "", at(0))],
+                                    "user_id string, tenant_id string, role string, joined_at timestamp")
+
+    def deliveries(*seqs):
+        add_part(spark, src, "row_changes", [change(s, new='{"tenant_id":"t1"}', table="audit_events")
+                                             for s in seqs], CHANGES)
+        return feeds.tenant_fanout_stream(stream_table(spark, src, "row_changes", 1), joins, members,
+                                          os.path.join(root, "sink"), os.path.join(root, "ckpt"))
+
+    once = deliveries(1, 2, 2)
+    once.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted((r["change_seq"], r["user_id"]) for r in once.collect()) == [(s, u) for s in (1, 2) for u in "ab"]
+    again = deliveries(2, 3)
+    assert sorted((r["change_seq"], r["user_id"]) for r in again.collect()) == [
+        (s, u) for s in (1, 2, 3) for u in "ab"]
+
+
 def test_marks_hold_over_many_batches(spark, monkeypatch):
     monkeypatch.setattr(live, "FULL_MARKS_EVERY", 2)
     cursors = spark.createDataFrame([(w, "public", "t", "0", None, "", "idle", 0, T0) for w in "ab"], CURSOR)
