@@ -6,14 +6,18 @@ with the messages on their channels, watcher marks with late changes.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ebbflow.functions.ordered import items_above
+from ebbflow.functions.ordered import value_slices
 from ebbflow.functions.stats import rate, wilson_high, wilson_low
 from ebbflow.functions.times import utc_date
 from ebbflow.operators.outbox import settled_ids
 from ebbflow.operators.watch import KEY_WIDTH
+from ebbflow.session import ship_with_tasks
 
 MAX_SEQ = 2**63 - 1
 
@@ -92,29 +96,76 @@ def last_passed_seq(mark: Column) -> Column:
     return F.least(passed, F.lit(MAX_SEQ).cast(wide)).cast("long")
 
 
+PASSED = "watcher_id string, n long, first long, last long"
+
+
+def _passed_keys(changes: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+    """For each mark (key ``v``, time ``at``): how many changes of one slice up to
+    ``v`` arrived after ``at``, times the mark's ``sign``, and the first and last
+    arrival among them.
+
+    The changes up to a key are a few blocks whose lengths are powers of two, so
+    each length is sorted once by arrival and searched for all marks together."""
+    changes = changes.sort_values("v", kind="stable")
+    arrived = np.sort(changes["at"].to_numpy())
+    n = len(arrived)
+    rank = np.empty(n, dtype=np.int64)
+    rank[np.argsort(changes["at"].to_numpy(), kind="stable")] = np.arange(n)
+    levels = n.bit_length()
+    upto = np.searchsorted(changes["v"].to_numpy(), marks["v"].to_numpy(), side="right")
+    upto = np.where(upto == n, 1 << levels, upto)
+    after = np.searchsorted(arrived, marks["at"].to_numpy(), side="right")
+    count, first, last = np.zeros(len(marks), np.int64), np.full(len(marks), n), np.full(len(marks), -1)
+    for level in range(levels + 1):
+        asked = np.flatnonzero((upto >> level) & 1)
+        if len(asked):
+            # A block's ranks lie together: its number, times n, is added to each.
+            ranks = np.sort((np.arange(n) >> level) * n + rank)
+            block = (upto[asked] >> level) - 1
+            low = np.searchsorted(ranks, block * n + after[asked])
+            high = np.searchsorted(ranks, (block + 1) * n)
+            some = high > low
+            asked, low, high = asked[some], low[some], high[some]
+            count[asked] += high - low
+            first[asked] = np.minimum(first[asked], ranks[low] % n)
+            last[asked] = np.maximum(last[asked], ranks[high - 1] % n)
+    found = count > 0
+    return pd.DataFrame({"watcher_id": marks["watcher_id"][found], "n": (count * marks["sign"].to_numpy())[found],
+                         "first": arrived[first[found]], "last": arrived[last[found]]})
+
+
 def watch_loss_audit(cursors: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Per watcher, the changes that arrived after its mark had passed their
     key, so that a resumed watch skipped them.
 
-    A change is lost when some earlier commit already reached its key. That is
-    asked first of all watchers of a table together, which leaves the few late
-    changes; only those meet each watcher."""
+    While a mark stands, it loses the changes up to its key that arrive: those that
+    arrive after it was set, less those that arrive after the next one was set. So
+    no watcher meets each change. A table's changes are cut into slices by key, and
+    a mark is counted in the slices that still received changes after it."""
+    ship_with_tasks()
     tables = ["schema_name", "table_name"]
-    watchers = cursors.select("watcher_id", *tables)
-    marks = commits.select("watcher_id", last_passed_seq(F.col("last_processed_pk")).alias("v"),
-                           F.col("requested_at").alias("x"))
-    arrived = (changes.groupBy(*tables, "change_seq").agg(F.min("received_at").alias("received_at"))
-               .select(*tables, F.col("change_seq").alias("v"),
-                       F.struct("change_seq", "received_at", *tables).alias("pid")))
-    late = (items_above(marks.join(watchers, "watcher_id"), arrived, tables)
-            .where("x_min < pid.received_at").select("pid.*"))
-    pairs = late.join(watchers, tables).select(
-        "watcher_id", F.col("change_seq").alias("v"),
-        F.struct("watcher_id", "change_seq", "received_at").alias("pid"))
-    lost = (items_above(marks, pairs, ["watcher_id"]).where("x_min < pid.received_at")
-            .groupBy("pid.watcher_id")
-            .agg(F.count(F.lit(1)).alias("lost"), F.min("pid.received_at").alias("first_lost_at"),
-                 F.max("pid.received_at").alias("last_lost_at")))
+    arrived = changes.groupBy(*tables, "change_seq").agg(F.min("received_at").alias("at")).select(
+        *tables, F.col("change_seq").alias("v"), F.unix_micros("at").alias("at"))
+    sliced = value_slices(arrived, tables)
+    slices = (sliced.groupBy(*tables, F.col("slice").alias("_slice"))
+              .agg(F.min("v").alias("_least"), F.max("at").alias("_latest")))
+
+    by_time = Window.partitionBy("watcher_id").orderBy("at")
+    marks = (commits.select("watcher_id", last_passed_seq(F.col("last_processed_pk")).alias("v"),
+                            F.unix_micros("requested_at").alias("at"))
+             .groupBy("watcher_id", "at").agg(F.max("v").alias("v"))
+             .withColumn("before", F.max("v").over(by_time.rowsBetween(Window.unboundedPreceding, -1)))
+             .where("v >= 0 AND (before IS NULL OR v > before)"))
+    signed = marks.select("watcher_id", "v", "at", F.lit(1).alias("sign")).unionByName(
+        marks.select("watcher_id", F.lag("v").over(by_time).alias("v"), "at", F.lit(-1).alias("sign")).where(
+            "v IS NOT NULL"))
+    asked = (signed.join(cursors.select("watcher_id", *tables), "watcher_id")
+             .join(F.broadcast(slices), tables).where("v >= _least AND at < _latest"))
+    asked = asked.select(*tables, "_slice", "watcher_id", "v", "at", "sign")
+    lost = (sliced.groupBy(*tables, "slice").cogroup(asked.groupBy(*tables, "_slice"))
+            .applyInPandas(_passed_keys, PASSED)
+            .groupBy("watcher_id").agg(F.sum("n").alias("lost"), F.min("first").alias("first"),
+                                       F.max("last").alias("last")))
     return cursors.select("watcher_id").join(lost, "watcher_id", "left").select(
         "watcher_id", F.coalesce("lost", F.lit(0)).cast("long").alias("lost"),
-        "first_lost_at", "last_lost_at")
+        F.timestamp_micros("first").alias("first_lost_at"), F.timestamp_micros("last").alias("last_lost_at"))

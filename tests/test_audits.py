@@ -74,6 +74,30 @@ def test_late_change_is_lost_only_to_watchers_already_past_it(spark):
     assert got == {"ahead": 1, "behind": 0, "new": 0}
 
 
+def test_losses_are_counted_without_pairing_watchers_and_changes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    log = [("s", "t", int(k), at(int(s))) for k, s in zip(rng.permutation(900), rng.integers(0, 300, 900))]
+    raised = [(f"w{w}", f"{int(k):020d}", at(int(s))) for w, k, s in zip(
+        rng.integers(0, 30, 200), rng.integers(0, 900, 200), rng.integers(0, 300, 200))]
+    counted = audits._passed_keys
+
+    def counting(changes, marks):
+        assert len(marks) <= 400 and len(changes) < 900
+        return counted(changes, marks)
+
+    monkeypatch.setattr(audits, "_passed_keys", counting)
+    got = audits.watch_loss_audit(
+        spark.createDataFrame([(f"w{w}", "s", "t") for w in range(31)],
+                              "watcher_id string, schema_name string, table_name string"),
+        spark.createDataFrame(raised, "watcher_id string, last_processed_pk string, requested_at timestamp"),
+        spark.createDataFrame(log, "schema_name string, table_name string, change_seq long, received_at timestamp"))
+    got = {r["watcher_id"]: (r["lost"], r["first_lost_at"], r["last_lost_at"]) for r in got.collect()}
+    for w in range(31):
+        late = [t.replace(tzinfo=None) for _, _, k, t in log if any(
+            v == f"w{w}" and int(mark) >= k and since < t for v, mark, since in raised)]
+        assert got[f"w{w}"] == (len(late), min(late, default=None), max(late, default=None))
+
+
 def test_any_text_can_be_a_mark(spark):
     marks = {"": -1, f"{7:020d}": 7, f"{7:020d}x": 7, "0" * 19: -1, "0" * 19 + "a": 9, "x": 2**63 - 1}
     df = spark.createDataFrame(list(marks.items()), "mark string, want long")
