@@ -16,12 +16,9 @@ from ebbflow.functions.ordered import value_slices
 from ebbflow.functions.stats import rate, wilson_high, wilson_low
 from ebbflow.functions.times import utc_date
 from ebbflow.operators.outbox import settled_ids
-from ebbflow.operators.watch import KEY_WIDTH
+from ebbflow.operators.watch import last_passed_seq
 from ebbflow.session import ship_with_tasks
 
-MAX_SEQ = 2**63 - 1
-
-
 def daily_rates(outbox: DataFrame, dead_letters: DataFrame, messages: DataFrame,
                 changes: DataFrame, trials: DataFrame, late_ms: int = 60_000) -> DataFrame:
     """Per UTC day and measure: successes among the day's trials, with the 95%
@@ -83,19 +80,6 @@ def delivery_audit(outbox: DataFrame, dead_letters: DataFrame, messages: DataFra
         verdict.alias("verdict"))
 
 
-def last_passed_seq(mark: Column) -> Column:
-    """The greatest change number whose 20-digit text key is at or below
-    ``mark`` in string order, -1 when there is none. Any text may be a mark."""
-    digits = F.regexp_extract(mark, f"^[0-9]{{0,{KEY_WIDTH}}}", 0)
-    after = F.substring(mark, F.length(digits) + 1, F.lit(1))
-    wide = "decimal(21,0)"
-    at_zeros = F.rpad(digits, KEY_WIDTH, "0").cast(wide)
-    passed = (F.when(F.length(digits) == KEY_WIDTH, at_zeros)
-              .when(after > "9", F.rpad(digits, KEY_WIDTH, "9").cast(wide))
-              .otherwise(at_zeros - 1))
-    return F.least(passed, F.lit(MAX_SEQ).cast(wide)).cast("long")
-
-
 PASSED = "watcher_id string, n long, first long, last long"
 
 

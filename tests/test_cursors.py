@@ -166,6 +166,26 @@ def test_watch_pages_drop_copies_split_by_a_page_end(spark):
         assert reasons[("w", 0)] == ("max_events", key(2))
 
 
+def test_pages_meet_their_watchers_last(spark, capsys):
+    seqs = [s for s in range(1, 60) for _ in range(1 + (s % 7 == 0))]
+    marks = ["", key(3), key(30), key(58), key(59), "x", "0" * 19 + "4"]
+    c = cursors(spark, [(f"w{i}", m, "", "idle") for i, m in enumerate(marks)])
+    pages = watch.watch_pages(changes(spark, seqs), c, "*", 4, keys_per_chunk=5)
+    got = pages.collect()
+    for i, mark in enumerate(marks):
+        mine = sorted((r["page"], r["change_seq"]) for r in got if r["watcher_id"] == f"w{i}")
+        assert mine == sorted(brute_pages(seqs, mark, 4))
+        for r in got:
+            if r["watcher_id"] == f"w{i}":
+                page = [s for p, s in mine if p == r["page"]]
+                assert (r["page_cursor"], r["closed_reason"]) == (
+                    key(max(page)), "max_events" if len(page) == 4 else "timeout")
+    # Changes are unpacked for each watcher after the last exchange.
+    pages.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate explode(seqs") < plan.index("Exchange")
+
+
 def test_arithmetic_paging_matches_stepwise():
     rng = random.Random(21)
 
