@@ -59,6 +59,16 @@ def test_resumable_watch_restart_drops_replays(spark):
     assert [(m["watcher_id"], m["last_processed_pk"]) for m in marks] == [("w", "5".zfill(20))]
 
 
+def test_resumable_watch_stores_a_change_once_for_all_watchers(spark):
+    root, src = run_dirs()
+    cursors = spark.createDataFrame([(f"w{i}", "public", "t", "", None, "", "idle", 0, T0) for i in range(20)], CURSOR)
+    add_part(spark, src, "row_changes", [change(s) for s in range(50)], CHANGES)
+    sink = os.path.join(root, "sink")
+    passed = live.resumable_watch(stream_table(spark, src, "row_changes"), cursors, sink, os.path.join(root, "ckpt"))
+    assert passed.distinct().count() == passed.count() == 20 * 50
+    assert spark.read.option("recursiveFileLookup", True).schema("k string").parquet(sink).count() == 50 + 20
+
+
 def test_resumable_watch_by_the_callers_own_key(spark):
     def job(seq, name, state="running", table="t"):
         return change(seq, "UPDATE", f'{{"name":"{name}","state":"{state}"}}', table=table)
