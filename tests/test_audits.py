@@ -6,6 +6,7 @@ import os
 import numpy as np
 
 from ebbflow.operators import audits, changes as change_ops
+from ebbflow.operators.page_latency import page_latency
 from ebbflow.plans import retrieval, watch
 from ebbflow.sources.tables import read_table
 
@@ -38,6 +39,37 @@ def test_page_latency_equals_paging_one_watcher_at_a_time(spark, sf001):
         assert all(g is w or abs(g - w) < 1e-6 for g, w in zip(got[who][2:], row[2:]))
 
 
+def test_page_latency_holds_shared_pages_once(spark):
+    """Many copies, small blocks and marks everywhere, against paging one by one."""
+    rng = np.random.default_rng(3)
+    seqs = np.sort(rng.choice(3000, 700, replace=False))
+    rows = []
+    for n, seq in enumerate(seqs.tolist()):
+        row = (f"t{n % 2}", seq, at(seq), at(seq + int(rng.integers(0, 900))))
+        rows += [row] * int(rng.choice([1, 1, 1, 1, 2, 3, 9]))
+    log = spark.createDataFrame([("s", t, k, "INSERT", c, r) for t, k, c, r in rows], (
+        "schema_name string, table_name string, change_seq long, event_type string, "
+        "commit_timestamp timestamp, received_at timestamp"))
+    marks = ["", *(f"{n:020d}" for n in range(0, 3100, 23))]
+    cursors = spark.createDataFrame([(f"{t}/{m}", "s", t, m, "idle") for t in ("t0", "t1") for m in marks], (
+        "watcher_id string, schema_name string, table_name string, last_processed_pk string, status string"))
+    got = {r[0]: tuple(r)[1:] for r in page_latency(log, cursors, "*", 7, keys_per_block=30).collect()}
+    assert len(got) == 2 * len(marks)
+    for who, found in got.items():
+        table, mark = who.split("/")
+        left = [r for r in rows if r[0] == table and f"{r[1]:020d}" > mark]
+        waits, pages = [], 0
+        while left:
+            page = left[:7]
+            waits += [(max(r[3] for r in page) - r[2]).total_seconds() * 1000 for r in page]
+            left, pages = [r for r in left if r[1] > page[-1][1]], pages + 1
+        assert found[:2] == (pages, len(waits))
+        if waits:
+            assert np.allclose(found[2:], np.quantile(waits, [0.5, 0.95, 0.99, 1]), rtol=0, atol=1e-6)
+        else:
+            assert found[2:] == (None,) * 4
+
+
 def test_label_audit_finds_what_exact_search_finds(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = [r for r in read_table(spark, folder, "support_tickets").collect()
