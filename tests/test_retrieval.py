@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,20 @@ def test_search_in_small_blocks_matches_brute_force(tickets, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_neighbouring_cells_form_regions():
+    """Cells of two far clusters: a query is sent to few regions, not to each cell."""
+    rng = np.random.default_rng(5)
+    c = np.repeat([[1.0, 0, 0], [-1.0, 0, 0]], 8, axis=0) + rng.normal(scale=0.05, size=(16, 3))
+    cells = pd.DataFrame({"cell": range(16), "c": list(c), "n": [10] * 15 + [500], "cos_radius": 0.99})
+    regions = ops.group_cells(cells, 80)
+    assert len(set(regions[:8])) == 1 and regions[0] not in regions[8:]
+    sizes = cells["n"].groupby(regions).agg(["sum", "size"])
+    assert ((sizes["sum"] <= 80) | (sizes["size"] == 1)).all()
+    visit = ops._visit_fn(cells.assign(region=regions), 8, widen=False)
+    asked = pd.DataFrame({"query_id": ["q"], "u": [np.array([1.0, 0, 0])]})
+    assert pd.concat(visit([asked])).values.tolist() == [["q", regions[0]]]
+
+
 @pytest.mark.parametrize("first", [0, 3, 150, 1000])
 def test_index_grows_and_finds_the_nearest(spark, tickets, first):
     df, rows = tickets
