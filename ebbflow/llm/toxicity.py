@@ -139,31 +139,34 @@ def learn_terms(words: list[str], texts: list[np.ndarray], toxic: np.ndarray, le
     another. A weight is the log of how much more often the term stands in toxic
     texts than in clean ones; a text counts a term three times at most.
     """
-    def begin_counts(text: np.ndarray) -> Counter[str]:
-        counts: Counter[str] = Counter()
+    def begin_counts(text: np.ndarray) -> Counter:
+        """How often a text has each beginning, by its number once these are known."""
+        counts: Counter = Counter()
         for number, times in text.T.tolist():
             if number not in cuts:
                 word = words[number]
-                cuts[number] = [c for n in range(4, min(len(word), 12) + 1) if not word.isdigit()
-                                and (begins is None or word[:n] in begins) and (c := word[:n])]
+                found = [word[:n] for n in range(4, min(len(word), 12) + 1) if not word.isdigit()]
+                cuts[number] = tuple(found if begins is None else (begins[c] for c in found if c in begins))
             for cut in cuts[number]:
                 counts[cut] += times
         return counts
 
     def entries(rows: np.ndarray) -> np.ndarray:
-        found = [(row, begins[cut], min(times, 3)) for row in rows
-                 for cut, times in begin_counts(texts[row]).items() if cut in begins]
-        return np.array(found, dtype=np.int64).reshape(-1, 3)
+        # An array per text: millions of tuples would take far more memory.
+        found = [np.array([(row, cut, min(times, 3)) for cut, times in begin_counts(texts[row]).items()],
+                          dtype=np.int32).reshape(-1, 3) for row in rows]
+        return np.concatenate([np.empty((0, 3), dtype=np.int32), *found])
 
     begins: dict[str, int] | None = None
-    cuts: dict[int, list[str]] = {}
+    cuts: dict[int, tuple] = {}
     texts_with: Counter[str] = Counter()
     for row in np.flatnonzero(toxic):
         texts_with.update(begin_counts(texts[row]).keys())
     begins = {cut: n for n, cut in enumerate(sorted(c for c, docs in texts_with.items() if docs >= 3))}
+    texts_with.clear()
+    cuts.clear()
     if not begins:
         return {}
-    cuts.clear()
     marked, clean = entries(np.flatnonzero(toxic)), entries(np.flatnonzero(toxic == 0))
     names, size = list(begins), len(begins)
     lengths = np.array([len(n) for n in names])

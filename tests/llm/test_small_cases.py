@@ -4,6 +4,7 @@ null ids, texts and sources, empty texts, copies, repeated rows, empty tables.""
 import itertools
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -280,3 +281,18 @@ def test_no_run_of_fifty_words_stands_twice(spark):
                 gone[i].update(range(at, at + 50))
     left = {i: [w for n, w in enumerate(text.split()) if n not in gone[i]] for i, text in enumerate(texts)}
     assert {r.doc_id: r.text.split() for r in rows} == left
+
+
+def test_learning_terms_takes_little_memory():
+    """Beginnings found in many texts are held as numbers, not as objects."""
+    rng = np.random.default_rng(2)
+    # Made up for the test.
+    words = ["".join(chr(97 + c) for c in rng.integers(0, 26, 9)) for _ in range(800)]
+    texts = [" ".join(words[i] for i in rng.integers(0, 800, 500)) for _ in range(400)]
+    known, counted = toxicity.counted_words(texts)
+    tracemalloc.start()
+    try:
+        toxicity.learn_terms(known, counted, np.arange(400) % 4 == 0)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
