@@ -101,9 +101,9 @@ def test_neighbouring_cells_form_regions():
     assert len(set(regions[:8])) == 1 and regions[0] not in regions[8:]
     sizes = cells["n"].groupby(regions).agg(["sum", "size"])
     assert ((sizes["sum"] <= 80) | (sizes["size"] == 1)).all()
-    visit = ops._visit_fn(cells.assign(region=regions), 8, widen=False)
+    visit = ops._visit_fn(cells.assign(region=regions), 8)
     asked = pd.DataFrame({"query_id": ["q"], "u": [np.array([1.0, 0, 0])]})
-    assert pd.concat(visit([asked])).values.tolist() == [["q", regions[0]]]
+    assert pd.concat(visit([asked])).values.tolist() == [["q", regions[0], None]]
 
 
 @pytest.mark.parametrize("first", [0, 3, 150, 1000])
