@@ -92,6 +92,26 @@ def test_search_in_small_blocks_matches_brute_force(tickets, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_each_vector_is_packed_once_and_met_by_all_queries(spark, tickets, monkeypatch):
+    """More blocks of queries don't send a member's vector more often."""
+    df, rows = tickets
+    monkeypatch.setattr(ops, "QUERIES_PER_BLOCK", 5)
+    packed = []
+    pack = ops._in_blocks
+
+    def counted(table, key, n, size):
+        blocks = pack(table, key, n, size)
+        packed.append((key, [i for r in blocks.collect() for i in r[key]], blocks.count()))
+        return blocks
+
+    monkeypatch.setattr(ops, "_in_blocks", counted)
+    assert ops.cosine_top_k(df).count() == 5 * len(brute_force(rows))
+    members = [ids for key, ids, _ in packed if key == "neighbor_id"]
+    assert len(members) == 1 and sorted(members[0]) == sorted(
+        r["neighbor_id"] for r in ops.resolved_corpus(df).collect())
+    assert all(n > 10 for key, _, n in packed if key == "query_id")
+
+
 def test_neighbouring_cells_form_regions():
     """Cells of two far clusters: a query is sent to few regions, not to each cell."""
     rng = np.random.default_rng(5)
