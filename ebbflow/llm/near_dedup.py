@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,15 @@ SUGGESTED = 0.55
 BLOCK = 512
 #: Sets compared with one set at a time.
 AT_ONCE = 32
+#: Texts whose sets are held in memory at a time.
+TEXTS_AT_ONCE = 500
+
+
+def in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time. Nothing is copied."""
+    for batch in batches:
+        for low in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(low, TEXTS_AT_ONCE)
 
 
 def min_hashes(found: np.ndarray) -> np.ndarray:
@@ -63,12 +73,12 @@ def set_number(found: np.ndarray) -> int:
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """``_id``, ``_text`` (a hash), ``n_shingles``, and for texts with words
     ``node``, ``bands`` and ``sketch``."""
-    def sign(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
-        for frame in frames:
+        for part in in_parts(batches):
             rows = []
-            for text in frame["_bytes"]:
-                found = shingle_set(text, numbers, width)
+            for text in part.column("_bytes"):
+                found = shingle_set(text.as_py(), numbers, width)
                 if len(found):
                     hashes = min_hashes(found)
                     band = np.arange(BANDS, dtype=np.uint64)
@@ -77,14 +87,14 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                     rows.append((len(found), set_number(found), band.astype(np.int64), odd_sketch(hashes)))
                 else:
                     rows.append((0, None, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "bands", "sketch"])
-            out["node"] = pd.array([r[1] for r in rows], dtype="Int64")
-            out.insert(0, "_text", frame["_text"].to_numpy())
-            out.insert(0, "_id", frame["_id"].astype("Int64").to_numpy())
-            yield out.astype({"_id": "Int64"})
+            sizes, nodes, bands, sketches = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("_id"), part.column("_text"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                names=["_id", "_text", "n_shingles", "node", "bands", "sketch"])
 
-    return docs.mapInPandas(sign, "_id long, _text long, n_shingles long, node long, bands array<long>, "
-                                  "sketch binary")
+    return docs.mapInArrow(sign, "_id long, _text long, n_shingles long, node long, bands array<long>, "
+                                 "sketch binary")
 
 
 def linked(sets: list[np.ndarray], sketches: np.ndarray, blocks: np.ndarray,
@@ -138,13 +148,14 @@ def similar_links(docs: DataFrame, signed: DataFrame, width: int, percent: int)
     texts = docs.join(wanted, docs["_id"].eqNullSafe(wanted["_wid"]) & (docs["_text"] == wanted["_wtext"])).select(
         "node", "sketch", "component", "_block", "_cuts", "_bytes")
 
-    def with_sets(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
-        for frame in frames:
-            frame["_set"] = [shingle_set(text, numbers, width).tobytes() for text in frame.pop("_bytes")]
-            yield frame
+        for part in in_parts(batches):
+            sets = [shingle_set(text.as_py(), numbers, width).tobytes() for text in part.column("_bytes")]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(sets, pa.binary())],
+                                             names=[*part.schema.names[:-1], "_set"])
 
-    sets = texts.mapInPandas(with_sets, "node long, sketch binary, component long, _block int, _cuts int, _set binary")
+    sets = texts.mapInArrow(with_sets, "node long, sketch binary, component long, _block int, _cuts int, _set binary")
     met = sets.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_cuts") - 1))).withColumns({
         "_low": F.least("_block", "_with"), "_high": F.greatest("_block", "_with")})
 

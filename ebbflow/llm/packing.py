@@ -26,7 +26,7 @@ UNIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Markers that are one token each wherever they stand in a text.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Encoded chunks remembered per task before the memory is cleared.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def chunk_encoder(ranks_path: str):

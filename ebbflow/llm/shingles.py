@@ -9,7 +9,7 @@ import numpy as np
 #: Lowers A-Z and leaves all other bytes.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Words remembered per task before the memory is cleared.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ QUOTES = "\"“”«»„"
 SEPARATORS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 WORD = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 #: Words remembered per task before the memory is cleared.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 def words_of(text: str | None) -> list[bytes]:
